@@ -34,6 +34,7 @@ from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, LOCATION
 from tallyframe.session import checkpoint_dir, run_id
 from tallyframe.sources.feeds import WideFeed, read_feed
 from tallyframe.sources.tables import read_aliases, read_report_updates
+from tallyframe.streaming import updates as streams
 
 # Default range rebuilt by the backfill job (inclusive).
 BACKFILL_START = _dt.date(2022, 1, 1)
@@ -491,3 +492,27 @@ def restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restatement_summary(effects)
 
 
+
+
+# Streaming ----------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, name: str) -> "streams.StreamFolders":
+    return streams.StreamFolders(f"{checkpoint_dir(spark)}/streams/{name}/{run_id()}")
+
+
+def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the restatement stream over the landed messages; its final state."""
+    i = Inputs(spark, data_dir)
+    folders = _stream_folders(spark, "latest_values")
+    for query in streams.run_latest_values(spark, streams.file_glob(i.path("report_updates")), i.aliases, folders):
+        query.awaitTermination()
+    return streams.latest_values_state(spark, folders)
+
+
+def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the message-count stream over the landed messages; its final state."""
+    i = Inputs(spark, data_dir)
+    folders = _stream_folders(spark, "update_counts")
+    streams.run_update_counts(spark, streams.file_glob(i.path("report_updates")), folders).awaitTermination()
+    return streams.update_counts_state(spark, folders)

@@ -567,6 +567,12 @@ SELECT feed, CAST(CAST(timezone('UTC', published_at) AS DATE) - report_date AS I
 FROM messages GROUP BY 1, 2""",
 )
 
+UPDATE_COUNTS_SQL = with_ctes(
+    ["messages"],
+    "SELECT feed, CAST(timezone('UTC', published_at) AS DATE) AS published_day, COUNT(*) AS messages "
+    "FROM messages GROUP BY 1, 2",
+)
+
 DUPLICATE_DELIVERIES_SQL = """
 SELECT update_id, COUNT(*) AS copies, COUNT(DISTINCT u) = 1 AS identical
 FROM report_updates u GROUP BY update_id HAVING COUNT(*) > 1"""
@@ -669,6 +675,7 @@ def reference_queries() -> dict[str, str]:
         "correction_summary": CORRECTION_SUMMARY_SQL,
         "latest_update_values": LATEST_UPDATE_VALUES_SQL,
         "stream_latest_values": LATEST_UPDATE_VALUES_SQL,
+        "stream_update_counts": UPDATE_COUNTS_SQL,
         "as_of_snapshot": AS_OF_SNAPSHOT_SQL,
         "update_quarantine": QUARANTINE_SQL,
         "revision_history": REVISION_HISTORY_SQL,

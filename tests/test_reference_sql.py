@@ -13,10 +13,7 @@ from tallyframe.plans import jobs
 from tallyframe.plans.reference_sql import reference_queries
 from tests.compare import assert_same_rows
 
-# Queries whose job lives outside the batch job module.
-_ELSEWHERE = {"stream_latest_values"}
-
-NAMES = sorted(n for n in reference_queries() if n not in _ELSEWHERE)
+NAMES = sorted(reference_queries())
 
 
 @pytest.mark.parametrize("name", NAMES)
