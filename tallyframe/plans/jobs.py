@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import profiling, quality, reports, restatements
+from tallyframe.operators import analytics, profiling, quality, repair, reports, restatements
 from tallyframe.operators.reshape import clean_locations as clean_feed_locations
 from tallyframe.operators.reshape import long_values, unpivot_feed
 from tallyframe.operators.rollup import country_daily as build_country_daily
@@ -516,3 +516,26 @@ def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = _stream_folders(spark, "update_counts")
     streams.run_update_counts(spark, streams.file_glob(i.path("report_updates")), folders).awaitTermination()
     return streams.update_counts_state(spark, folders)
+
+
+# Analytics ----------------------------------------------------------------
+
+
+def monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closest non-decreasing running total per measure and location."""
+    return repair.monotone_repair(Inputs(spark, data_dir).clean())
+
+
+def daily_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each location-day's daily changes are for its series."""
+    return analytics.daily_anomaly_scores(Inputs(spark, data_dir).clean())
+
+
+def forecast_country_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 14 days of new cases per country from a recent linear trend."""
+    return analytics.forecast_new_cases(Inputs(spark, data_dir).country())
+
+
+def cluster_country_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of countries with similar normalised new-case curves."""
+    return analytics.cluster_curves(Inputs(spark, data_dir).country())
