@@ -156,27 +156,25 @@ def overlay(long_values: DataFrame, winners: DataFrame, value: str) -> DataFrame
     ``long_values`` has the four location columns, ``date`` and ``value``;
     ``winners`` is one feed's winning values.  A winner replaces the value of
     every matching row, even with NULL; a winner with no matching row becomes
-    a new row.  Winners are unique per key, so the left join never multiplies.
+    a new row.  Both cases come out of one full outer join: winners are unique
+    per key, so the join never multiplies feed rows.
     """
     keys = [*LOCATION, "date"]
+    feed = long_values.select(*[F.col(k).alias(f"_f_{k}") for k in keys], F.col(value).alias("_f_value"))
     w = winners.select(
         *[F.col(k).alias(f"_w_{k}") for k in LOCATION],
         F.col("report_date").alias("_w_date"),
         F.col("cumulative").alias("_w_value"),
         F.lit(True).alias("_w_hit"),
     )
-    wk = [f"_w_{k}" for k in keys]
-    cond = _null_safe(keys, wk)
-    updated = long_values.join(w, cond, "left").select(
-        *keys,
-        F.when(F.col("_w_hit"), F.col("_w_value")).otherwise(F.col(value)).alias(value),
-    )
-    # The long side is an exploded feed whose size Spark cannot estimate, so
-    # it must not become a broadcast build side.
-    added = w.join(long_values.hint("merge"), _null_safe(wk, keys), "left_anti").select(
-        *[F.col(f"_w_{k}").alias(k) for k in keys], F.col("_w_value").alias(value)
+    # The feed side is exploded from wide rows, so Spark's size estimate of it
+    # is far too small; a sort-merge join keeps it from being broadcast.
+    joined = feed.hint("merge").join(w, _null_safe([f"_f_{k}" for k in keys], [f"_w_{k}" for k in keys]), "full")
+    hit = F.coalesce(F.col("_w_hit"), F.lit(False))
+    return joined.select(
+        *[F.when(hit, F.col(f"_w_{k}")).otherwise(F.col(f"_f_{k}")).alias(k) for k in keys],
+        F.when(hit, F.col("_w_value")).otherwise(F.col("_f_value")).alias(value),
     )
-    return updated.unionByName(added)
 
 
 def feed_winners(winners: DataFrame, feed: str) -> DataFrame:
