@@ -21,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.rates import utc_date
-from tallyframe.operators.reshape import fill_province, with_canonical_country
-from tallyframe.schema import LOCATION, MEASURES, UPDATE_KEY
+from tallyframe.operators import reshape, series
+from tallyframe.operators.reshape import CELLS, day_dates, fill_province, with_canonical_country
+from tallyframe.schema import CLEAN_COLUMNS, LOCATION, MEASURES, UPDATE_KEY
+from tallyframe.sources.feeds import WideFeed
 
 # Reasons a message is refused, in the order they are tested.
 QUARANTINE_REASONS = ("bad_feed", "null_country", "bad_coordinates", "negative_count")
@@ -218,3 +220,91 @@ def restatement_summary(effects: DataFrame) -> DataFrame:
         F.count_if("is_changed").cast("bigint").alias("changed_keys"),
         F.count_if(~F.col("is_new") & ~F.col("is_changed")).cast("bigint").alias("unchanged_keys"),
     )
+
+
+def _marked_locations(cleaned: DataFrame, mark: str) -> DataFrame:
+    return cleaned.select(*[F.col(k).alias(f"{mark}_{k}") for k in LOCATION]).distinct().withColumn(mark, F.lit(True))
+
+
+def _with_membership(winners: DataFrame, locations: DataFrame, mark: str) -> DataFrame:
+    cond = _null_safe(LOCATION, [f"{mark}_{k}" for k in LOCATION])
+    joined = winners.join(locations, cond, "left")
+    return joined.withColumn(mark, F.coalesce(F.col(mark), F.lit(False))).drop(*[f"{mark}_{k}" for k in LOCATION])
+
+
+def _grid_overlay(feed_days: Sequence, own: DataFrame, other: DataFrame, winners: DataFrame):
+    """Split one feed's winners into cell overlays, synthetic rows and extra rows.
+
+    Returns ``(wide, extra)``: the feed's cleaned wide rows with winning
+    values written into their cells (plus one synthetic row for each location
+    the feed lacks but the other feed has), and the winners that fall outside
+    the day grid or on locations neither feed has, as long rows.
+    """
+    dates = day_dates(feed_days)
+    located = _with_membership(winners, _marked_locations(own, "_own"), "_own")
+    located = _with_membership(located, _marked_locations(other, "_other"), "_other")
+    located = located.withColumn("_pos", F.array_position(dates, F.col("report_date")).cast("int"))
+    on_grid = (F.col("_pos") > 0) & (F.col("_own") | F.col("_other"))
+    cells = located.where(on_grid).groupBy(*LOCATION, "_own").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("_pos"), F.col("cumulative").cast("string")))).alias("_map")
+    )
+    extra = located.where(~on_grid).select(*LOCATION, F.col("report_date").alias("date"), "cumulative")
+
+    maps = cells.where(F.col("_own")).select(*[F.col(k).alias(f"_m_{k}") for k in LOCATION], "_map")
+    joined = own.join(maps, _null_safe(LOCATION, [f"_m_{k}" for k in LOCATION]), "left")
+    overlaid = F.when(
+        F.col("_map").isNull(), F.col(CELLS)
+    ).otherwise(
+        F.transform(
+            F.col(CELLS),
+            lambda x, i: F.when(F.map_contains_key(F.col("_map"), i + 1), F.element_at(F.col("_map"), i + 1)).otherwise(x),
+        )
+    )
+    updated = joined.select(*LOCATION, overlaid.alias(CELLS))
+    size = len(feed_days)
+    synthetic = cells.where(~F.col("_own")).select(
+        *LOCATION,
+        F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.try_element_at(F.col("_map"), i)).alias(CELLS),
+    )
+    return updated.unionByName(synthetic), extra
+
+
+def apply_to_feeds(
+    confirmed: WideFeed,
+    deaths: WideFeed,
+    aliases: DataFrame,
+    winners: DataFrame,
+    flag_on: Sequence[str] = ("confirmed", "deaths"),
+) -> DataFrame:
+    """Clean table with the winning restatements applied to both feeds.
+
+    When both feeds list the same days, winners are written into the wide
+    rows before the join, so the long table is built once and never shuffled;
+    only winners off the day grid (or on locations no feed has) become extra
+    long rows, joined among themselves and partitioned like the rest.
+    Otherwise the long-form overlay and join are used.
+    """
+    same_days = [d.date for d in confirmed.days] == [d.date for d in deaths.days]
+    if not same_days:
+        c = overlay(reshape.long_values(confirmed, aliases, "cumulative_confirmed"), feed_winners(winners, "confirmed"), "cumulative_confirmed")
+        d = overlay(reshape.long_values(deaths, aliases, "cumulative_deaths"), feed_winners(winners, "deaths"), "cumulative_deaths")
+        return series.with_daily_changes(series.merge_long(c, d), flag_on).select(*CLEAN_COLUMNS)
+
+    c_clean = reshape.clean_wide(confirmed, aliases)
+    d_clean = reshape.clean_wide(deaths, aliases)
+    c_wide, c_extra = _grid_overlay(confirmed.days, c_clean, d_clean, feed_winners(winners, "confirmed"))
+    d_wide, d_extra = _grid_overlay(deaths.days, d_clean, c_clean, feed_winners(winners, "deaths"))
+    merged = series.merge_wide(c_wide, d_wide)
+    grid_rows = reshape.explode_days(
+        merged,
+        confirmed.days,
+        [("_c_cells", "cumulative_confirmed"), ("_d_cells", "cumulative_deaths")],
+        LOCATION,
+    )
+    extra = series.merge_long(
+        c_extra.withColumnRenamed("cumulative", "cumulative_confirmed"),
+        d_extra.withColumnRenamed("cumulative", "cumulative_deaths"),
+    )
+    extra = extra.repartition(series.partition_count(extra), *series.SERIES_KEYS)
+    rows = grid_rows.unionByName(extra.select(*grid_rows.columns))
+    return series.with_daily_changes(rows, flag_on).select(*CLEAN_COLUMNS)

@@ -65,7 +65,8 @@ def full_outer_merge(
     )
 
 
-def _partitions(df: DataFrame) -> int:
+def partition_count(df: DataFrame) -> int:
+    """Partitions for series-partitioned data: the session's shuffle setting."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -74,7 +75,7 @@ def merge_wide(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
     c = confirmed.withColumnRenamed(CELLS, "_c_cells")
     d = deaths.withColumnRenamed(CELLS, "_d_cells")
     merged = full_outer_merge(c, d, LOCATION, ["_c_cells"], ["_d_cells"])
-    return merged.repartition(_partitions(merged), *SERIES_KEYS)
+    return merged.repartition(partition_count(merged), *SERIES_KEYS)
 
 
 def merge_long(confirmed_long: DataFrame, deaths_long: DataFrame) -> DataFrame:
@@ -186,7 +187,7 @@ def single_feed_changes(
     window again needs no shuffle of long rows.
     """
     wide = clean_wide(feed, aliases, tokens)
-    wide = wide.repartition(_partitions(wide), *SERIES_KEYS)
+    wide = wide.repartition(partition_count(wide), *SERIES_KEYS)
     long = explode_days(wide, feed.days, [(CELLS, "cumulative")], LOCATION, tokens)
     w = series_window(tiebreak=("cumulative",))
     new = daily_change(F.col("cumulative"), w)

@@ -86,18 +86,7 @@ class Inputs:
         return restatements.latest_update_values(self.updates, self.aliases, as_of)
 
     def updated_clean(self) -> DataFrame:
-        winners = self.winners()
-        c = restatements.overlay(
-            long_values(self.confirmed, self.aliases, "cumulative_confirmed"),
-            restatements.feed_winners(winners, "confirmed"),
-            "cumulative_confirmed",
-        )
-        d = restatements.overlay(
-            long_values(self.deaths, self.aliases, "cumulative_deaths"),
-            restatements.feed_winners(winners, "deaths"),
-            "cumulative_deaths",
-        )
-        return with_daily_changes(merge_long(c, d)).select(*CLEAN_COLUMNS)
+        return restatements.apply_to_feeds(self.confirmed, self.deaths, self.aliases, self.winners())
 
 
 # Reshaping and cleaning ---------------------------------------------------
