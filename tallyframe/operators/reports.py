@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.schema import COUNTRY_COLUMNS
 
 # Countries preselected for comparison when the first of them is present.
@@ -161,23 +162,24 @@ def top_countries_daily(country: DataFrame, k: int = 10) -> DataFrame:
 def province_share_latest(staged: DataFrame) -> DataFrame:
     """Province shares of the country's running total on the country's last day.
 
-    Rows are first summed per (country, province, day), so the windows run on
-    series-days, not on location rows.
+    Everything is an aggregation, never a window over a whole country: the
+    last day per country is one partial aggregation (one row per country, so
+    it is broadcast after a size check), the rows of that day are summed per
+    province, and the country totals come from a second small aggregation.
     """
-    per_day = staged.groupBy("country_region", "province_state", "report_date").agg(
+    last = staged.groupBy("country_region").agg(F.max("report_date").alias("report_date"))
+    on_last = staged.join(broadcast_if_small(last), ["country_region", "report_date"], "left_semi")
+    per_province = on_last.groupBy("country_region", "province_state", "report_date").agg(
         F.sum("cumulative_confirmed").cast("bigint").alias("confirmed")
     )
-    by_country = Window.partitionBy("country_region")
-    last = per_day.withColumn("_last", F.max("report_date").over(by_country)).where(
-        F.col("report_date") == F.col("_last")
-    )
-    total = F.sum("confirmed").over(by_country)
-    return last.select(
+    totals = per_province.groupBy("country_region").agg(F.sum("confirmed").alias("_total"))
+    joined = per_province.join(broadcast_if_small(totals), "country_region")
+    return joined.select(
         "country_region",
         "province_state",
         "report_date",
         "confirmed",
-        F.when(total != 0, F.col("confirmed") / total).alias("share"),
+        F.when(F.col("_total") != 0, F.col("confirmed") / F.col("_total")).alias("share"),
     )
 
 

@@ -294,17 +294,10 @@ def apply_to_feeds(
     d_clean = reshape.clean_wide(deaths, aliases)
     c_wide, c_extra = _grid_overlay(confirmed.days, c_clean, d_clean, feed_winners(winners, "confirmed"))
     d_wide, d_extra = _grid_overlay(deaths.days, d_clean, c_clean, feed_winners(winners, "deaths"))
-    merged = series.merge_wide(c_wide, d_wide)
-    grid_rows = reshape.explode_days(
-        merged,
-        confirmed.days,
-        [("_c_cells", "cumulative_confirmed"), ("_d_cells", "cumulative_deaths")],
-        LOCATION,
-    )
     extra = series.merge_long(
         c_extra.withColumnRenamed("cumulative", "cumulative_confirmed"),
         d_extra.withColumnRenamed("cumulative", "cumulative_deaths"),
     )
-    extra = extra.repartition(series.partition_count(extra), *series.SERIES_KEYS)
-    rows = grid_rows.unionByName(extra.select(*grid_rows.columns))
-    return series.with_daily_changes(rows, flag_on).select(*CLEAN_COLUMNS)
+    wide = series.join_wide(c_wide, d_wide)
+    hot = series.hot_series(c_clean, d_clean, days=len(confirmed.days))
+    return series.changes_from_wide(wide, confirmed.days, hot, flag_on, extra=extra).select(*CLEAN_COLUMNS)

@@ -70,11 +70,16 @@ def partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def merge_wide(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Join cleaned wide feeds on location; output is partitioned by series."""
+def join_wide(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Join cleaned wide feeds on location (NULL matching NULL)."""
     c = confirmed.withColumnRenamed(CELLS, "_c_cells")
     d = deaths.withColumnRenamed(CELLS, "_d_cells")
-    merged = full_outer_merge(c, d, LOCATION, ["_c_cells"], ["_d_cells"])
+    return full_outer_merge(c, d, LOCATION, ["_c_cells"], ["_d_cells"])
+
+
+def merge_wide(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Join cleaned wide feeds on location; output is partitioned by series."""
+    merged = join_wide(confirmed, deaths)
     return merged.repartition(partition_count(merged), *SERIES_KEYS)
 
 
@@ -102,9 +107,7 @@ def merge_measures(
     Uses the wide join when both feeds list the same days, which gives the
     same rows as the long join with far less data moved.
     """
-    if confirmed.day_columns == deaths.day_columns and [d.date for d in confirmed.days] == [
-        d.date for d in deaths.days
-    ]:
+    if _same_days(confirmed, deaths):
         merged = merge_wide(clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens))
         return explode_days(
             merged,
@@ -118,6 +121,10 @@ def merge_measures(
     return merge_long(c, d)
 
 
+def _same_days(confirmed: WideFeed, deaths: WideFeed) -> bool:
+    return [d.date for d in confirmed.days] == [d.date for d in deaths.days]
+
+
 def series_window(tiebreak: Sequence[str] = ()) -> Window:
     """Rows of one series (country, province) in date, latitude, longitude order.
 
@@ -166,6 +173,114 @@ def with_daily_changes(
     return df.withColumn("is_data_correction", correction_flag(*[F.col(f"new_{m}") for m in flag_on]))
 
 
+# A series with more long rows than this is split by day for its daily changes.
+HOT_SERIES_ROWS = 5_000_000
+
+
+def hot_series(*feeds: DataFrame, days: int, threshold: int = HOT_SERIES_ROWS) -> DataFrame:
+    """Series whose feed rows times days exceed ``threshold``.
+
+    Counted on the cleaned feeds' location columns only (a column-pruned scan
+    and a partial aggregation).  Which series count as hot only decides how
+    their changes are computed, not what they are, so feed rows are a good
+    enough measure of a series' size.  The result has at most
+    (all feed rows x days / threshold) entries, which bounds its broadcast.
+    """
+    keys = feeds[0].select(*SERIES_KEYS)
+    for other in feeds[1:]:
+        keys = keys.unionByName(other.select(*SERIES_KEYS))
+    return (
+        keys.groupBy(*SERIES_KEYS)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") * F.lit(days) > F.lit(threshold))
+        .select(*SERIES_KEYS)
+    )
+
+
+def split_day_changes(rows: DataFrame, flag_on: Sequence[str] = ("confirmed", "deaths")) -> DataFrame:
+    """Daily changes computed per (series, day), for series too large for one task.
+
+    Within a day, rows are ordered by latitude and longitude and the change is
+    taken from the previous row of that day.  The first row of a day takes the
+    last row of the series' previous day, looked up in a table with one row
+    per series and day.  The order and the results are those of the
+    series-wide window.
+    """
+    day_keys = [*SERIES_KEYS, "date"]
+    within = ("latitude", "longitude", "cumulative_confirmed", "cumulative_deaths")
+    spread = rows.repartition(partition_count(rows), *day_keys)
+    w_day = Window.partitionBy(*day_keys).orderBy(*[F.col(c).asc_nulls_first() for c in within])
+    ranked = spread.select(
+        "*",
+        F.row_number().over(w_day).alias("_rn"),
+        F.lag("cumulative_confirmed").over(w_day).alias("_pc"),
+        F.lag("cumulative_deaths").over(w_day).alias("_pd"),
+    )
+    last = spread.groupBy(*day_keys).agg(
+        F.max_by(F.struct("cumulative_confirmed", "cumulative_deaths"), F.struct(*within)).alias("_last")
+    )
+    previous = last.select(
+        *day_keys, F.lag("_last").over(Window.partitionBy(*SERIES_KEYS).orderBy("date")).alias("_prev")
+    )
+    joined = ranked.join(previous, day_keys, "left")
+    first = F.col("_rn") == 1
+    prev_c = F.when(first, F.col("_prev.cumulative_confirmed")).otherwise(F.col("_pc"))
+    prev_d = F.when(first, F.col("_prev.cumulative_deaths")).otherwise(F.col("_pd"))
+    out = joined.select(
+        *rows.columns,
+        F.coalesce(F.col("cumulative_confirmed") - prev_c, F.col("cumulative_confirmed")).alias("new_confirmed"),
+        F.coalesce(F.col("cumulative_deaths") - prev_d, F.col("cumulative_deaths")).alias("new_deaths"),
+    )
+    return out.withColumn("is_data_correction", correction_flag(*[F.col(f"new_{m}") for m in flag_on]))
+
+
+def _in_series(keys: list[tuple]) -> Column:
+    """True for rows of the listed (country, province) series."""
+    cond = F.lit(False)
+    for country, province in keys:
+        cond = cond | ((F.col("country_region") == F.lit(country)) & (F.col("province_state") == F.lit(province)))
+    return cond
+
+
+def changes_from_wide(
+    wide: DataFrame,
+    days: Sequence,
+    hot: DataFrame,
+    flag_on: Sequence[str] = ("confirmed", "deaths"),
+    extra: DataFrame | None = None,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+) -> DataFrame:
+    """Clean-table rows from joined wide rows (plus optional extra long rows).
+
+    Ordinary series are partitioned whole before the explode, so their window
+    needs no shuffle of long rows.  Series listed in ``hot`` (see
+    ``hot_series``) are spread over all partitions before the explode and
+    split by day, so no single task holds a series that is a large share of
+    the data.  The hot list is read while planning: it has at most
+    (feed rows x days / threshold) entries, and when it is empty, as it
+    usually is, the plan is the plain one.
+    """
+    cells = [("_c_cells", "cumulative_confirmed"), ("_d_cells", "cumulative_deaths")]
+    n = partition_count(wide)
+    hot_keys = [(r["country_region"], r["province_state"]) for r in hot.select("country_region", "province_state").collect()]
+    if not hot_keys:
+        rows = explode_days(wide.repartition(n, *SERIES_KEYS), days, cells, LOCATION, tokens)
+        if extra is not None:
+            rows = rows.unionByName(extra.select(*rows.columns).repartition(n, *SERIES_KEYS))
+        return with_daily_changes(rows, flag_on)
+
+    is_hot = _in_series(hot_keys)
+    normal = explode_days(wide.where(~is_hot).repartition(n, *SERIES_KEYS), days, cells, LOCATION, tokens)
+    hot_rows = explode_days(wide.where(is_hot).repartition(n), days, cells, LOCATION, tokens)
+    if extra is not None:
+        extra_cols = extra.select(*normal.columns)
+        normal = normal.unionByName(extra_cols.where(~is_hot).repartition(n, *SERIES_KEYS))
+        hot_rows = hot_rows.unionByName(extra_cols.where(is_hot))
+    whole = with_daily_changes(normal, flag_on)
+    split = split_day_changes(hot_rows, flag_on)
+    return whole.unionByName(split.select(*whole.columns))
+
+
 def build_clean_table(
     confirmed: WideFeed,
     deaths: WideFeed,
@@ -174,6 +289,10 @@ def build_clean_table(
     tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
     """Two wide feeds in, one long table with daily changes and a flag out."""
+    if _same_days(confirmed, deaths):
+        c, d = clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens)
+        hot = hot_series(c, d, days=len(confirmed.days))
+        return changes_from_wide(join_wide(c, d), confirmed.days, hot, flag_on, tokens=tokens).select(*CLEAN_COLUMNS)
     merged = merge_measures(confirmed, deaths, aliases, tokens)
     return with_daily_changes(merged, flag_on).select(*CLEAN_COLUMNS)
 

@@ -264,3 +264,19 @@ def test_conform_schema_flags_lossy_and_missing_columns(spark):
     assert not report["cumulative_confirmed"].ok
     assert not report["date"].present and report["date"].actual_type is None
     assert "extra" not in report
+
+
+def test_split_by_day_matches_series_window(spark, odd_dir):
+    from tallyframe.operators.reshape import clean_wide
+    from tallyframe.operators.series import changes_from_wide, hot_series, join_wide
+    from tallyframe.plans.jobs import Inputs
+    from tests.compare import normalized
+
+    i = Inputs(spark, odd_dir)
+    c, d = clean_wide(i.confirmed, i.aliases), clean_wide(i.deaths, i.aliases)
+    days = i.confirmed.days
+    whole = changes_from_wide(join_wide(c, d), days, hot_series(c, d, days=len(days)))
+    everything_hot = hot_series(c, d, days=len(days), threshold=0)
+    assert everything_hot.count() > 10
+    split = changes_from_wide(join_wide(c, d), days, everything_hot)
+    assert normalized(split.collect()) == normalized(whole.collect())
