@@ -299,5 +299,5 @@ def apply_to_feeds(
         d_extra.withColumnRenamed("cumulative", "cumulative_deaths"),
     )
     wide = series.join_wide(c_wide, d_wide)
-    hot = series.hot_series(c_clean, d_clean, days=len(confirmed.days))
-    return series.changes_from_wide(wide, confirmed.days, hot, flag_on, extra=extra).select(*CLEAN_COLUMNS)
+    layout = series.series_layout(c_clean, d_clean, days=len(confirmed.days))
+    return series.changes_from_wide(wide, confirmed.days, layout, flag_on, extra=extra).select(*CLEAN_COLUMNS)

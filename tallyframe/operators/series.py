@@ -7,8 +7,10 @@ The clean table is built with as little shuffling of long rows as possible:
    The join is a sort-merge join by hint: Spark's size estimate of a feed does
    not reflect the explode that follows, so a broadcast would be unsafe.
 3. The joined wide rows are hash-partitioned by series (country, province),
-   with an explicit partition count so adaptive execution cannot merge them
-   into a few tasks before the explode multiplies each row by the day count.
+   with an explicit partition count sized to the exploded row count, so
+   adaptive execution cannot merge them into a few tasks before the explode
+   multiplies each row by the day count.  Series too large for one task are
+   spread out and split by day instead (``split_day_changes``).
 4. The day cells are exploded and parsed; the daily-change window runs on
    data that is already partitioned by its keys, so no long row is shuffled.
 
@@ -19,6 +21,7 @@ days that are not shared; the long form is then joined on location and date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,6 +180,18 @@ def with_daily_changes(
 HOT_SERIES_ROWS = 5_000_000
 
 
+# Long rows per partition the explode and window are sized for (a few hundred MB).
+TARGET_ROWS_PER_PARTITION = 2_000_000
+
+
+@dataclass(frozen=True)
+class SeriesLayout:
+    """How exploded rows are spread: hot series and the partition count."""
+
+    hot: tuple[tuple[str, str], ...]
+    partitions: int
+
+
 def hot_series(*feeds: DataFrame, days: int, threshold: int = HOT_SERIES_ROWS) -> DataFrame:
     """Series whose feed rows times days exceed ``threshold``.
 
@@ -184,7 +199,7 @@ def hot_series(*feeds: DataFrame, days: int, threshold: int = HOT_SERIES_ROWS) -
     and a partial aggregation).  Which series count as hot only decides how
     their changes are computed, not what they are, so feed rows are a good
     enough measure of a series' size.  The result has at most
-    (all feed rows x days / threshold) entries, which bounds its broadcast.
+    (all feed rows x days / threshold) entries.
     """
     keys = feeds[0].select(*SERIES_KEYS)
     for other in feeds[1:]:
@@ -192,12 +207,40 @@ def hot_series(*feeds: DataFrame, days: int, threshold: int = HOT_SERIES_ROWS) -
     return (
         keys.groupBy(*SERIES_KEYS)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") * F.lit(days) > F.lit(threshold))
-        .select(*SERIES_KEYS)
+        .withColumn("_long_rows", F.col("_rows") * F.lit(days))
+        .withColumn("_hot", F.col("_long_rows") > F.lit(threshold))
     )
 
 
-def split_day_changes(rows: DataFrame, flag_on: Sequence[str] = ("confirmed", "deaths")) -> DataFrame:
+def series_layout(
+    *feeds: DataFrame,
+    days: int,
+    threshold: int = HOT_SERIES_ROWS,
+    rows_per_partition: int = TARGET_ROWS_PER_PARTITION,
+) -> SeriesLayout:
+    """Hot series and a partition count sized to the exploded row count.
+
+    One small job returns the total and the hot list; the hot list is
+    bounded by (all rows / threshold), so it is safe to read on the driver.
+    The partition count is at least the session's shuffle setting and grows
+    with the data, since every wide row becomes ``days`` long rows after the
+    explode, inside the task that holds it.
+    """
+    sizes = hot_series(*feeds, days=days, threshold=threshold)
+    summary = sizes.agg(
+        F.sum("_long_rows").alias("total"),
+        F.collect_list(F.when(F.col("_hot"), F.struct(*SERIES_KEYS))).alias("hot"),
+    ).collect()[0]
+    total = int(summary["total"] or 0)
+    base = int(feeds[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(base, -(-total // rows_per_partition))
+    hot = tuple((r["country_region"], r["province_state"]) for r in summary["hot"])
+    return SeriesLayout(hot=hot, partitions=partitions)
+
+
+def split_day_changes(
+    rows: DataFrame, flag_on: Sequence[str] = ("confirmed", "deaths"), partitions: int | None = None
+) -> DataFrame:
     """Daily changes computed per (series, day), for series too large for one task.
 
     Within a day, rows are ordered by latitude and longitude and the change is
@@ -208,7 +251,7 @@ def split_day_changes(rows: DataFrame, flag_on: Sequence[str] = ("confirmed", "d
     """
     day_keys = [*SERIES_KEYS, "date"]
     within = ("latitude", "longitude", "cumulative_confirmed", "cumulative_deaths")
-    spread = rows.repartition(partition_count(rows), *day_keys)
+    spread = rows.repartition(partitions or partition_count(rows), *day_keys)
     w_day = Window.partitionBy(*day_keys).orderBy(*[F.col(c).asc_nulls_first() for c in within])
     ranked = spread.select(
         "*",
@@ -245,7 +288,7 @@ def _in_series(keys: list[tuple]) -> Column:
 def changes_from_wide(
     wide: DataFrame,
     days: Sequence,
-    hot: DataFrame,
+    layout: SeriesLayout,
     flag_on: Sequence[str] = ("confirmed", "deaths"),
     extra: DataFrame | None = None,
     tokens: tuple[str, ...] = MISSING_TOKENS,
@@ -253,23 +296,20 @@ def changes_from_wide(
     """Clean-table rows from joined wide rows (plus optional extra long rows).
 
     Ordinary series are partitioned whole before the explode, so their window
-    needs no shuffle of long rows.  Series listed in ``hot`` (see
-    ``hot_series``) are spread over all partitions before the explode and
-    split by day, so no single task holds a series that is a large share of
-    the data.  The hot list is read while planning: it has at most
-    (feed rows x days / threshold) entries, and when it is empty, as it
-    usually is, the plan is the plain one.
+    needs no shuffle of long rows.  Series listed as hot in ``layout`` are
+    spread over all partitions before the explode and split by day, so no
+    single task holds a series that is a large share of the data.  When no
+    series is hot, as is usual, the plan is the plain one.
     """
     cells = [("_c_cells", "cumulative_confirmed"), ("_d_cells", "cumulative_deaths")]
-    n = partition_count(wide)
-    hot_keys = [(r["country_region"], r["province_state"]) for r in hot.select("country_region", "province_state").collect()]
-    if not hot_keys:
+    n = layout.partitions
+    if not layout.hot:
         rows = explode_days(wide.repartition(n, *SERIES_KEYS), days, cells, LOCATION, tokens)
         if extra is not None:
             rows = rows.unionByName(extra.select(*rows.columns).repartition(n, *SERIES_KEYS))
         return with_daily_changes(rows, flag_on)
 
-    is_hot = _in_series(hot_keys)
+    is_hot = _in_series(list(layout.hot))
     normal = explode_days(wide.where(~is_hot).repartition(n, *SERIES_KEYS), days, cells, LOCATION, tokens)
     hot_rows = explode_days(wide.where(is_hot).repartition(n), days, cells, LOCATION, tokens)
     if extra is not None:
@@ -277,7 +317,7 @@ def changes_from_wide(
         normal = normal.unionByName(extra_cols.where(~is_hot).repartition(n, *SERIES_KEYS))
         hot_rows = hot_rows.unionByName(extra_cols.where(is_hot))
     whole = with_daily_changes(normal, flag_on)
-    split = split_day_changes(hot_rows, flag_on)
+    split = split_day_changes(hot_rows, flag_on, n)
     return whole.unionByName(split.select(*whole.columns))
 
 
@@ -291,8 +331,8 @@ def build_clean_table(
     """Two wide feeds in, one long table with daily changes and a flag out."""
     if _same_days(confirmed, deaths):
         c, d = clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens)
-        hot = hot_series(c, d, days=len(confirmed.days))
-        return changes_from_wide(join_wide(c, d), confirmed.days, hot, flag_on, tokens=tokens).select(*CLEAN_COLUMNS)
+        layout = series_layout(c, d, days=len(confirmed.days))
+        return changes_from_wide(join_wide(c, d), confirmed.days, layout, flag_on, tokens=tokens).select(*CLEAN_COLUMNS)
     merged = merge_measures(confirmed, deaths, aliases, tokens)
     return with_daily_changes(merged, flag_on).select(*CLEAN_COLUMNS)
 
@@ -306,7 +346,7 @@ def single_feed_changes(
     window again needs no shuffle of long rows.
     """
     wide = clean_wide(feed, aliases, tokens)
-    wide = wide.repartition(partition_count(wide), *SERIES_KEYS)
+    wide = wide.repartition(series_layout(wide, days=len(feed.days)).partitions, *SERIES_KEYS)
     long = explode_days(wide, feed.days, [(CELLS, "cumulative")], LOCATION, tokens)
     w = series_window(tiebreak=("cumulative",))
     new = daily_change(F.col("cumulative"), w)

@@ -268,15 +268,17 @@ def test_conform_schema_flags_lossy_and_missing_columns(spark):
 
 def test_split_by_day_matches_series_window(spark, odd_dir):
     from tallyframe.operators.reshape import clean_wide
-    from tallyframe.operators.series import changes_from_wide, hot_series, join_wide
+    from tallyframe.operators.series import changes_from_wide, join_wide, series_layout
     from tallyframe.plans.jobs import Inputs
     from tests.compare import normalized
 
     i = Inputs(spark, odd_dir)
     c, d = clean_wide(i.confirmed, i.aliases), clean_wide(i.deaths, i.aliases)
     days = i.confirmed.days
-    whole = changes_from_wide(join_wide(c, d), days, hot_series(c, d, days=len(days)))
-    everything_hot = hot_series(c, d, days=len(days), threshold=0)
-    assert everything_hot.count() > 10
+    plain = series_layout(c, d, days=len(days))
+    assert not plain.hot
+    whole = changes_from_wide(join_wide(c, d), days, plain)
+    everything_hot = series_layout(c, d, days=len(days), threshold=0, rows_per_partition=10_000)
+    assert len(everything_hot.hot) > 10 and everything_hot.partitions > plain.partitions
     split = changes_from_wide(join_wide(c, d), days, everything_hot)
     assert normalized(split.collect()) == normalized(whole.collect())
