@@ -30,7 +30,7 @@ from tallyframe.operators.series import (
     with_daily_changes,
 )
 from tallyframe.plans import publish, refresh
-from tallyframe.schema import CLEAN_COLUMNS, LOCATION
+from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS, LOCATION
 from tallyframe.session import checkpoint_dir, run_id
 from tallyframe.sources.feeds import WideFeed, read_feed
 from tallyframe.sources.tables import read_aliases, read_report_updates
@@ -201,18 +201,38 @@ def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows: report_date and counts with NULL as zero."""
-    return Inputs(spark, data_dir).staged()
+    """Staging rows (report_date, counts with NULL as zero), published as a view.
+
+    The clean rows are published as the raw table and the staging view is
+    defined over it; the result is read through the view.
+    """
+    layout = refresh.Layout()
+    publish.publish(Inputs(spark, data_dir).clean(), layout.raw_db, layout.raw_table)
+    publish.publish_view(spark, layout.staging_db, layout.staging_view, refresh.staging_view_sql(layout))
+    return publish.read(spark, layout.staging_db, layout.staging_view)
 
 
 def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-day totals, correction flag, fatality rate and moving average."""
-    return Inputs(spark, data_dir).country()
+    """Country-day totals, correction flag, fatality rate and moving average.
+
+    Rebuilt and stored as the published country table on every run; the
+    result is read back from the stored version.
+    """
+    layout = refresh.Layout()
+    staged = publish.publish(Inputs(spark, data_dir).country(), layout.marts_db, layout.country_table)
+    return spark.table(staged.version_name).select(*COUNTRY_COLUMNS)
 
 
 def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global totals per day and the number of countries reporting."""
-    return Inputs(spark, data_dir).global_()
+    """Global totals per day and the countries reporting, stored as a table.
+
+    Built from the stored country table, as the refresh does, and returned
+    in date order.
+    """
+    country = country_daily(spark, data_dir)
+    layout = refresh.Layout()
+    staged = publish.publish(build_global_daily(country), layout.marts_db, layout.global_table)
+    return spark.table(staged.version_name).select(*GLOBAL_COLUMNS).orderBy("report_date")
 
 
 # Publishing ---------------------------------------------------------------
