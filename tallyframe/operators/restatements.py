@@ -275,6 +275,7 @@ def apply_to_feeds(
     aliases: DataFrame,
     winners: DataFrame,
     flag_on: Sequence[str] = ("confirmed", "deaths"),
+    hot_threshold: int = series.HOT_SERIES_ROWS,
 ) -> DataFrame:
     """Clean table with the winning restatements applied to both feeds.
 
@@ -299,5 +300,5 @@ def apply_to_feeds(
         d_extra.withColumnRenamed("cumulative", "cumulative_deaths"),
     )
     wide = series.join_wide(c_wide, d_wide)
-    layout = series.series_layout(c_clean, d_clean, days=len(confirmed.days))
+    layout = series.series_layout(c_clean, d_clean, days=len(confirmed.days), threshold=hot_threshold)
     return series.changes_from_wide(wide, confirmed.days, layout, flag_on, extra=extra).select(*CLEAN_COLUMNS)

@@ -43,3 +43,12 @@ def test_input_order_does_not_matter(spark, small_dir):
     a = normalized(i.clean().collect())
     b = normalized(build_clean_table(shuffled_c, shuffled_d, i.aliases).collect())
     assert a == b
+
+
+def test_restatements_give_same_rows_when_series_are_split(spark, odd_dir):
+    from tallyframe.operators.restatements import apply_to_feeds
+
+    i = jobs.Inputs(spark, odd_dir)
+    whole = apply_to_feeds(i.confirmed, i.deaths, i.aliases, i.winners())
+    split = apply_to_feeds(i.confirmed, i.deaths, i.aliases, i.winners(), hot_threshold=0)
+    assert normalized(split.collect()) == normalized(whole.collect())
