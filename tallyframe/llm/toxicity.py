@@ -148,7 +148,9 @@ def train(
     sample = texts.join(drawn, "id").toPandas().sort_values("id", ignore_index=True)
     target = sample["label"].to_numpy(np.float32)
     aside = np.arange(len(sample)) % 4 == 3
-    model = TextCNN().fit(sample["text"][~aside].tolist(), target[~aside])
+    # Texts that say nothing belong to the clean ones; without examples, pooling nothing could score anything.
+    nothing = len(sample) // 50 + 1
+    model = TextCNN().fit([*sample["text"][~aside], *[""] * nothing], np.append(target[~aside], np.zeros(nothing, np.float32)))
     scores = model.score(sample["text"][aside])
     checked = pd.DataFrame({"lang": sample["lang"][aside], "score": scores, "label": target[aside]})
     thresholds = {lang: best_threshold(g["score"].to_numpy(), g["label"].to_numpy()) for lang, g in checked.groupby("lang")}
