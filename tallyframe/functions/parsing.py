@@ -88,7 +88,7 @@ def token_kind(cell: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column
     """Classify a day cell: integer, float_whole, missing or other (exact text)."""
     return (
         F.when(is_missing(cell, tokens), F.lit("missing"))
-        .when(cell.rlike(r"^-?[0-9]+$"), F.lit("integer"))
-        .when(cell.rlike(r"^-?[0-9]+\.0$"), F.lit("float_whole"))
+        .when(cell.rlike(r"^-?[0-9]+\z"), F.lit("integer"))
+        .when(cell.rlike(r"^-?[0-9]+\.0\z"), F.lit("float_whole"))
         .otherwise(F.lit("other"))
     )

@@ -111,28 +111,30 @@ def failure_rows(clean: DataFrame) -> DataFrame:
 
 
 def enforce(clean: DataFrame) -> DataFrame:
-    """Run the gate and return its report, or raise ``DataQualityError``.
+    """Run the gate and return the table, or raise ``DataQualityError``."""
+    checked_report(clean)
+    return clean
+
+
+def checked_report(clean: DataFrame) -> DataFrame:
+    """The gate's report when every rule passes; otherwise ``DataQualityError``.
 
     The error gives the number of failure cases (rows x broken row rules, plus
     one for a failed ratio rule) and up to 20 of them.
     """
-    report = rule_report(clean).collect()
-    failed = [r for r in report if not r["passed"]]
-    if not failed:
-        return clean
-    cases = sum(r["failures"] for r in failed if r["rule"] != "deaths_le_confirmed")
-    ratio_failed = any(r["rule"] == "deaths_le_confirmed" for r in failed)
+    report = rule_report(clean)
+    rows = report.collect()
+    broken = {r["rule"]: r["failures"] for r in rows if not r["passed"]}
+    if not broken:
+        return clean.sparkSession.createDataFrame(rows, report.schema)
+    ratio_failed = "deaths_le_confirmed" in broken
+    cases = sum(n for rule, n in broken.items() if rule != "deaths_le_confirmed") + ratio_failed
     sample = failure_rows(clean)
     if not ratio_failed:
         sample = sample.where(F.col("rule") != "deaths_le_confirmed")
-    else:
-        cases += 1
-    rows = sample.limit(SAMPLE_SIZE).collect()
-    lines = "\n".join(str(r.asDict()) for r in rows)
-    rules = ", ".join(f"{r['rule']}={r['failures']}" for r in failed)
-    raise DataQualityError(
-        f"Data quality validation failed with {cases} failure cases ({rules}); first {len(rows)}:\n{lines}"
-    )
+    examples = [str(r.asDict()) for r in sample.limit(SAMPLE_SIZE).collect()]
+    counts = ", ".join(f"{rule} in {n} rows" for rule, n in broken.items())
+    raise DataQualityError("\n".join([f"clean table not loaded, {cases} failure cases: {counts}. Examples:", *examples]))
 
 
 def _lossless(col: Column, source: T.DataType, target: str) -> Column:

@@ -281,7 +281,7 @@ def _in_series(keys: list[tuple]) -> Column:
     """True for rows of the listed (country, province) series."""
     cond = F.lit(False)
     for country, province in keys:
-        cond = cond | ((F.col("country_region") == F.lit(country)) & (F.col("province_state") == F.lit(province)))
+        cond = cond | (F.col("country_region").eqNullSafe(country) & F.col("province_state").eqNullSafe(province))
     return cond
 
 

@@ -175,8 +175,8 @@ def correction_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule report of the clean table (failures and pass per rule)."""
-    return quality.rule_report(Inputs(spark, data_dir).clean())
+    """Rule report of the clean table; raises when a rule fails, so the load stops."""
+    return quality.checked_report(Inputs(spark, data_dir).clean())
 
 
 def gate_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,11 +190,12 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Not-null and unique tests of the staging view and both daily tables."""
+    """Not-null and unique tests of the staging view and both daily tables; raises on a violation."""
     i = Inputs(spark, data_dir)
     staged = i.staged()
     country = build_country_daily(staged)
-    return quality.mart_tests(staged, country, build_global_daily(country))
+    results = quality.mart_tests(staged, country, build_global_daily(country))
+    return spark.createDataFrame(quality.enforce_tests(results), results.schema)
 
 
 # Daily tables -------------------------------------------------------------

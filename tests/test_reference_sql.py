@@ -30,5 +30,11 @@ def test_odd_tables(spark, odd_dir, name):
             with pytest.raises(DataQualityError):
                 jobs.daily_refresh(spark, odd_dir)
             return
-    df = getattr(jobs, name)(spark, odd_dir)
+    if name == "quality_gate":
+        # The load must stop on these tables; what is reported still has to be right.
+        with pytest.raises(DataQualityError):
+            jobs.quality_gate(spark, odd_dir)
+        df = rule_report(jobs.clean_table(spark, odd_dir))
+    else:
+        df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, reference_queries()[name], odd_dir)
