@@ -1,48 +1,10 @@
-"""Country names: alias replacement and a normalised form for comparisons."""
+"""Country names: a normalised form for comparisons."""
 
 from __future__ import annotations
 
-import weakref
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest alias table turned into a literal map; bigger tables are joined.
-MAX_LITERAL_ALIASES = 10_000
-
-# Lookups already read, per alias DataFrame, so one job reads its table once.
-_LOOKUPS: "weakref.WeakKeyDictionary[DataFrame, dict[str, str] | None]" = weakref.WeakKeyDictionary()
-
-
-def alias_lookup(aliases: DataFrame, alias_col: str = "alias", canonical_col: str = "canonical") -> dict[str, str] | None:
-    """Return the alias table as a dict when it is small enough to inline.
-
-    The size is checked by reading at most ``MAX_LITERAL_ALIASES + 1`` rows, so
-    an unexpectedly large table is never pulled whole to the driver; ``None``
-    tells the caller to use a join instead.
-    """
-    if aliases in _LOOKUPS:
-        return _LOOKUPS[aliases]
-    rows = aliases.select(alias_col, canonical_col).limit(MAX_LITERAL_ALIASES + 1).collect()
-    mapping = None if len(rows) > MAX_LITERAL_ALIASES else {r[0]: r[1] for r in rows if r[0] is not None}
-    _LOOKUPS[aliases] = mapping
-    return mapping
-
-
-def canonical_country(country: Column, mapping: Mapping[str, str]) -> Column:
-    """Replace a whole, exactly equal alias by its canonical name.
-
-    Matching is case- and space-sensitive; other values pass through.  The map
-    is a literal, so the lookup is a hash probe inside generated code.
-    """
-    if not mapping:
-        return country
-    keys = list(mapping.keys())
-    values = [mapping[k] for k in keys]
-    lookup = F.map_from_arrays(F.lit(keys), F.lit(values))
-    return F.coalesce(F.try_element_at(lookup, country), country)
-
 
 def normalized_name(country: Column) -> Column:
     """Trim, collapse inner white space to one space, and lower-case."""

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import broadcast_if_small
 from tallyframe.schema import COUNTRY_COLUMNS
 
 # Countries preselected for comparison when the first of them is present.
@@ -162,18 +161,18 @@ def top_countries_daily(country: DataFrame, k: int = 10) -> DataFrame:
 def province_share_latest(staged: DataFrame) -> DataFrame:
     """Province shares of the country's running total on the country's last day.
 
-    Everything is an aggregation, never a window over a whole country: the
-    last day per country is one partial aggregation (one row per country, so
-    it is broadcast after a size check), the rows of that day are summed per
-    province, and the country totals come from a second small aggregation.
+    The staging rows are read once: they are summed per province and day, each province
+    keeps its last day, and those few rows are compared within their country.
     """
-    last = staged.groupBy("country_region").agg(F.max("report_date").alias("report_date"))
-    on_last = staged.join(broadcast_if_small(last), ["country_region", "report_date"], "left_semi")
-    per_province = on_last.groupBy("country_region", "province_state", "report_date").agg(
+    per_day = staged.groupBy("country_region", "province_state", "report_date").agg(
         F.sum("cumulative_confirmed").cast("bigint").alias("confirmed")
     )
-    totals = per_province.groupBy("country_region").agg(F.sum("confirmed").alias("_total"))
-    joined = per_province.join(broadcast_if_small(totals), "country_region")
+    last = per_day.groupBy("country_region", "province_state").agg(
+        F.max(F.struct("report_date", "confirmed")).alias("_last")
+    ).select("country_region", "province_state", "_last.*")
+    country = Window.partitionBy("country_region")
+    on_last = last.withColumn("_day", F.max("report_date").over(country)).where(F.col("report_date") == F.col("_day"))
+    joined = on_last.withColumn("_total", F.sum("confirmed").over(country))
     return joined.select(
         "country_region",
         "province_state",

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.naming import alias_lookup, canonical_country
 from tallyframe.functions.parsing import MISSING_TOKENS, HeaderDate, parse_count, parse_coordinate
 from tallyframe.schema import LOCATION, UNSPECIFIED
 from tallyframe.sources.feeds import WideFeed, quote
@@ -27,13 +26,10 @@ def with_canonical_country(
 ) -> DataFrame:
     """Replace exact alias spellings in ``column`` by their canonical names.
 
-    A small alias table (the usual case) becomes a literal map; a large one is
-    joined, so its size never has to fit on the driver.
+    Matching is case- and space-sensitive; other values pass through.  Each
+    alias has one row in ``aliases``.
     """
     out = out or column
-    mapping = alias_lookup(aliases)
-    if mapping is not None:
-        return df.withColumn(out, canonical_country(F.col(column), mapping))
     lookup = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
     joined = df.join(lookup, F.col(column) == F.col("_alias"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_canonical"), F.col(column))).drop("_alias", "_canonical")

@@ -275,21 +275,21 @@ def apply_to_feeds(
     aliases: DataFrame,
     winners: DataFrame,
     flag_on: Sequence[str] = ("confirmed", "deaths"),
-    hot_threshold: int = series.HOT_SERIES_ROWS,
+    block_days: int = series.BLOCK_DAYS,
 ) -> DataFrame:
     """Clean table with the winning restatements applied to both feeds.
 
     When both feeds list the same days, winners are written into the wide
     rows before the join, so the long table is built once and never shuffled;
     only winners off the day grid (or on locations no feed has) become extra
-    long rows, joined among themselves and partitioned like the rest.
+    long rows, joined among themselves and placed in the same blocks of days.
     Otherwise the long-form overlay and join are used.
     """
-    same_days = [d.date for d in confirmed.days] == [d.date for d in deaths.days]
-    if not same_days:
+    confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
+    if not series.same_days(confirmed, deaths):
         c = overlay(reshape.long_values(confirmed, aliases, "cumulative_confirmed"), feed_winners(winners, "confirmed"), "cumulative_confirmed")
         d = overlay(reshape.long_values(deaths, aliases, "cumulative_deaths"), feed_winners(winners, "deaths"), "cumulative_deaths")
-        return series.with_daily_changes(series.merge_long(c, d), flag_on).select(*CLEAN_COLUMNS)
+        return series.split_day_changes(series.merge_long(c, d), flag_on).select(*CLEAN_COLUMNS)
 
     c_clean = reshape.clean_wide(confirmed, aliases)
     d_clean = reshape.clean_wide(deaths, aliases)
@@ -300,5 +300,9 @@ def apply_to_feeds(
         d_extra.withColumnRenamed("cumulative", "cumulative_deaths"),
     )
     wide = series.join_wide(c_wide, d_wide)
-    layout = series.series_layout(c_clean, d_clean, days=len(confirmed.days), threshold=hot_threshold)
-    return series.changes_from_wide(wide, confirmed.days, layout, flag_on, extra=extra).select(*CLEAN_COLUMNS)
+    feed_series = c_clean.select(*series.SERIES_KEYS).unionByName(d_clean.select(*series.SERIES_KEYS))
+    placed = series.place_in_blocks(extra, confirmed.days, feed_series, block_days)
+    partitions = series.exploded_partitions(confirmed.frame, deaths.frame, days=len(confirmed.days))
+    return series.changes_from_wide(
+        wide, confirmed.days, partitions, flag_on, placed, block_days=block_days
+    ).select(*CLEAN_COLUMNS)

@@ -6,28 +6,28 @@ The clean table is built with as little shuffling of long rows as possible:
 2. They are full-outer-joined on the location, NULL matching NULL, still wide.
    The join is a sort-merge join by hint: Spark's size estimate of a feed does
    not reflect the explode that follows, so a broadcast would be unsafe.
-3. The joined wide rows are hash-partitioned by series (country, province),
-   with an explicit partition count sized to the exploded row count, so
-   adaptive execution cannot merge them into a few tasks before the explode
-   multiplies each row by the day count.  Series too large for one task are
-   spread out and split by day instead (``split_day_changes``).
+3. Each joined wide row is cut into blocks of days, which also carry the day
+   before their first, and the blocks are partitioned by series and block.  No
+   task holds a whole series, however many rows it has.  The partition
+   count is sized to the exploded rows, so adaptive execution cannot merge
+   them into a few tasks before the explode multiplies each row.
 4. The day cells are exploded and parsed; the daily-change window runs on
    data that is already partitioned by its keys, so no long row is shuffled.
 
 When the two feeds do not list the same days, merging wide rows would pair
-days that are not shared; the long form is then joined on location and date.
+days that are not shared; the long form is then joined on location and date,
+and its changes are taken per series and day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.parsing import MISSING_TOKENS
-from tallyframe.operators.reshape import CELLS, clean_wide, explode_days, long_values
+from tallyframe.functions.parsing import MISSING_TOKENS, HeaderDate, parse_count
+from tallyframe.operators.reshape import CELLS, clean_wide, day_dates, explode_days, long_values
 from tallyframe.schema import CLEAN_COLUMNS, LOCATION
 from tallyframe.sources.feeds import WideFeed
 
@@ -80,12 +80,6 @@ def join_wide(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
     return full_outer_merge(c, d, LOCATION, ["_c_cells"], ["_d_cells"])
 
 
-def merge_wide(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Join cleaned wide feeds on location; output is partitioned by series."""
-    merged = join_wide(confirmed, deaths)
-    return merged.repartition(partition_count(merged), *SERIES_KEYS)
-
-
 def merge_long(confirmed_long: DataFrame, deaths_long: DataFrame) -> DataFrame:
     """Join long confirmed and deaths values on location and date.
 
@@ -110,8 +104,8 @@ def merge_measures(
     Uses the wide join when both feeds list the same days, which gives the
     same rows as the long join with far less data moved.
     """
-    if _same_days(confirmed, deaths):
-        merged = merge_wide(clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens))
+    if same_days(confirmed, deaths):
+        merged = join_wide(clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens))
         return explode_days(
             merged,
             confirmed.days,
@@ -124,18 +118,18 @@ def merge_measures(
     return merge_long(c, d)
 
 
-def _same_days(confirmed: WideFeed, deaths: WideFeed) -> bool:
+def same_days(confirmed: WideFeed, deaths: WideFeed) -> bool:
     return [d.date for d in confirmed.days] == [d.date for d in deaths.days]
 
 
-def series_window(tiebreak: Sequence[str] = ()) -> Window:
+def series_window(tiebreak: Sequence[str] = (), keys: Sequence[str] = SERIES_KEYS) -> Window:
     """Rows of one series (country, province) in date, latitude, longitude order.
 
     NULL coordinates sort first.  ``tiebreak`` columns make the order total
     when a location repeats on the same day.
     """
     order = [F.col(c).asc_nulls_first() for c in (*ORDER_KEYS, *tiebreak)]
-    return Window.partitionBy(*SERIES_KEYS).orderBy(*order)
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
 def daily_change(cumulative: Column, window: Window) -> Column:
@@ -156,14 +150,15 @@ def correction_flag(*changes: Column) -> Column:
 
 
 def with_daily_changes(
-    merged: DataFrame, flag_on: Sequence[str] = ("confirmed", "deaths")
+    merged: DataFrame, flag_on: Sequence[str] = ("confirmed", "deaths"), keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
     """Add new_confirmed, new_deaths and is_data_correction to merged totals.
 
+    Rows with equal ``keys`` are one series, or one block of its days.
     ``flag_on`` names the measures whose drops set the flag: both by default;
     ``("deaths",)`` flags on deaths alone.
     """
-    w = series_window(tiebreak=("cumulative_confirmed", "cumulative_deaths"))
+    w = series_window(("cumulative_confirmed", "cumulative_deaths"), keys)
     df = merged.withColumns(
         {
             "new_confirmed": daily_change(F.col("cumulative_confirmed"), w),
@@ -176,72 +171,79 @@ def with_daily_changes(
     return df.withColumn("is_data_correction", correction_flag(*[F.col(f"new_{m}") for m in flag_on]))
 
 
-# A series with more long rows than this is split by day for its daily changes.
-HOT_SERIES_ROWS = 5_000_000
-
-
 # Long rows per partition the explode and window are sized for (a few hundred MB).
 TARGET_ROWS_PER_PARTITION = 2_000_000
 
+# Days of a series that one window handles.
+BLOCK_DAYS = 32
 
-@dataclass(frozen=True)
-class SeriesLayout:
-    """How exploded rows are spread: hot series and the partition count."""
 
-    hot: tuple[tuple[str, str], ...]
-    partitions: int
+def exploded_partitions(*feeds: DataFrame, days: int, rows_per_partition: int = TARGET_ROWS_PER_PARTITION) -> int:
+    """Partitions for the exploded rows: at least the session's shuffle setting.
+
+    Counted on the feeds' rows, since every wide row becomes ``days`` long
+    rows after the explode, inside the task that holds it.
+    """
+    long_rows = max(feed.count() for feed in feeds) * days
+    return max(partition_count(feeds[0]), -(-long_rows // rows_per_partition))
 
 
-def hot_series(*feeds: DataFrame, days: int, threshold: int = HOT_SERIES_ROWS) -> DataFrame:
-    """Series whose feed rows times days exceed ``threshold``.
+def explode_blocks(
+    wide: DataFrame,
+    days: Sequence[HeaderDate],
+    cells: Sequence[tuple[str, str]],
+    partitions: int,
+    tokens: tuple[str, ...] = MISSING_TOKENS,
+    block_days: int = BLOCK_DAYS,
+) -> DataFrame:
+    """Long rows of wide rows, partitioned by series and block of days.
 
-    Counted on the cleaned feeds' location columns only (a column-pruned scan
-    and a partial aggregation).  Which series count as hot only decides how
-    their changes are computed, not what they are, so feed rows are a good
-    enough measure of a series' size.  The result has at most
-    (all feed rows x days / threshold) entries.
+    ``days`` ascend.  Every wide row is cut into blocks of ``block_days`` cells before it is
+    shuffled, and each block also carries the day before its first.  So a window
+    over a series and block (``_block``, the index of its first day) sees all it needs, however
+    many rows the series has.  Carried rows are marked ``_carried``.
     """
-    keys = feeds[0].select(*SERIES_KEYS)
-    for other in feeds[1:]:
-        keys = keys.unionByName(other.select(*SERIES_KEYS))
-    return (
-        keys.groupBy(*SERIES_KEYS)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("_long_rows", F.col("_rows") * F.lit(days))
-        .withColumn("_hot", F.col("_long_rows") > F.lit(threshold))
+    starts = F.array(*[F.lit(i) for i in range(0, len(days), block_days)]).cast("array<int>")
+    blocks = wide.select(*LOCATION, *[c for c, _ in cells], F.explode(starts).alias("_block"))
+    first = F.greatest(F.col("_block"), F.lit(1))
+    length = F.col("_block") + block_days + 1 - first
+    cut = blocks.select(*LOCATION, "_block", *[F.slice(c, first, length).alias(c) for c, _ in cells])
+    rows = cut.repartition(partitions, *SERIES_KEYS, "_block").select(
+        *LOCATION, "_block", *[c for c, _ in cells], F.posexplode(F.slice(day_dates(days), first, length)).alias("_pos", "date")
+    )
+    return rows.select(
+        *LOCATION,
+        "date",
+        *[parse_count(F.col(c)[F.col("_pos")], tokens).alias(name) for c, name in cells],
+        "_block",
+        ((F.col("_block") > 0) & (F.col("_pos") == 0)).alias("_carried"),
     )
 
 
-def series_layout(
-    *feeds: DataFrame,
-    days: int,
-    threshold: int = HOT_SERIES_ROWS,
-    rows_per_partition: int = TARGET_ROWS_PER_PARTITION,
-) -> SeriesLayout:
-    """Hot series and a partition count sized to the exploded row count.
+def place_in_blocks(
+    rows: DataFrame, days: Sequence[HeaderDate], feed_series: DataFrame, block_days: int = BLOCK_DAYS
+) -> DataFrame:
+    """Put long rows that no feed cell holds into the blocks of ``explode_blocks``.
 
-    One small job returns the total and the hot list; the hot list is
-    bounded by (all rows / threshold), so it is safe to read on the driver.
-    The partition count is at least the session's shuffle setting and grows
-    with the data, since every wide row becomes ``days`` long rows after the
-    explode, inside the task that holds it.
+    A row belongs to the block of the latest day column up to its date.  One dated since
+    the last day of a block is also carried into the next.  A series without any row
+    in ``feed_series`` has no day columns to carry, so it stays in one block of its own.
     """
-    sizes = hot_series(*feeds, days=days, threshold=threshold)
-    summary = sizes.agg(
-        F.sum("_long_rows").alias("total"),
-        F.collect_list(F.when(F.col("_hot"), F.struct(*SERIES_KEYS))).alias("hot"),
-    ).collect()[0]
-    total = int(summary["total"] or 0)
-    base = int(feeds[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(base, -(-total // rows_per_partition))
-    hot = tuple((r["country_region"], r["province_state"]) for r in summary["hot"])
-    return SeriesLayout(hot=hot, partitions=partitions)
+    known = feed_series.select(*[F.col(k).alias(f"_s_{k}") for k in SERIES_KEYS]).distinct().withColumn("_known", F.lit(bool(days)))
+    joined = rows.join(known, _null_safe_on(SERIES_KEYS, [f"_s_{k}" for k in SERIES_KEYS]), "left")
+    latest = F.greatest(F.size(F.filter(day_dates(days), lambda day: day <= F.col("date"))) - 1, F.lit(0))
+    own = F.struct((latest - latest % block_days).alias("_block"), F.lit(False).alias("_carried"))
+    following = F.struct((latest + 1).alias("_block"), F.lit(True).alias("_carried"))
+    carries = (latest % block_days == block_days - 1) & (latest + 1 < len(days))
+    alone = F.struct(F.lit(-1).alias("_block"), F.lit(False).alias("_carried"))
+    places = F.when(F.col("_known").isNull() | ~F.col("_known"), F.array(alone)).when(carries, F.array(own, following)).otherwise(F.array(own))
+    return joined.select(*rows.columns, F.inline(places))
 
 
 def split_day_changes(
     rows: DataFrame, flag_on: Sequence[str] = ("confirmed", "deaths"), partitions: int | None = None
 ) -> DataFrame:
-    """Daily changes computed per (series, day), for series too large for one task.
+    """Daily changes of long rows in any layout, computed per (series, day).
 
     Within a day, rows are ordered by latitude and longitude and the change is
     taken from the previous row of that day.  The first row of a day takes the
@@ -277,48 +279,24 @@ def split_day_changes(
     return out.withColumn("is_data_correction", correction_flag(*[F.col(f"new_{m}") for m in flag_on]))
 
 
-def _in_series(keys: list[tuple]) -> Column:
-    """True for rows of the listed (country, province) series."""
-    cond = F.lit(False)
-    for country, province in keys:
-        cond = cond | (F.col("country_region").eqNullSafe(country) & F.col("province_state").eqNullSafe(province))
-    return cond
-
-
 def changes_from_wide(
     wide: DataFrame,
-    days: Sequence,
-    layout: SeriesLayout,
+    days: Sequence[HeaderDate],
+    partitions: int,
     flag_on: Sequence[str] = ("confirmed", "deaths"),
     extra: DataFrame | None = None,
     tokens: tuple[str, ...] = MISSING_TOKENS,
+    block_days: int = BLOCK_DAYS,
 ) -> DataFrame:
-    """Clean-table rows from joined wide rows (plus optional extra long rows).
+    """Clean-table rows from joined wide rows, plus long rows already placed in blocks.
 
-    Ordinary series are partitioned whole before the explode, so their window
-    needs no shuffle of long rows.  Series listed as hot in ``layout`` are
-    spread over all partitions before the explode and split by day, so no
-    single task holds a series that is a large share of the data.  When no
-    series is hot, as is usual, the plan is the plain one.
+    The daily changes do not depend on ``partitions`` or ``block_days``.
     """
     cells = [("_c_cells", "cumulative_confirmed"), ("_d_cells", "cumulative_deaths")]
-    n = layout.partitions
-    if not layout.hot:
-        rows = explode_days(wide.repartition(n, *SERIES_KEYS), days, cells, LOCATION, tokens)
-        if extra is not None:
-            rows = rows.unionByName(extra.select(*rows.columns).repartition(n, *SERIES_KEYS))
-        return with_daily_changes(rows, flag_on)
-
-    is_hot = _in_series(list(layout.hot))
-    normal = explode_days(wide.where(~is_hot).repartition(n, *SERIES_KEYS), days, cells, LOCATION, tokens)
-    hot_rows = explode_days(wide.where(is_hot).repartition(n), days, cells, LOCATION, tokens)
+    rows = explode_blocks(wide, days, cells, partitions, tokens, block_days)
     if extra is not None:
-        extra_cols = extra.select(*normal.columns)
-        normal = normal.unionByName(extra_cols.where(~is_hot).repartition(n, *SERIES_KEYS))
-        hot_rows = hot_rows.unionByName(extra_cols.where(is_hot))
-    whole = with_daily_changes(normal, flag_on)
-    split = split_day_changes(hot_rows, flag_on, n)
-    return whole.unionByName(split.select(*whole.columns))
+        rows = rows.unionByName(extra.select(*rows.columns).repartition(partitions, *SERIES_KEYS, "_block"))
+    return with_daily_changes(rows, flag_on, (*SERIES_KEYS, "_block")).where(~F.col("_carried")).drop("_block", "_carried")
 
 
 def build_clean_table(
@@ -327,27 +305,24 @@ def build_clean_table(
     aliases: DataFrame,
     flag_on: Sequence[str] = ("confirmed", "deaths"),
     tokens: tuple[str, ...] = MISSING_TOKENS,
+    block_days: int = BLOCK_DAYS,
 ) -> DataFrame:
     """Two wide feeds in, one long table with daily changes and a flag out."""
-    if _same_days(confirmed, deaths):
-        c, d = clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens)
-        layout = series_layout(c, d, days=len(confirmed.days))
-        return changes_from_wide(join_wide(c, d), confirmed.days, layout, flag_on, tokens=tokens).select(*CLEAN_COLUMNS)
-    merged = merge_measures(confirmed, deaths, aliases, tokens)
-    return with_daily_changes(merged, flag_on).select(*CLEAN_COLUMNS)
+    confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
+    if same_days(confirmed, deaths):
+        wide = join_wide(clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens))
+        partitions = exploded_partitions(confirmed.frame, deaths.frame, days=len(confirmed.days))
+        return changes_from_wide(wide, confirmed.days, partitions, flag_on, None, tokens, block_days).select(*CLEAN_COLUMNS)
+    return split_day_changes(merge_measures(confirmed, deaths, aliases, tokens), flag_on).select(*CLEAN_COLUMNS)
 
 
 def single_feed_changes(
-    feed: WideFeed, aliases: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS
+    feed: WideFeed, aliases: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
-    """Daily changes of one feed on its own: cumulative, new and correction.
-
-    The feed's wide rows are partitioned by series before the explode, so the
-    window again needs no shuffle of long rows.
-    """
-    wide = clean_wide(feed, aliases, tokens)
-    wide = wide.repartition(series_layout(wide, days=len(feed.days)).partitions, *SERIES_KEYS)
-    long = explode_days(wide, feed.days, [(CELLS, "cumulative")], LOCATION, tokens)
-    w = series_window(tiebreak=("cumulative",))
-    new = daily_change(F.col("cumulative"), w)
-    return long.withColumn("new", new).withColumn("correction", F.coalesce(F.col("new") < 0, F.lit(False)))
+    """Daily changes of one feed on its own: cumulative, new and correction."""
+    feed = feed.in_date_order()
+    partitions = exploded_partitions(feed.frame, days=len(feed.days))
+    rows = explode_blocks(clean_wide(feed, aliases, tokens), feed.days, [(CELLS, "cumulative")], partitions, tokens, block_days)
+    new = daily_change(F.col("cumulative"), series_window(("cumulative",), (*SERIES_KEYS, "_block")))
+    changed = rows.withColumn("new", new).where(~F.col("_carried")).drop("_block", "_carried")
+    return changed.withColumn("correction", F.coalesce(F.col("new") < 0, F.lit(False)))

@@ -9,7 +9,7 @@ before any data is read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,6 +38,10 @@ class WideFeed:
     def day_columns(self) -> list[str]:
         return [d.header for d in self.days]
 
+    def in_date_order(self) -> WideFeed:
+        """The same feed with its day columns listed by date."""
+        return replace(self, days=tuple(sorted(self.days, key=lambda d: d.date)))
+
 
 def day_headers(columns: list[str], id_count: int = 4) -> tuple[HeaderDate, ...]:
     """Parse every column after the id columns as a day header, in file order."""

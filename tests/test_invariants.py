@@ -45,10 +45,13 @@ def test_input_order_does_not_matter(spark, small_dir):
     assert a == b
 
 
-def test_restatements_give_same_rows_when_series_are_split(spark, odd_dir):
-    from tallyframe.operators.restatements import apply_to_feeds
+def test_block_length_does_not_change_restated_rows(spark, odd_dir):
+    from tallyframe.operators.restatements import apply_to_feeds, latest_update_values
 
     i = jobs.Inputs(spark, odd_dir)
-    whole = apply_to_feeds(i.confirmed, i.deaths, i.aliases, i.winners())
-    split = apply_to_feeds(i.confirmed, i.deaths, i.aliases, i.winners(), hot_threshold=0)
-    assert normalized(split.collect()) == normalized(whole.collect())
+    # The backlog restates days before and after the feeds' day columns.
+    backlog = spark.read.parquet(i.path("backlog_updates")).select(*i.updates.columns)
+    winners = latest_update_values(i.updates.unionByName(backlog), i.aliases)
+    whole = apply_to_feeds(i.confirmed, i.deaths, i.aliases, winners, block_days=5000)
+    cut = apply_to_feeds(i.confirmed, i.deaths, i.aliases, winners, block_days=7)
+    assert cut.exceptAll(whole).isEmpty() and whole.exceptAll(cut).isEmpty()

@@ -266,19 +266,16 @@ def test_conform_schema_flags_lossy_and_missing_columns(spark):
     assert "extra" not in report
 
 
-def test_split_by_day_matches_series_window(spark, odd_dir):
-    from tallyframe.operators.reshape import clean_wide
-    from tallyframe.operators.series import changes_from_wide, join_wide, series_layout
+@pytest.mark.parametrize("block_days", [5, 5000])
+def test_block_length_does_not_change_daily_changes(spark, odd_dir, block_days):
+    from tallyframe.operators.series import build_clean_table, merge_measures, single_feed_changes, with_daily_changes
     from tallyframe.plans.jobs import Inputs
-    from tests.compare import normalized
+    from tallyframe.schema import CLEAN_COLUMNS
 
     i = Inputs(spark, odd_dir)
-    c, d = clean_wide(i.confirmed, i.aliases), clean_wide(i.deaths, i.aliases)
-    days = i.confirmed.days
-    plain = series_layout(c, d, days=len(days))
-    assert not plain.hot
-    whole = changes_from_wide(join_wide(c, d), days, plain)
-    everything_hot = series_layout(c, d, days=len(days), threshold=0, rows_per_partition=10_000)
-    assert len(everything_hot.hot) > 10 and everything_hot.partitions > plain.partitions
-    split = changes_from_wide(join_wide(c, d), days, everything_hot)
-    assert normalized(split.collect()) == normalized(whole.collect())
+    whole = with_daily_changes(merge_measures(i.confirmed, i.deaths, i.aliases)).select(*CLEAN_COLUMNS)
+    cut = build_clean_table(i.confirmed, i.deaths, i.aliases, block_days=block_days)
+    assert cut.exceptAll(whole).isEmpty() and whole.exceptAll(cut).isEmpty()
+    one = single_feed_changes(i.confirmed, i.aliases, block_days=block_days)
+    other = single_feed_changes(i.confirmed, i.aliases)
+    assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
