@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 # Cell text that means "no value": empty, and the two spellings the source uses.
 MISSING_TOKENS: tuple[str, ...] = ("", "NA", "NaN")
 
-# Day headers: "d_" then month_day_two-digit-year, unpadded (d_3_2_20), or the
-# slash form found in CSV exports (3/2/20).
-_HEADER_PATTERNS = (
-    re.compile(r"^d_(\d{1,2})_(\d{1,2})_(\d{2})$"),
-    re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{2})$"),
-)
+# Day columns: "d_" then month_day_two-digit-year, without padding (d_3_2_20).
+_DAY_COLUMN = re.compile(r"d_([1-9][0-9]?)_([1-9][0-9]?)_([0-9]{2})")
+
+# The same days as CSV files head them (3/2/20).
+_CSV_DAY = re.compile(r"([1-9][0-9]?)/([1-9][0-9]?)/([0-9]{2})")
 
 # Two-digit years from 69 to 99 belong to the 1900s, 00 to 68 to the 2000s.
 _CENTURY_PIVOT = 69
@@ -44,16 +43,23 @@ def parse_header(header: str) -> _dt.date:
     Headers are schema metadata, so they are parsed once on the driver while
     the plan is built; a stray column fails before any data is read.
     """
-    for pattern in _HEADER_PATTERNS:
-        match = pattern.match(header)
-        if match:
-            month, day, yy = (int(g) for g in match.groups())
-            year = (1900 if yy >= _CENTURY_PIVOT else 2000) + yy
-            try:
-                return _dt.date(year, month, day)
-            except ValueError as exc:
-                raise ValueError(f"day header {header!r} is not a valid date") from exc
-    raise ValueError(f"column {header!r} is not a day header")
+    match = _DAY_COLUMN.fullmatch(header)
+    if not match:
+        raise ValueError(f"column {header!r} is not a day header")
+    month, day, yy = (int(g) for g in match.groups())
+    year = (1900 if yy >= _CENTURY_PIVOT else 2000) + yy
+    try:
+        return _dt.date(year, month, day)
+    except ValueError as exc:
+        raise ValueError(f"day header {header!r} is not a valid date") from exc
+
+
+def csv_day_column(header: str) -> str:
+    """Name of the day column for a CSV header such as ``3/2/20``, or raise ``ValueError``."""
+    match = _CSV_DAY.fullmatch(header)
+    if not match:
+        raise ValueError(f"CSV header {header!r} is not a month/day/year date")
+    return "d_" + "_".join(match.groups())
 
 
 def is_missing(cell: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

@@ -108,7 +108,10 @@ def count_flagged_countries(country: DataFrame) -> DataFrame:
 
 
 def correction_summary(country: DataFrame, n: int = 20) -> DataFrame:
-    """First corrections beside the count of affected countries (one number)."""
+    """First corrections beside the count of affected countries (one number).
+
+    Reads ``country`` twice, so pass a stored table.
+    """
     flagged = count_flagged_countries(country).collect()[0]["countries"]
     return first_corrections(country, n).withColumn("countries_flagged", F.lit(flagged).cast("bigint"))
 
@@ -242,3 +245,39 @@ def global_consistency_check(clean: DataFrame, global_: DataFrame) -> DataFrame:
     return joined.select(
         "date", "location_confirmed", "location_deaths", "global_confirmed", "global_deaths", consistent.alias("consistent")
     )
+
+
+def date_gaps(days: DataFrame) -> DataFrame:
+    """Countries with days missing between their first and last ``report_date``.
+
+    ``days`` has one or more rows for each country and day that is reported.
+    """
+    spans = days.select("country_region", "report_date").distinct().groupBy("country_region").agg(
+        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"), F.count("report_date").alias("_days")
+    )
+    missing = F.date_diff("last_date", "first_date") + 1 - F.col("_days")
+    return spans.select("country_region", "first_date", "last_date", missing.cast("int").alias("missing_days")).where("missing_days > 0")
+
+
+def case_death_lag(country: DataFrame, max_lag: int = 28) -> DataFrame:
+    """Correlation of new cases with the new deaths of 0 to ``max_lag`` days later, per country.
+
+    Deaths are looked up by calendar day in the country's own rows, so gaps give no pair.
+    """
+    day = F.date_diff("report_date", F.lit("1970-01-01").cast("date"))
+    dated = country.select("country_region", "new_confirmed", "new_deaths", day.alias("_day"))
+    by_day = Window.partitionBy("country_region").orderBy("_day")
+    later = [
+        F.struct(F.lit(lag).alias("lag"), F.max("new_deaths").over(by_day.rangeBetween(lag, lag)).alias("deaths"))
+        for lag in range(max_lag + 1)
+    ]
+    pairs = dated.select("country_region", "new_confirmed", F.array(*later).alias("later")).select(
+        "country_region", F.col("new_confirmed").alias("cases"), F.inline("later")
+    )
+    paired = F.col("deaths").isNotNull()
+    cases = F.when(paired, F.col("cases"))
+    varies = (F.min(cases) < F.max(cases)) & (F.min("deaths") < F.max("deaths"))
+    return pairs.groupBy("country_region", "lag").agg(
+        F.count("deaths").alias("pairs"),
+        F.when(varies, F.covar_pop(cases, "deaths") / F.stddev_pop(cases) / F.stddev_pop("deaths")).alias("correlation"),
+    )

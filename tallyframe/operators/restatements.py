@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,7 +141,8 @@ def duplicate_deliveries(updates: DataFrame) -> DataFrame:
 def approx_update_keys(updates: DataFrame, aliases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct restated location-days per feed (HyperLogLog++)."""
     messages = keyed(valid_messages(updates), aliases)
-    key = F.struct(*[c for c in UPDATE_KEY if c != "feed"])
+    # Hashing a struct skips NULLs, so each field also says whether it is one.
+    key = F.struct(*[part for c in UPDATE_KEY if c != "feed" for part in (F.col(c), F.col(c).isNull())])
     return messages.groupBy("feed").agg(F.approx_count_distinct(key, rsd).cast("double").alias("keys_estimate"))
 
 
@@ -306,3 +308,28 @@ def apply_to_feeds(
     return series.changes_from_wide(
         wide, confirmed.days, partitions, flag_on, placed, block_days=block_days
     ).select(*CLEAN_COLUMNS)
+
+
+def rewritten_counts(old: WideFeed, new: WideFeed, aliases: DataFrame) -> DataFrame:
+    """Every location-day whose count differs between two versions of one feed.
+
+    Only days with a column in both versions are compared.  Of repeated locations the largest count
+    holds, and a location that a version lacks has none there.  Rows are partitioned
+    by location while still wide, so the long rows are compared where they are made.
+    """
+    shared = {d.date for d in old.days} & {d.date for d in new.days}
+
+    def cells(feed: WideFeed, is_new: bool) -> DataFrame:
+        days = tuple(d for d in feed.in_date_order().days if d.date in shared)
+        return reshape.clean_wide(replace(feed, days=days), aliases).withColumn("_new", F.lit(is_new))
+
+    both = cells(old, False).unionByName(cells(new, True))
+    partitions = series.exploded_partitions(old.frame, new.frame, days=len(shared))
+    days = tuple(d for d in old.in_date_order().days if d.date in shared)
+    long = reshape.explode_days(both.repartition(partitions, *LOCATION), days, [(CELLS, "value")], [*LOCATION, "_new"])
+    compared = long.groupBy(*LOCATION, "date").agg(
+        F.max(F.when(~F.col("_new"), F.col("value"))).alias("old_value"),
+        F.max(F.when(F.col("_new"), F.col("value"))).alias("new_value"),
+    )
+    differing = compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return differing.select(F.lit(old.name).alias("feed"), *LOCATION, "date", "old_value", "new_value")

@@ -96,6 +96,26 @@ def merge_long(confirmed_long: DataFrame, deaths_long: DataFrame) -> DataFrame:
     return merged.select(*LOCATION, "date", "cumulative_confirmed", "cumulative_deaths")
 
 
+def reconciled_coordinates(confirmed: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Cleaned deaths rows, moved to the confirmed feed's coordinates where that is certain.
+
+    A country and province is moved when each feed has exactly one pair of coordinates
+    for it and the pairs differ.  NULL counts as a value.
+    """
+    pair = F.struct("latitude", "longitude")
+
+    def single_pairs(feed: DataFrame, name: str) -> DataFrame:
+        ends = feed.groupBy(*SERIES_KEYS).agg(F.min(pair).alias(name), F.max(pair).alias("_last"))
+        return ends.where(F.col(name).eqNullSafe(F.col("_last"))).select(*[F.col(k).alias(f"{name}_{k}") for k in SERIES_KEYS], name)
+
+    sides = [[f"{name}_{k}" for k in SERIES_KEYS] for name in ("_to", "_from")]
+    moves = single_pairs(confirmed, "_to").join(single_pairs(deaths, "_from"), _null_safe_on(*sides))
+    moves = moves.where(~F.col("_to").eqNullSafe(F.col("_from"))).select(*sides[0], "_to")
+    joined = deaths.join(moves, _null_safe_on(SERIES_KEYS, sides[0]), "left")
+    moved = {c: F.when(F.col("_to").isNull(), F.col(c)).otherwise(F.col("_to")[c]) for c in ("latitude", "longitude")}
+    return joined.withColumns(moved).select(*deaths.columns)
+
+
 def merge_measures(
     confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS
 ) -> DataFrame:
@@ -306,14 +326,25 @@ def build_clean_table(
     flag_on: Sequence[str] = ("confirmed", "deaths"),
     tokens: tuple[str, ...] = MISSING_TOKENS,
     block_days: int = BLOCK_DAYS,
+    reconcile: bool = False,
 ) -> DataFrame:
-    """Two wide feeds in, one long table with daily changes and a flag out."""
+    """Two wide feeds in, one long table with daily changes and a flag out.
+
+    ``reconcile`` first joins locations that the feeds place at different coordinates.
+    """
     confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
+    c, d = clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens)
+    if reconcile:
+        d = reconciled_coordinates(c, d)
     if same_days(confirmed, deaths):
-        wide = join_wide(clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens))
+        wide = join_wide(c, d)
         partitions = exploded_partitions(confirmed.frame, deaths.frame, days=len(confirmed.days))
         return changes_from_wide(wide, confirmed.days, partitions, flag_on, None, tokens, block_days).select(*CLEAN_COLUMNS)
-    return split_day_changes(merge_measures(confirmed, deaths, aliases, tokens), flag_on).select(*CLEAN_COLUMNS)
+    long = merge_long(
+        explode_days(c, confirmed.days, [(CELLS, "cumulative_confirmed")], LOCATION, tokens),
+        explode_days(d, deaths.days, [(CELLS, "cumulative_deaths")], LOCATION, tokens),
+    )
+    return split_day_changes(long, flag_on).select(*CLEAN_COLUMNS)
 
 
 def single_feed_changes(

@@ -12,13 +12,14 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import analytics, profiling, quality, repair, reports, restatements
 from tallyframe.operators.reshape import clean_locations as clean_feed_locations
-from tallyframe.operators.reshape import long_values, unpivot_feed
+from tallyframe.operators.reshape import day_cells, day_dates, long_values, unpivot_feed
 from tallyframe.operators.rollup import country_daily as build_country_daily
 from tallyframe.operators.rollup import global_daily as build_global_daily
 from tallyframe.operators.rollup import stage_daily
@@ -32,7 +33,7 @@ from tallyframe.operators.series import (
 from tallyframe.plans import publish, refresh
 from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS, LOCATION
 from tallyframe.session import checkpoint_dir, run_id
-from tallyframe.sources.feeds import WideFeed, read_feed
+from tallyframe.sources.feeds import WideFeed, feed_from_csv, read_feed, wide_feed
 from tallyframe.sources.tables import read_aliases, read_report_updates
 from tallyframe.streaming import updates as streams
 
@@ -82,6 +83,16 @@ class Inputs:
     def global_(self) -> DataFrame:
         return build_global_daily(self.country())
 
+    def countries(self) -> DataFrame:
+        """Countries of both feeds, which are those of the country table."""
+        locations = clean_feed_locations(self.confirmed, self.aliases).unionByName(clean_feed_locations(self.deaths, self.aliases))
+        return locations.select("country_region").distinct()
+
+    def landed(self, name: str) -> WideFeed:
+        """A feed as it landed last, from the text of its CSV file."""
+        records = self.spark.read.parquet(self.path("landed_csv"))
+        return feed_from_csv(records.where(F.col("feed") == name).select("record"), name)
+
     def winners(self, as_of: _dt.datetime | None = None) -> DataFrame:
         return restatements.latest_update_values(self.updates, self.aliases, as_of)
 
@@ -270,10 +281,24 @@ def backfill_country_range(
 ) -> DataFrame:
     """Rebuild one date range of the country table and patch the published one."""
     i = Inputs(spark, data_dir)
-    layout = refresh.Layout(marts_db="marts_backfill")
-    staged = i.staged()
-    publish.publish(build_country_daily(staged), layout.marts_db, layout.country_table)
-    return refresh.backfill_country_range(spark, staged, start, end, layout)
+    return refresh.backfill_country_range(spark, i.confirmed, i.deaths, i.aliases, start, end)
+
+
+def prune_published_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """Refresh three times, keeping only the current and the previous version of each table."""
+    i = Inputs(spark, data_dir)
+    return refresh.repeated_refresh(spark, i.confirmed, i.deaths, i.aliases, keep=keep)
+
+
+def feed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV feeds as wide text, each also stored as a table like the Parquet feeds."""
+    i = Inputs(spark, data_dir)
+    rows = []
+    for name in ("confirmed", "deaths"):
+        staged = publish.publish(i.landed(name).frame, "landed", f"{name}_feed")
+        feed = wide_feed(name, spark.table(staged.version_name))
+        rows.append(feed.frame.select(F.lit(name).alias("feed"), *feed.id_columns, day_cells(feed).alias("cells")))
+    return rows[0].unionByName(rows[1])
 
 
 # Reports ------------------------------------------------------------------
@@ -321,23 +346,23 @@ def global_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.country_list(Inputs(spark, data_dir).country())
+    return reports.country_list(Inputs(spark, data_dir).countries())
 
 
 def default_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.default_countries(Inputs(spark, data_dir).country())
+    return reports.default_countries(Inputs(spark, data_dir).countries())
 
 
 def compare_countries(spark: SparkSession, data_dir: str, selected: Sequence[str] | None = None) -> DataFrame:
-    country = Inputs(spark, data_dir).country()
-    chosen = reports.default_selection(country) if selected is None else list(selected)
-    return reports.compare_countries(country, chosen)
+    i = Inputs(spark, data_dir)
+    chosen = reports.default_selection(i.countries()) if selected is None else list(selected)
+    return reports.compare_countries(i.country(), chosen)
 
 
 def latest_rate(spark: SparkSession, data_dir: str, selected: Sequence[str] | None = None) -> DataFrame:
-    country = Inputs(spark, data_dir).country()
-    chosen = reports.default_selection(country) if selected is None else list(selected)
-    return reports.latest_rate(country, chosen)
+    i = Inputs(spark, data_dir)
+    chosen = reports.default_selection(i.countries()) if selected is None else list(selected)
+    return reports.latest_rate(i.country(), chosen)
 
 
 def latest_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,7 +378,28 @@ def count_flagged_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.correction_summary(Inputs(spark, data_dir).country())
+    return reports.correction_summary(country_daily(spark, data_dir))
+
+
+def country_daily_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose report dates have gaps once all landed restatements are applied.
+
+    A country reports on every day column of a feed that lists it and on every day that
+    a valid message restates, so no counts are read.
+    """
+    i = Inputs(spark, data_dir)
+    backlog = read_report_updates(spark, i.path("backlog_updates"))
+    messages = restatements.keyed(restatements.valid_messages(i.updates.unionByName(backlog)), i.aliases)
+    days = messages.select("country_region", "report_date")
+    for feed in (i.confirmed, i.deaths):
+        listed = clean_feed_locations(feed, i.aliases).select("country_region").distinct()
+        days = days.unionByName(listed.select("country_region", F.explode(day_dates(feed.days)).alias("report_date")))
+    return reports.date_gaps(days)
+
+
+def case_death_lag(spark: SparkSession, data_dir: str, max_lag: int = 28) -> DataFrame:
+    """How closely each country's new deaths follow its new cases after 0 to ``max_lag`` days."""
+    return reports.case_death_lag(Inputs(spark, data_dir).country(), max_lag)
 
 
 # Feed profiles ------------------------------------------------------------
@@ -388,7 +434,8 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct (province, latitude, longitude) per country."""
     clean = Inputs(spark, data_dir).clean()
-    location = F.struct("province_state", "latitude", "longitude")
+    # Hashing a struct skips NULLs, so each field also says whether it is one.
+    location = F.struct(*[part for c in ("province_state", "latitude", "longitude") for part in (F.col(c), F.col(c).isNull())])
     return clean.groupBy("country_region").agg(
         F.approx_count_distinct(location, 0.01).cast("double").alias("locations_estimate")
     )
@@ -450,10 +497,21 @@ def apply_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country table after restatements, rebuilt only for affected countries."""
+    """Country and global tables after restatements; the restated rows are built once for both."""
+    return refresh.publish_marts(spark, stage_daily(Inputs(spark, data_dir).updated_clean()))
+
+
+def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past counts that differ between the stored feeds and the files that landed last."""
+    i = Inputs(spark, data_dir)
+    confirmed = restatements.rewritten_counts(i.confirmed, i.landed("confirmed"), i.aliases)
+    return confirmed.unionByName(restatements.rewritten_counts(i.deaths, i.landed("deaths"), i.aliases))
+
+
+def reconcile_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean table with locations joined that the feeds place at different coordinates."""
     i = Inputs(spark, data_dir)
-    affected = restatements.keyed(restatements.valid_messages(i.updates), i.aliases).select("country_region")
-    return refresh.incremental_marts(spark, i.staged(), stage_daily(i.updated_clean()), affected)
+    return build_clean_table(i.confirmed, i.deaths, i.aliases, reconcile=True)
 
 
 def changed_country_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,14 +565,15 @@ def restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------
 
 
-def _stream_folders(spark: SparkSession, name: str) -> "streams.StreamFolders":
-    return streams.StreamFolders(f"{checkpoint_dir(spark)}/streams/{name}/{run_id()}")
+def _stream_folders(spark: SparkSession, name: str, source: str) -> "streams.StreamFolders":
+    """Folders of one stream and source, the same on every run, so that a new run resumes."""
+    return streams.StreamFolders(f"{checkpoint_dir(spark)}/streams/{name}/{sha256(source.encode()).hexdigest()[:16]}")
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the restatement stream over the landed messages; its final state."""
     i = Inputs(spark, data_dir)
-    folders = _stream_folders(spark, "latest_values")
+    folders = _stream_folders(spark, "latest_values", i.path("report_updates"))
     for query in streams.run_latest_values(spark, streams.file_glob(i.path("report_updates")), i.aliases, folders):
         query.awaitTermination()
     return streams.latest_values_state(spark, folders)
@@ -523,7 +582,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the message-count stream over the landed messages; its final state."""
     i = Inputs(spark, data_dir)
-    folders = _stream_folders(spark, "update_counts")
+    folders = _stream_folders(spark, "update_counts", i.path("report_updates"))
     streams.run_update_counts(spark, streams.file_glob(i.path("report_updates")), folders).awaitTermination()
     return streams.update_counts_state(spark, folders)
 

@@ -6,19 +6,20 @@ each publication writes a new, uniquely named version table in its own
 folder, and only then points the reader-facing view at it with one
 ``CREATE OR REPLACE VIEW``.  Readers see the previous version until that
 statement succeeds; a failed or repeated run leaves them on complete data.
-Old versions are left in place for rollback; removing them is a retention
-decision for the table's owner.
+Versions are managed tables, so dropping one removes its files.  ``prune`` drops the older
+ones that this process has published; versions of other runs are never touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.session import run_id, warehouse_dir
+from tallyframe.session import run_id
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,6 @@ class StagedTable:
     database: str
     table: str
     version: str
-    path: str
     columns: tuple[str, ...]
     rows: int
 
@@ -41,6 +41,11 @@ class StagedTable:
         return f"{self.database}.{self.table}"
 
 
+# Versions written and versions published by this process, oldest first, per table name.
+_WRITTEN: dict[str, list[StagedTable]] = {}
+_PUBLISHED: dict[str, list[StagedTable]] = {}
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create the namespace if it is missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -52,7 +57,6 @@ def stage(
     table: str,
     partition_by: Sequence[str] = (),
     columns: Sequence[str] | None = None,
-    root: str | None = None,
     sort_within: Sequence[str] = (),
 ) -> StagedTable:
     """Write ``df`` as a new version table; readers do not see it yet.
@@ -64,18 +68,18 @@ def stage(
     spark = df.sparkSession
     ensure_database(spark, database)
     version = f"{table}__v{run_id()}"
-    base = root or warehouse_dir(spark)
-    path = f"{base}/{database}_versions/{table}/{version}"
     observation = Observation(f"{database}_{version}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if sort_within:
         observed = observed.sortWithinPartitions(*sort_within)
-    writer = observed.write.format("parquet").option("path", path)
+    writer = observed.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"`{database}`.`{version}`")
     rows = int(observation.get["rows"])
-    return StagedTable(database, table, version, path, tuple(columns or df.columns), rows)
+    staged = StagedTable(database, table, version, tuple(columns or df.columns), rows)
+    _WRITTEN.setdefault(staged.name, []).append(staged)
+    return staged
 
 
 def promote(spark: SparkSession, staged: StagedTable) -> None:
@@ -85,6 +89,49 @@ def promote(spark: SparkSession, staged: StagedTable) -> None:
         f"CREATE OR REPLACE VIEW `{staged.database}`.`{staged.table}` AS "
         f"SELECT {cols} FROM `{staged.database}`.`{staged.version}`"
     )
+    _PUBLISHED.setdefault(staged.name, []).append(staged)
+
+
+def view_definition(spark: SparkSession, database: str, view: str) -> str | None:
+    """The SELECT behind a published view, or None when there is no such view."""
+    if not table_exists(spark, database, view):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{view}`").where("col_name = 'View Text'").collect()
+    return rows[0]["data_type"]
+
+
+@contextmanager
+def all_or_nothing(spark: SparkSession, views: Sequence[tuple[str, str]]) -> Iterator[None]:
+    """Put the (database, view) pairs back as they were when the block fails."""
+    before = [(database, view, view_definition(spark, database, view)) for database, view in views]
+    published = {name: list(versions) for name, versions in _PUBLISHED.items()}
+    try:
+        yield
+    except BaseException:
+        for database, view, definition in before:
+            if definition is None:
+                spark.sql(f"DROP VIEW IF EXISTS `{database}`.`{view}`")
+            else:
+                publish_view(spark, database, view, definition)
+        _PUBLISHED.clear()
+        _PUBLISHED.update(published)
+        raise
+
+
+def prune(spark: SparkSession, name: str, keep: int = 2) -> None:
+    """Drop what this process wrote under ``name``, but for the last ``keep`` versions it published."""
+    if keep < 1:
+        raise ValueError("the current version must be kept")
+    kept = _PUBLISHED.get(name, [])[-keep:]
+    for old in _WRITTEN.get(name, []):
+        if old not in kept:
+            spark.sql(f"DROP TABLE IF EXISTS `{old.database}`.`{old.version}`")
+    _WRITTEN[name], _PUBLISHED[name] = list(kept), list(kept)
+
+
+def stored_versions(spark: SparkSession, database: str, table: str) -> int:
+    """How many versions of a published table are stored."""
+    return spark.sql(f"SHOW TABLES IN `{database}` LIKE '{table}__v*'").count()
 
 
 def publish(df: DataFrame, database: str, table: str, **kwargs) -> StagedTable:

@@ -11,7 +11,8 @@ The refresh runs as one Spark application:
    raises before anything is published.
 4. Build the country and global tables from the new rows as unpublished
    versions and run the table tests on them.
-5. Only then repoint the raw table, the staging view and both daily tables.
+5. Only then repoint the raw table, the staging view and both daily tables; if one
+   of them fails, all return to the versions before.
 
 Readers therefore see either the previous complete tables or the new ones.
 Every run replaces all history, so a retry or a second run on the same input
@@ -22,14 +23,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import quality
 from tallyframe.operators.rollup import country_daily, global_daily, stage_daily
-from tallyframe.operators.series import build_clean_table
+from tallyframe.operators.series import build_clean_table, same_days
 from tallyframe.plans import publish
 from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS, STAGING_COLUMNS
 from tallyframe.sources.feeds import WideFeed
@@ -63,15 +64,15 @@ def staging_view_sql(layout: Layout) -> str:
     return f"SELECT {', '.join(cols)} FROM `{layout.raw_db}`.`{layout.raw_table}`"
 
 
-def daily_refresh(
+def refresh_tables(
     spark: SparkSession,
     confirmed: WideFeed,
     deaths: WideFeed,
     aliases: DataFrame,
     layout: Layout = Layout(),
     flag_on: Sequence[str] = ("confirmed", "deaths"),
-) -> DataFrame:
-    """Run the full refresh; return one row per published table with its rows."""
+) -> tuple[publish.StagedTable, publish.StagedTable, publish.StagedTable]:
+    """Run the full refresh; return the published raw, country and global versions."""
     clean = build_clean_table(confirmed, deaths, aliases, flag_on)
     raw = publish.stage(clean, layout.raw_db, layout.raw_table, sort_within=("country_region", "province_state", "date"))
     written = spark.table(raw.version_name).select(*CLEAN_COLUMNS)
@@ -84,10 +85,25 @@ def daily_refresh(
     global_df = spark.table(global_.version_name).select(*GLOBAL_COLUMNS)
     quality.enforce_tests(quality.mart_tests(staged_rows.select(*STAGING_COLUMNS), country_df, global_df))
 
-    publish.promote(spark, raw)
-    publish.publish_view(spark, layout.staging_db, layout.staging_view, staging_view_sql(layout))
-    publish.promote(spark, country)
-    publish.promote(spark, global_)
+    views = [(t.database, t.table) for t in (raw, country, global_)] + [(layout.staging_db, layout.staging_view)]
+    with publish.all_or_nothing(spark, views):
+        publish.promote(spark, raw)
+        publish.publish_view(spark, layout.staging_db, layout.staging_view, staging_view_sql(layout))
+        publish.promote(spark, country)
+        publish.promote(spark, global_)
+    return raw, country, global_
+
+
+def daily_refresh(
+    spark: SparkSession,
+    confirmed: WideFeed,
+    deaths: WideFeed,
+    aliases: DataFrame,
+    layout: Layout = Layout(),
+    flag_on: Sequence[str] = ("confirmed", "deaths"),
+) -> DataFrame:
+    """Run the full refresh; return one row per published table with its rows."""
+    raw, country, global_ = refresh_tables(spark, confirmed, deaths, aliases, layout, flag_on)
     counts = [
         (layout.raw_table, raw.rows),
         (layout.staging_view, raw.rows),
@@ -97,6 +113,30 @@ def daily_refresh(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def repeated_refresh(
+    spark: SparkSession,
+    confirmed: WideFeed,
+    deaths: WideFeed,
+    aliases: DataFrame,
+    runs: int = 3,
+    keep: int = 2,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Refresh ``runs`` times, each time dropping all but the last ``keep`` versions.
+
+    Returns the stored versions and the visible rows of each table.
+    """
+    for _ in range(runs):
+        tables = refresh_tables(spark, confirmed, deaths, aliases, layout)
+        for table in tables:
+            publish.prune(spark, table.name, keep)
+    counts = [
+        (t.table, publish.stored_versions(spark, t.database, t.table), publish.read(spark, t.database, t.table).count())
+        for t in tables
+    ]
+    return spark.createDataFrame(counts, "table_name string, versions int, row_count bigint")
+
+
 def full_refresh_table(clean: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Replace the published raw table with ``clean``; one row with the count."""
     staged = publish.publish(clean, layout.raw_db, layout.raw_table)
@@ -106,12 +146,13 @@ def full_refresh_table(clean: DataFrame, layout: Layout = Layout()) -> DataFrame
 def write_by_month(clean: DataFrame, database: str = "raw", table: str = "raw_daily_by_month") -> DataFrame:
     """Publish ``clean`` split into one partition per report month.
 
-    Returns rows written per month.  Within a partition rows are sorted by
+    Large months are written by several tasks.  ``read_days`` reads a range of days from
+    its months alone.  Returns rows written per month.  Within a partition rows are sorted by
     date, so Parquet statistics let readers skip row groups by day as well.
     """
     with_month = clean.withColumn("month_start", F.trunc(F.col("date"), "month"))
     staged = publish.publish(
-        with_month.repartition("month_start"),
+        with_month.hint("rebalance", "month_start"),
         database,
         table,
         partition_by=("month_start",),
@@ -119,6 +160,7 @@ def write_by_month(clean: DataFrame, database: str = "raw", table: str = "raw_da
         sort_within=("date",),
     )
     spark = clean.sparkSession
+    publish.publish_view(spark, database, f"{table}_partitions", f"SELECT * FROM `{database}`.`{staged.version}`")
     return (
         spark.table(staged.version_name)
         .groupBy("month_start")
@@ -126,21 +168,42 @@ def write_by_month(clean: DataFrame, database: str = "raw", table: str = "raw_da
     )
 
 
-def country_range(staged_rows: DataFrame, start: _dt.date, end: _dt.date, average_rows: int = 7) -> DataFrame:
+def read_days(
+    spark: SparkSession, start: _dt.date, end: _dt.date, database: str = "raw", table: str = "raw_daily_by_month"
+) -> DataFrame:
+    """Clean rows for dates in [start, end] of the table split by month; other months are not read."""
+    rows = publish.read(spark, database, f"{table}_partitions")
+    in_months = F.col("month_start").between(F.lit(start.replace(day=1)), F.lit(end))
+    return rows.where(in_months & F.col("date").between(F.lit(start), F.lit(end))).select(*CLEAN_COLUMNS)
+
+
+def country_range(
+    confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, start: _dt.date, end: _dt.date, average_rows: int = 7
+) -> DataFrame:
     """Country rows for report dates in [start, end], equal to a full rebuild.
 
-    Days after ``end`` are dropped before aggregating; the moving average
-    still sees the rows before ``start`` because the range filter is applied
-    after the window.
+    Reads the range's day columns, those that the moving average reaches back to, and
+    one more for the first daily change.
     """
-    upto = staged_rows.where(F.col("report_date") <= F.lit(end))
-    country = country_daily(upto, average_rows)
-    return country.where(F.col("report_date").between(F.lit(start), F.lit(end)))
+    confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
+    needed = [d.date for d in confirmed.days if d.date <= end]
+    before = sum(date < start for date in needed)
+    skipped = max(before - average_rows, 0)
+    if same_days(confirmed, deaths):
+        confirmed, deaths = (replace(f, days=f.days[skipped : len(needed)]) for f in (confirmed, deaths))
+    else:
+        skipped = 0
+    rows = stage_daily(build_clean_table(confirmed, deaths, aliases))
+    if skipped:
+        rows = rows.where(F.col("report_date") > F.lit(needed[skipped]))
+    return country_daily(rows, average_rows).where(F.col("report_date").between(F.lit(start), F.lit(end)))
 
 
 def backfill_country_range(
     spark: SparkSession,
-    staged_rows: DataFrame,
+    confirmed: WideFeed,
+    deaths: WideFeed,
+    aliases: DataFrame,
     start: _dt.date,
     end: _dt.date,
     layout: Layout = Layout(),
@@ -149,38 +212,21 @@ def backfill_country_range(
 
     Published rows outside the range are kept as they are; the patched table
     is published as a new version.  With no published table yet, the full
-    country table is published first.  Returns the rebuilt range.
-    """
-    rebuilt = country_range(staged_rows, start, end)
-    if not publish.table_exists(spark, layout.marts_db, layout.country_table):
-        publish.publish(country_daily(staged_rows), layout.marts_db, layout.country_table)
-    current = publish.read(spark, layout.marts_db, layout.country_table)
-    kept = current.where(~F.col("report_date").between(F.lit(start), F.lit(end)))
-    patched = kept.select(*COUNTRY_COLUMNS).unionByName(rebuilt.select(*COUNTRY_COLUMNS))
-    publish.publish(patched, layout.marts_db, layout.country_table)
-    return rebuilt
-
-
-def incremental_marts(
-    spark: SparkSession,
-    before_rows: DataFrame,
-    after_rows: DataFrame,
-    affected_countries: DataFrame,
-    layout: Layout = Layout(),
-) -> DataFrame:
-    """Refresh both daily tables after restatements, recomputing only what changed.
-
-    ``before_rows`` and ``after_rows`` are staging rows without and with the
-    restatements; ``affected_countries`` lists the countries any valid message
-    touched.  Countries outside that list keep their previous rows; affected
-    countries are rebuilt from ``after_rows``.  The result equals a full
-    rebuild, and both daily tables are published.
+    country table is published.  Returns the range as published.
     """
-    touched = affected_countries.select("country_region").distinct()
-    previous = country_daily(before_rows).join(touched, "country_region", "left_anti")
-    rebuilt = country_daily(after_rows.join(touched, "country_region", "left_semi"))
-    country = previous.select(*COUNTRY_COLUMNS).unionByName(rebuilt.select(*COUNTRY_COLUMNS))
-    staged_country = publish.publish(country, layout.marts_db, layout.country_table)
-    country_df = spark.table(staged_country.version_name).select(*COUNTRY_COLUMNS)
-    publish.publish(global_daily(country_df), layout.marts_db, layout.global_table)
-    return country_df
+    in_range = F.col("report_date").between(F.lit(start), F.lit(end))
+    if publish.table_exists(spark, layout.marts_db, layout.country_table):
+        kept = publish.read(spark, layout.marts_db, layout.country_table).where(~in_range)
+        patched = kept.select(*COUNTRY_COLUMNS).unionByName(country_range(confirmed, deaths, aliases, start, end))
+    else:
+        patched = country_daily(stage_daily(build_clean_table(confirmed, deaths, aliases)))
+    staged = publish.publish(patched, layout.marts_db, layout.country_table)
+    return spark.table(staged.version_name).where(in_range).select(*COUNTRY_COLUMNS)
+
+
+def publish_marts(spark: SparkSession, staged_rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Publish both daily tables from staging rows that are built once; return the country table."""
+    country = publish.publish(country_daily(staged_rows), layout.marts_db, layout.country_table)
+    stored = spark.table(country.version_name).select(*COUNTRY_COLUMNS)
+    publish.publish(global_daily(stored), layout.marts_db, layout.global_table)
+    return stored

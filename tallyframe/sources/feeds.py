@@ -9,13 +9,28 @@ before any data is read.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.functions.parsing import HeaderDate, parse_header
-from tallyframe.schema import FEED_ID_COLUMNS
+from tallyframe.functions.parsing import HeaderDate, csv_day_column, parse_header
+
+# Location headers of the CSV files and the columns they become.
+CSV_ID_HEADERS = {
+    "Province/State": "province_state",
+    "Country/Region": "country_region",
+    "Lat": "lat",
+    "Long": "lon",
+}
+
+# Whole fields that mean "no value" in the CSV files.
+CSV_MISSING = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 @dataclass(frozen=True)
@@ -80,27 +95,37 @@ def read_feed(spark: SparkSession, path: str, name: str) -> WideFeed:
     return wide_feed(name, spark.read.parquet(path))
 
 
-def read_feed_csv(
-    spark: SparkSession,
-    path: str,
-    name: str,
-    id_columns: tuple[str, ...] = tuple(FEED_ID_COLUMNS),
-) -> WideFeed:
-    """Read one landed feed published as CSV, every column as text.
+def feed_from_csv(records: DataFrame, name: str) -> WideFeed:
+    """A feed from the text of its CSV records, one per row in column ``record``.
 
-    Each feed is read on its own: two files with different headers read in one
-    call would be aligned by position.  Doubled quotes are unescaped, and no
-    token is turned into NULL here, so parsing rules stay in one place.  The
-    source's own id headers (``Province/State`` and so on) are renamed to the
-    package's id columns.
+    The record with a field ``Province/State`` is the header.  Location columns are found
+    by name, and every other header must be a date.  Fields that read as missing become
+    NULL; all other text stays exact.
     """
-    header_df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", False)
-        .csv(path)
+    mark = next(iter(CSV_ID_HEADERS))
+    candidates = records.where(F.col("record").contains(mark)).distinct().collect()
+    headers = {r.record: fields for r in candidates if mark in (fields := next(csv.reader([r.record])))}
+    if len(headers) != 1:
+        raise ValueError(f"{name}: expected one header with {mark!r}, found {len(headers)}")
+    header, fields = next(iter(headers.items()))
+    missing = [h for h in CSV_ID_HEADERS if h not in fields]
+    if missing:
+        raise ValueError(f"{name}: location columns missing: {missing}")
+    places = {column: fields.index(h) for h, column in CSV_ID_HEADERS.items()}
+    places |= {csv_day_column(h): i for i, h in enumerate(fields) if h not in CSV_ID_HEADERS}
+    if len(places) != len(fields):
+        raise ValueError(f"{name}: a column occurs twice")
+
+    layout = ", ".join(f"f{i} string" for i in range(len(fields)))
+    parsed = records.where(F.col("record") != header).select(
+        F.from_csv("record", layout, {"quote": '"', "escape": '"'}).alias("fields")
     )
-    columns = header_df.columns
-    renamed = header_df.toDF(*id_columns, *columns[len(id_columns):])
-    return wide_feed(name, renamed)
+    texts = parsed.select(F.expr("array(" + ", ".join(f"fields.f{i}" for i in range(len(fields))) + ")").alias("texts"))
+    cleaned = texts.select(F.transform("texts", lambda t: F.when(~t.isin(*CSV_MISSING), t)).alias("texts"))
+    return wide_feed(name, cleaned.selectExpr(*[f"texts[{i}] AS {quote(column)}" for column, i in places.items()]))
+
+
+def read_feed_csv(spark: SparkSession, path: str, name: str) -> WideFeed:
+    """Read one landed feed published as a CSV file, every column as text."""
+    lines = spark.read.text(path).withColumnRenamed("value", "record")
+    return feed_from_csv(lines.where(F.col("record") != ""), name)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.quality import DataQualityError
-from tallyframe.operators.rollup import country_daily
 from tallyframe.plans import publish, refresh
 from tallyframe.plans.jobs import Inputs
 from tests.helpers import aliases, feed
@@ -70,15 +69,56 @@ def test_write_by_month_partitions_and_round_trips(spark, small_dir):
     assert table.columns == clean.columns
     assert table.exceptAll(clean).count() == 0 and clean.exceptAll(table).count() == 0
 
+    start, end = dt.date(2021, 1, 20), dt.date(2021, 2, 3)
+    some = refresh.read_days(spark, start, end, "pub_month", "by_month")
+    expected = clean.where(F.col("date").between(start, end))
+    assert some.exceptAll(expected).isEmpty() and expected.exceptAll(some).isEmpty()
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "month_start" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
 
 def test_backfill_matches_full_rebuild(spark, small_dir):
-    staged = Inputs(spark, small_dir).staged()
+    i = Inputs(spark, small_dir)
     layout = refresh.Layout(marts_db="pub_backfill")
-    full = country_daily(staged)
+    full = i.country()
     publish.publish(full, layout.marts_db, layout.country_table)
     start, end = dt.date(2021, 6, 1), dt.date(2021, 6, 30)
-    rebuilt = refresh.backfill_country_range(spark, staged, start, end, layout)
+    rebuilt = refresh.backfill_country_range(spark, i.confirmed, i.deaths, i.aliases, start, end, layout)
     expected = full.where(F.col("report_date").between(start, end))
     assert rebuilt.exceptAll(expected).count() == 0 and expected.exceptAll(rebuilt).count() == 0
     patched = publish.read(spark, layout.marts_db, layout.country_table)
     assert patched.exceptAll(full).count() == 0 and full.exceptAll(patched).count() == 0
+
+
+def _tiny_feeds(spark, confirmed: int):
+    headers = ["d_1_1_20", "d_1_2_20"]
+    return (
+        feed(spark, "confirmed", headers, [("p", "A", 1.0, 1.0, 5, confirmed)]),
+        feed(spark, "deaths", headers, [("p", "A", 1.0, 1.0, 1, 1)]),
+        aliases(spark),
+    )
+
+
+def test_failure_between_view_swaps_restores_every_view(spark, monkeypatch):
+    layout = refresh.Layout(raw_db="swap_raw", staging_db="swap_staging", marts_db="swap_marts")
+    refresh.daily_refresh(spark, *_tiny_feeds(spark, 6), layout)
+    promote = publish.promote
+
+    def failing(session, staged):
+        if staged.table == layout.country_table:
+            raise RuntimeError("made-up failure between two view swaps")
+        promote(session, staged)
+
+    monkeypatch.setattr(publish, "promote", failing)
+    with pytest.raises(RuntimeError):
+        refresh.daily_refresh(spark, *_tiny_feeds(spark, 9), layout)
+    assert spark.table("swap_raw.raw_daily").agg(F.max("cumulative_confirmed")).first()[0] == 6
+    assert spark.table("swap_staging.staging_daily").agg(F.max("cumulative_confirmed")).first()[0] == 6
+    assert spark.table("swap_marts.country_daily").agg(F.max("cumulative_confirmed")).first()[0] == 6
+
+
+def test_repeated_refresh_keeps_two_versions(spark):
+    layout = refresh.Layout(raw_db="keep_raw", staging_db="keep_staging", marts_db="keep_marts")
+    refresh.daily_refresh(spark, *_tiny_feeds(spark, 6), layout)
+    counts = refresh.repeated_refresh(spark, *_tiny_feeds(spark, 7), layout=layout).collect()
+    assert {tuple(r) for r in counts} == {("raw_daily", 2, 2), ("country_daily", 2, 2), ("global_daily", 2, 2)}

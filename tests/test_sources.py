@@ -11,7 +11,7 @@ import pytest
 from tallyframe.functions.parsing import parse_header
 from tallyframe.operators.reshape import unpivot_feed
 from tallyframe.operators.series import build_clean_table
-from tallyframe.sources.feeds import day_headers, read_feed_csv
+from tallyframe.sources.feeds import day_headers, feed_from_csv, read_feed_csv
 
 
 @pytest.mark.parametrize(
@@ -21,15 +21,13 @@ from tallyframe.sources.feeds import day_headers, read_feed_csv
         ("d_12_31_99", dt.date(1999, 12, 31)),
         ("d_1_2_68", dt.date(2068, 1, 2)),
         ("d_1_2_69", dt.date(1969, 1, 2)),
-        ("1/22/20", dt.date(2020, 1, 22)),
-        ("1/2/95", dt.date(1995, 1, 2)),
     ],
 )
 def test_header_dates(header, expected):
     assert parse_header(header) == expected
 
 
-@pytest.mark.parametrize("header", ["Population", "d_13_1_20", "d_2_30_21", "d_1_1_2020", ""])
+@pytest.mark.parametrize("header", ["Population", "d_13_1_20", "d_2_30_21", "d_1_1_2020", "d_01_2_20", "d_1_02_20", "1/2/20", "d_1_2_20\n", ""])
 def test_stray_header_fails(header):
     with pytest.raises(ValueError):
         parse_header(header)
@@ -69,10 +67,35 @@ def test_csv_feed_keeps_text_and_quoted_commas(spark):
     assert len(long) == 9
     korea = [r for r in long if r.country_region == "Korea, South"]
     assert [r.cumulative for r in korea] == [0, 1, 2]
-    # "NA" province text passes through the unpivot unchanged; the counts parse.
+    assert {r.province_state for r in long} == {None}
     odd = sorted((r for r in long if r.country_region == "Freedonia"), key=lambda r: r.date)
     assert [r.cumulative for r in odd] == [3, None, None]
     assert odd[0].latitude is None and odd[0].longitude is None
     aliases = spark.createDataFrame([("US", "United States"), ("Korea, South", "South Korea")], "alias string, canonical string")
     clean = build_clean_table(c, d, aliases).collect()
     assert {r.country_region for r in clean} == {"United States", "South Korea", "Freedonia"}
+
+
+def test_csv_columns_are_found_by_name_and_text_stays_exact(spark):
+    records = spark.createDataFrame(
+        [
+            ('"say ""hi"", twice ",2.0,Freedonia ,1.5,"NA"',),
+            ("Province/State,1/2/20,Country/Region,Lat,Long",),
+            ("Province/State of mind,,Elsewhere,<NA>,-7",),
+        ],
+        "record string",
+    )
+    read = feed_from_csv(records, "confirmed")
+    assert read.frame.columns == ["province_state", "country_region", "lat", "lon", "d_1_2_20"]
+    assert {tuple(r) for r in read.frame.collect()} == {
+        ('say "hi", twice ', "Freedonia ", "1.5", None, "2.0"),
+        ("Province/State of mind", "Elsewhere", None, "-7", None),
+    }
+
+
+@pytest.mark.parametrize(
+    "header", ["Province/State,Country/Region,Lat,1/2/20", "Province/State,Country/Region,Lat,Long,01/2/20", "Lat,Long"]
+)
+def test_csv_with_wrong_header_fails(spark, header):
+    with pytest.raises(ValueError):
+        feed_from_csv(spark.createDataFrame([(header,)], "record string"), "confirmed")
