@@ -91,10 +91,14 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", simhash_dedup.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def toxicity_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labels outside the held-out quarter."""
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
+
+
 def toxicity_model(spark: SparkSession, sf_dir: str) -> tuple[toxicity.TextCNN, dict[str, float]]:
     """Classifier and thresholds learned from the labelled documents outside the held-out quarter."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.train(documents(spark, sf_dir), labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.train(documents(spark, sf_dir), toxicity_labels(spark, sf_dir))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -104,7 +108,7 @@ def held_out(doc_id: Column) -> Column:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it belongs to the held-out quarter."""
-    model, _ = toxicity_model(spark, sf_dir)
+    model, _ = toxicity.fit(documents(spark, sf_dir), toxicity_labels(spark, sf_dir))
     scored = toxicity.score_documents(documents(spark, sf_dir).select("doc_id", "text"), model)
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),

@@ -114,47 +114,69 @@ class TextCNN:
         return np.array(scores, float)
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut between two scores with the highest F1, or the default with under ten documents of a label."""
-    if min(labels.sum(), (1 - labels).sum()) < 10:
+def best_threshold(bins: pd.DataFrame) -> float:
+    """The cut between two bins of a score histogram with the highest F1, or the default with under ten documents of a label.
+
+    A bin has its ``lowest`` and ``highest`` score, and its number of ``toxic`` and ``clean`` documents.
+    """
+    if min(bins["toxic"].sum(), bins["clean"].sum()) < 10:
         return DEFAULT_THRESHOLD
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+    bins = bins.sort_values("lowest", ascending=False, ignore_index=True)
+    f1 = 2 * bins["toxic"].cumsum() / ((bins["toxic"] + bins["clean"]).cumsum() + bins["toxic"].sum())
     best = int(f1.argmax())
-    after = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((scores[order[best]] + after) / 2)
+    after = bins["highest"][best + 1] if best + 1 < len(bins) else 0.0
+    return float((bins["lowest"][best] + after) / 2)
 
 
-def train(
+def fit(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
     label_col: str = "toxic", max_rows: int = 3000,
-) -> tuple[TextCNN, dict[str, float]]:
-    """Fit a classifier and a threshold for each language.
+) -> tuple[TextCNN, DataFrame]:
+    """Fit a classifier, and return with it the labelled documents that it has not seen.
 
-    At most ``max_rows`` documents of each label, drawn by a hash of the id, go to
-    the driver.  A quarter of them is kept out of the fit and sets the thresholds.
+    A quarter of the labelled documents stays out of the fit.  Of the others, at most ``max_rows`` of each
+    label, drawn by a hash of the id, go to the driver.  Where that takes a larger share of one
+    label than of the other, the model's base rate is set back to that of all labelled documents.
     Rows without text, id or label are left out.
     """
-    marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    marks = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
+    ).withColumn("place", F.xxhash64("id"))
     texts = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang")
     )
-    place = F.xxhash64("id")
-    drawn = None
-    for label in (0, 1):
-        part = marks.where(F.col("label") == label).orderBy(place, "id").limit(max_rows)
-        drawn = part if drawn is None else drawn.unionAll(part)
-    sample = texts.join(drawn, "id").toPandas().sort_values("id", ignore_index=True)
-    target = sample["label"].to_numpy(np.float32)
-    aside = np.arange(len(sample)) % 4 == 3
+    aside = F.pmod("place", F.lit(4)) == 3
+    counts = {r["label"]: r["count"] for r in marks.where(~aside).groupBy("label").count().collect()}
+    first = [marks.where(~aside & (F.col("label") == label)).orderBy("place", "id").limit(max_rows) for label in (0, 1)]
+    sample = texts.join(first[0].unionAll(first[1]), "id").toPandas().sort_values("id", ignore_index=True)
     # Texts that say nothing belong to the clean ones; without examples, pooling nothing could score anything.
     nothing = len(sample) // 50 + 1
-    model = TextCNN().fit([*sample["text"][~aside], *[""] * nothing], np.append(target[~aside], np.zeros(nothing, np.float32)))
-    scores = model.score(sample["text"][aside])
-    checked = pd.DataFrame({"lang": sample["lang"][aside], "score": scores, "label": target[aside]})
-    thresholds = {lang: best_threshold(g["score"].to_numpy(), g["label"].to_numpy()) for lang, g in checked.groupby("lang")}
-    return model, thresholds
+    model = TextCNN().fit([*sample["text"], *[""] * nothing], np.append(sample["label"].to_numpy(np.float32), np.zeros(nothing, np.float32)))
+    clean, toxic = (min(1.0, max_rows / counts.get(label, 1)) for label in (0, 1))
+    model.base += np.float32(np.log(clean / toxic))
+    unseen = aside
+    for label in (0, 1):
+        last = sample["place"][sample["label"] == label].max() if (sample["label"] == label).any() else None
+        unseen = unseen | ((F.col("label") == label) & (F.lit(True) if last is None else F.col("place") > int(last)))
+    return model, texts.join(marks.where(unseen).drop("place"), "id")
+
+
+def language_thresholds(labelled: DataFrame, model: TextCNN) -> dict[str, float]:
+    """The best threshold of each language, from the scores of all given documents (``text``, ``lang`` and ``label``)."""
+    score = F.col("toxicity")
+    bins = score_documents(labelled, model).groupBy("lang", F.floor(score * 1000).alias("bin")).agg(
+        F.min(score).alias("lowest"), F.max(score).alias("highest"), F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    )
+    return {lang: best_threshold(own) for lang, own in bins.toPandas().groupby("lang")}
+
+
+def train(docs: DataFrame, labels: DataFrame, **options) -> tuple[TextCNN, dict[str, float]]:
+    """Fit a classifier, and a threshold for each language on every labelled document outside the fit.
+
+    Options are those of ``fit``.
+    """
+    model, unseen = fit(docs, labels, **options)
+    return model, language_thresholds(unseen, model)
 
 
 def score_documents(docs: DataFrame, model: TextCNN, text_col: str = "text") -> DataFrame:

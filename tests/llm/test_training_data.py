@@ -119,6 +119,18 @@ def test_toxicity_learns_words_and_their_forms(spark):
     assert defaults == {} and toxicity.score_documents(docs.limit(0), empty).count() == 0
 
 
+def test_capped_toxicity_draw_keeps_the_base_rate_and_all_thresholds(spark):
+    # Made-up texts: in "xx" nothing tells the labels apart, in "yy" one invented insult does.
+    rows = [(i, "the same words each time", "xx", int(i % 10 == 0)) for i in range(2000)]
+    rows += [(i, "you blorkig" if i % 10 == 0 else "you there", "yy", int(i % 10 == 0)) for i in range(2000, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model, thresholds = toxicity.train(docs, docs.select("doc_id", "toxic"), max_rows=30)
+    assert model.score(["the same words each time"])[0] < 0.25
+    assert toxicity.DEFAULT_THRESHOLD not in thresholds.values() and set(thresholds) == {"xx", "yy"}
+    low, high = model.score(["you there", "you blorkig"])
+    assert low < thresholds["yy"] < high
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p><p>no";</script></head><body>
 <nav><ul><li><a href="/">Home</a><li><a href="/b">Other</a></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A &amp; B</h1><p>First   paragraph,<br>with a break<p>Short.<p>A last one&hellip;</article>
