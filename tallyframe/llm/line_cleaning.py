@@ -26,16 +26,21 @@ BOILERPLATE = (
 def line_failure(line: Column) -> Column:
     """Name of the first rule that a line breaks, or null: noise, navigation, boilerplate or punctuation.
 
-    Noise and menu marks fail a line from one per 25 characters on.  A line of 60
+    Noise and menu marks fail a line from one per 25 characters on, and phrases of page
+    furniture where they make up more than a third of its characters.  A line of 60
     characters or more must hold the end of a sentence; shorter ones may be headings.
     """
     length = F.length(line)
     lower = F.lower(line)
     menu_marks = sum((length - F.length(F.replace(line, F.lit(mark), F.lit("12")))) for mark in MENU_MARKS)
+    # Most lines hold no phrase, which is quicker to see than to count.
+    furniture = reduce(or_, [lower.contains(phrase) for phrase in BOILERPLATE]) & (
+        F.length(F.regexp_replace(lower, "|".join(BOILERPLATE), "")) * 3 < F.length(lower) * 2
+    )
     return (
         F.when(menu_marks * 25 > length, "navigation")
         .when(F.regexp_count(line, F.lit(NOISE)) * 25 > length, "noise")
-        .when(reduce(or_, [lower.contains(phrase) for phrase in BOILERPLATE]), "boilerplate")
+        .when(furniture, "boilerplate")
         .when((length >= 60) & ~line.rlike(SENTENCE_END), "punctuation")
     )
 

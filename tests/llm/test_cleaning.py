@@ -41,6 +41,14 @@ def test_clean_lines_drops_failing_lines_then_documents(spark):
     assert line_cleaning.clean_lines(docs).where("cleaning.kept").count() == 3
 
 
+def test_a_phrase_of_page_furniture_does_not_fail_a_long_paragraph(spark):
+    paragraph = "The old mill stood by the river. " * 20 + "I wanted to read more about it once, so I went there."
+    texts = [paragraph, f"{paragraph}\n(c) Mill Ltd. All rights reserved.\nClick here to read more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.cleaning for r in line_cleaning.clean_lines(docs).collect()}
+    assert [(got[i].text, got[i].kept, got[i].lines_removed) for i in (0, 1)] == [(paragraph, True, 0), (paragraph, True, 2)]
+
+
 def test_license_phrases_and_edited_notices(spark):
     notice = next(t.text for t in license_scan.NOTICES if t.label == "bsd" and not t.exact)
     words = notice.split()
