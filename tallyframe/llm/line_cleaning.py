@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.common import let, split_words, whole_text, window_hashes
 
-# A mark that ends a sentence or clause, with quotes or brackets that may close after it.
-SENTENCE_END = r"[.!?…:;。！？][\"'”’»)\]]*(?:\s|$)"
+# A mark that ends a sentence or clause, with quotes or brackets that may close after it; or a mark of
+# a script that has its own, after which no space need follow.  Thai and Lao end sentences with a space alone.
+SENTENCE_END = (
+    r"[.!?…:;][\"'”’»)\]]*(?:\s|$)|[。！？；：．｡।॥؟۔؛։።፧፨។៕၊။།]|[\p{IsThai}\p{IsLao}](?:\s|$)"
+)
+# Line ends before an empty line, where a paragraph is over.
+PARAGRAPH_END = r"\n(?=[ \t\x0B\f\r]*(?:\n|\z))"
 # Marks between the entries of a menu, breadcrumb trail or table row.
 MENU_MARKS = (" | ", " > ", " » ", " • ", " · ")
 # Runs of symbols as markup, prices or noise leave them, and repeated exclamation marks.
@@ -24,11 +29,10 @@ BOILERPLATE = (
 
 
 def line_failure(line: Column) -> Column:
-    """Name of the first rule that a line breaks, or null: noise, navigation, boilerplate or punctuation.
+    """Name of the first rule that a line breaks by itself, or null: navigation, noise or boilerplate.
 
     Noise and menu marks fail a line from one per 25 characters on, and phrases of page
-    furniture where they make up more than a third of its characters.  A line of 60
-    characters or more must hold the end of a sentence; shorter ones may be headings.
+    furniture where they make up more than a third of its characters.
     """
     length = F.length(line)
     lower = F.lower(line)
@@ -41,10 +45,33 @@ def line_failure(line: Column) -> Column:
         F.when(menu_marks * 25 > length, "navigation")
         .when(F.regexp_count(line, F.lit(NOISE)) * 25 > length, "noise")
         .when(furniture, "boilerplate")
-        .when((length >= 60) & ~line.rlike(SENTENCE_END), "punctuation")
     )
 
 
+def paragraph_lines(paragraph: Column) -> Column:
+    """Each line of a paragraph with its ``failure``, which can also be punctuation.
+
+    A line of 60 characters or more must hold the end of a sentence, or run on to a later line of its
+    paragraph that does and breaks no other rule; shorter ones may be headings.
+    """
+    marked = F.transform(F.split(paragraph, "\n"), lambda line: F.struct(line.alias("line"), line_failure(line).alias("failure")))
+
+    def judged(lines: Column) -> Column:
+        ends = F.transform(lines, lambda x, i: F.when(x["failure"].isNull() & x["line"].rlike(SENTENCE_END), i))
+        return let(
+            F.coalesce(F.array_max(ends), F.lit(-1)),
+            lambda last: F.transform(
+                lines,
+                lambda x, i: F.struct(
+                    x["line"].alias("line"),
+                    F.coalesce(x["failure"], F.when((i > last) & (F.length(x["line"]) >= 60), "punctuation")).alias("failure"),
+                ),
+            ),
+        )
+
+    return let(marked, judged)
+
+
 def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5) -> DataFrame:
     """Remove the lines that break a rule, and say which documents lost too much.
 
@@ -53,9 +80,7 @@ def clean_lines(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5)
     characters removed, 0 for a text without any) and ``kept`` (``lost`` is at most ``max_lost``).
     Null text counts as empty.  A column already named ``cleaning`` is replaced.
     """
-    marked = F.transform(
-        F.split(whole_text(F.col(text_col)), "\n"), lambda line: F.struct(line.alias("line"), line_failure(line).alias("failure"))
-    )
+    marked = F.flatten(F.transform(F.split(whole_text(F.col(text_col)), PARAGRAPH_END), paragraph_lines))
 
     def outcome(lines: Column) -> Column:
         good = F.array_join(F.transform(F.filter(lines, lambda x: x["failure"].isNull()), lambda x: x["line"]), "\n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -49,6 +50,18 @@ def test_a_phrase_of_page_furniture_does_not_fail_a_long_paragraph(spark):
     assert [(got[i].text, got[i].kept, got[i].lines_removed) for i in (0, 1)] == [(paragraph, True, 0), (paragraph, True, 2)]
 
 
+def test_wrapped_sentences_and_other_scripts_stay(spark):
+    sentence = "the river that runs past the old mill and the long meadow " * 5 + "ends here."
+    wrapped = "\n".join(textwrap.wrap(sentence, 75))
+    hindi = "यह एक लंबा वाक्य है जो नदी के किनारे खड़ी पुरानी चक्की के बारे में बहुत कुछ बताता है।"
+    thai = "แม่น้ำสายนี้ไหลผ่านโรงสีเก่าและทุ่งหญ้ายาวซึ่งอยู่ใกล้กับหมู่บ้านของเราตั้งแต่นานมาแล้ว"
+    loose = "a row of words without any end " * 3
+    texts = [wrapped, hindi, thai, f"{loose}\n \n{wrapped}", f"{wrapped}\n{loose}", f"{loose}\nClick here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.cleaning for r in line_cleaning.clean_lines(docs).collect()}
+    assert [got[i].text for i in range(6)] == [wrapped, hindi, thai, f" \n{wrapped}", wrapped, ""]
+
+
 def test_license_phrases_and_edited_notices(spark):
     notice = next(t.text for t in license_scan.NOTICES if t.label == "bsd" and not t.exact)
     words = notice.split()
