@@ -15,9 +15,16 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+|[^>]*)>|<[!?][^>]*>""",
     re.DOTALL,
 )
-# Elements whose inside is never shown as text of the page.
-UNSEEN = "head script style noscript template svg math iframe object select textarea button title".split()
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose inside is never shown as text of the page.  Those that a head may hold are among them, so a
+# head needs no end of its own: the first thing that can't stand in it belongs to the page.
+UNSEEN = "script style noscript template svg math iframe object select textarea button title".split()
+# Comments, scripts and styles, in which tags mean nothing, and the tags of the other unseen elements.
+UNSEEN_TAG = re.compile(
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)|"""
+    rf"""<(?P<end>/?)(?P<tag>{"|".join(UNSEEN[2:])})(?=[\s/>])(?P<rest>[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+|[^>]*)>""",
+    re.DOTALL | re.IGNORECASE,
+)
+VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var br img wbr input".split()
@@ -47,12 +54,36 @@ class Block:
     linked: int = 0
 
 
+def self_closed(tag: str, rest: str) -> bool:
+    """Whether a tag ends its own element, which only those of drawings and formulas can."""
+    return tag in ("svg", "math") and rest.endswith("/")
+
+
+def unseen_ends(page: str) -> dict[int, int]:
+    """Where each unseen element with an end tag ends, by the place after its start tag.
+
+    An end tag closes the last open element of its name, so one left open takes no other's end.
+    """
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in UNSEEN}
+    for found in UNSEEN_TAG.finditer(page):
+        tag = (found["tag"] or "").lower()
+        if not tag or self_closed(tag, found["rest"]):
+            continue
+        if not found["end"]:
+            opened[tag].append(found.end())
+        elif opened[tag]:
+            ends[opened[tag].pop()] = found.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
     """Text, evidence and path of enclosing elements of every block, in page order."""
     blocks: list[Block] = []
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     current: Block | None = None
     at, number = 0, 0
+    ends: dict[int, int] | None = None
     while at <= len(page):
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
@@ -79,9 +110,13 @@ def text_blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
-        elif tag in UNSEEN:
+        elif tag in ("script", "style"):
             close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
+        elif tag in UNSEEN:
+            if not self_closed(tag, found["rest"]):
+                ends = unseen_ends(page) if ends is None else ends
+                at = ends.get(at, at)  # without an end tag, only the tag itself is skipped
         elif tag not in VOID:
             closes = {"p"} if tag not in ENDS_PARAGRAPH else {"p", tag}
             if tag not in INLINE:

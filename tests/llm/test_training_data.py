@@ -145,6 +145,22 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == "" and len(got[5]) == 11 * 50_000 - 1
 
 
+STORY = "<article><h1>The mill</h1><p>The old mill stood by the river for a long time.</p></article>"
+STORY_TEXT = "The mill\n\nThe old mill stood by the river for a long time."
+
+
+@pytest.mark.parametrize("page", [
+    f"<html><head><title>T</title><meta charset=utf-8><body>{STORY}",
+    f"<head><title>T</title><style>p {{}}</style>{STORY}",
+    f"<body><svg viewBox='0 0 1 1'/>{STORY}<svg><title>icon</title></svg>",
+    f"<body><div><button></div>{STORY}<button>Send</button>",
+    f"<body><select>{STORY}",
+    f"<body><svg><svg><text>inner</text></svg><text>outer</text></svg>{STORY}<script>'<button>'",
+])
+def test_elements_without_an_end_hide_no_article(page):
+    assert main_text.main_text(page) == STORY_TEXT
+
+
 def test_minimum_cut_matches_every_labelling():
     rng = np.random.default_rng(2)
     for _ in range(30):
