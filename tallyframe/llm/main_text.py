@@ -34,21 +34,41 @@ ENDS_PARAGRAPH = {"li", "dd", "dt", "td", "th", "tr", "option"}
 # Evidence that a block is content (above 0) or boilerplate (below 0), as log-odds: from the
 # elements around it, and from words in their class, id and role.
 ELEMENTS = {
-    "article": 4.0, "main": 2.0, "h1": 1.5, "h2": 1.0, "h3": 1.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "dialog": -8.0, "menu": -8.0, "header": -2.0,
+    "article": 4.0, "main": 2.0, "h1": 1.5, "h2": 1.0, "h3": 1.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "dialog": -8.0, "menu": -8.0, "header": -2.0,
 }
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|sidebar|side|nav\w*|menu|breadcrumbs?|footer|header|masthead|cookies?|consent|"
-    r"notice|popup|modal|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|comments?|replies|disqus|"
-    r"widget|toolbar|pagination|pager|tags|search|form|complementary|navigation|contentinfo)(?:$|[\s_-])"
+# Words for what a text is, and words that also name a wrapper for what it holds beside the content.
+FURNITURE, LAYOUT = (
+    re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])")
+    for words in (
+        r"ads?|advert\w*|promo\w*|sponsor\w*|breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscri\w*|signup|login|"
+        r"share|sharing|social|related|recommend\w*|comments?|replies|disqus|pagination|pager|complementary|navigation|contentinfo",
+        r"banner|sidebar|side|nav\w*|menu|header|masthead|widget|toolbar|tags|search|form",
+    )
 )
+PENALTY = 8.0
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
+@dataclass
+class Element:
+    """An element's own evidence, its penalty as furniture, and how much unlinked text it holds."""
+
+    tag: str
+    inside: tuple[int, ...]
+    furniture: bool = False
+    penalty: float = 0.0
+    plain: int = 0
+
+    @property
+    def evidence(self) -> float:
+        return ELEMENTS.get(self.tag, 0.0)
+
+
 @dataclass
 class Block:
     """A stretch of text without block-level markup inside."""
 
-    evidence: float
+    inside: tuple[int, ...]
     path: tuple[int, ...]
     text: list[str] = field(default_factory=list)
     linked: int = 0
@@ -77,23 +97,45 @@ def unseen_ends(page: str) -> dict[int, int]:
     return ends
 
 
+def spare_wrappers(elements: list[Element], free: int) -> None:
+    """Lift the penalty of elements that wrap the page's content rather than being furniture.
+
+    Those are the elements around the article or main element with the most unlinked text, unless more
+    text is ``free`` of penalties elsewhere.  On pages without such an article, they are also the
+    elements that hold most of the unlinked text, if their names don't say what the text itself is.
+    """
+    most = lambda tag: max((e for e in elements if e.tag == tag and not e.furniture), key=lambda e: e.plain, default=None)
+    article, main = most("article"), most("main")
+    if article and main and 2 * article.plain < main.plain:
+        article = None
+    core = article or main
+    if core and core.plain >= free:
+        for number in core.inside:
+            elements[number].penalty = 0.0
+    if not article:
+        for element in elements:
+            if not element.furniture and 2 * element.plain > elements[0].plain:
+                element.penalty = 0.0
+
+
 def text_blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
     """Text, evidence and path of enclosing elements of every block, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    elements = [Element("", (0,))]
+    stack: list[tuple[str, int]] = [("", 0)]
     current: Block | None = None
-    at, number = 0, 0
+    at = 0
     ends: dict[int, int] | None = None
     while at <= len(page):
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
         if text:
             if current is None:
-                inner = [number for tag, _, number in stack if tag not in INLINE and tag != "p"]
-                current = Block(stack[-1][1], tuple(inner))
+                inner = [number for tag, number in stack if tag not in INLINE and tag != "p"]
+                current = Block(elements[stack[-1][1]].inside, tuple(inner))
                 blocks.append(current)
             current.text.append(text)
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(tag == "a" for tag, _ in stack):
                 current.linked += len(text)
         if not found:
             break
@@ -126,18 +168,29 @@ def text_blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
                         break
                     if stack[depth][0] not in INLINE and stack[depth][0] not in closes:
                         break
-            number += 1
-            evidence = stack[-1][1] + ELEMENTS.get(tag, 0.0)
-            if tag != "body" and any(FURNITURE.search("".join(v).lower()) for v in ATTRIBUTE.findall(found["rest"])):
-                evidence -= 8.0
-            stack.append((tag, evidence, number))
+            number = len(elements)
+            element = Element(tag, (*elements[stack[-1][1]].inside, number), penalty=PENALTY * (tag == "form"))
+            if tag != "body":
+                names = ["".join(v).lower() for v in ATTRIBUTE.findall(found["rest"])]
+                element.furniture = any(map(FURNITURE.search, names))
+                element.penalty += PENALTY * (element.furniture or any(map(LAYOUT.search, names)))
+            elements.append(element)
+            stack.append((tag, number))
+    shown = [(block, text) for block in blocks if (text := " ".join(html.unescape("".join(block.text)).split()))]
+    free = 0
+    for block, text in shown:
+        plain = max(0, len(text) - block.linked)
+        for number in block.inside:
+            elements[number].plain += plain
+        if all(elements[n].evidence - elements[n].penalty > -PENALTY for n in block.inside):
+            free += plain
+    spare_wrappers(elements, free)
     rows = []
-    for block in blocks:
-        text = " ".join(html.unescape("".join(block.text)).split())
-        if text:
-            share = min(1.0, block.linked / len(text))
-            prose = min(len(text) / 60, 3.0) + (0.5 if text[-1] in ".!?…:;\"'”»)" else -0.5)
-            rows.append((text, block.evidence + prose - 1.0 - 3.0 * share, block.path))
+    for block, text in shown:
+        around = sum(elements[n].evidence - elements[n].penalty for n in block.inside)
+        share = min(1.0, block.linked / len(text))
+        prose = min(len(text) / 60, 3.0) + (0.5 if text[-1] in ".!?…:;\"'”»)" else -0.5)
+        rows.append((text, around + prose - 1.0 - 3.0 * share, block.path))
     return rows
 
 

@@ -145,8 +145,9 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == "" and len(got[5]) == 11 * 50_000 - 1
 
 
-STORY = "<article><h1>The mill</h1><p>The old mill stood by the river for a long time.</p></article>"
-STORY_TEXT = "The mill\n\nThe old mill stood by the river for a long time."
+TALE = "The old mill stood by the river for a long time, and everyone in the valley brought their grain to it until the flood came."
+STORY = f"<article><h1>The mill</h1><p>{TALE}</p></article>"
+STORY_TEXT = f"The mill\n\n{TALE}"
 
 
 @pytest.mark.parametrize("page", [
@@ -161,6 +162,22 @@ def test_elements_without_an_end_hide_no_article(page):
     assert main_text.main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='has-sidebar'>{STORY}<div class='sidebar'>Ten more stories that you may like to see.</div></div>",
+    f"<form id='page-form'><div class='header'>Site</div>{STORY.replace('article', 'div')}</form><footer>Some company</footer>",
+    f"<div id='with-comments'><main>{STORY}</main><div class='comments'>{'I liked this story a lot. ' * 20}</div></div>",
+    f"{STORY.replace('article', 'div')}<div class='sidebar'><article><p>Another story, in short.</p></article></div>",
+    f"{STORY}<form><p>{'Write to us about anything that you like. ' * 9}</p></form>",
+])
+def test_page_wide_wrappers_are_no_furniture(page):
+    assert main_text.main_text(page) == STORY_TEXT
+
+
+def test_link_pages_have_no_main_text():
+    links = "<nav>" + "<li><a href='/'>Another page</a>" * 9 + "</nav>"
+    assert main_text.main_text(f"{links}<div class='cookie-notice'><p>{'We use cookies to run this site. ' * 9}</p></div>") == ""
+
+
 def test_minimum_cut_matches_every_labelling():
     rng = np.random.default_rng(2)
     for _ in range(30):
