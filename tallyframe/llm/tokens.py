@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -25,21 +26,40 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Ids of the tokens that the tokenizer file beside a rank file adds to it; none without such a file."""
+    path = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, vocabulary: bytes) -> None:
+    Where a text spells out one of the ``added`` tokens, it is cut there and gets that token's own id.
+    """
+
+    def __init__(self, vocabulary: bytes, added: dict[str, int] | None = None) -> None:
         import tiktoken
 
         lines = (line.split() for line in vocabulary.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in (added or {}).items()}
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})")
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.width[rank] = len(token)
 
     def encode(self, text: str) -> bytes:
+        if not any(token in text for token in self.added):
+            return self._ordinary(text)
+        return b"".join([self.added.get(part) or self._ordinary(part) for part in self.cuts.split(text) if part])
+
+    def _ordinary(self, text: str) -> bytes:
         parts = PARTS.split(text)
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -73,12 +93,14 @@ def encode_documents(
     Returns ``id_col``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``tokens`` (little-endian unsigned 32-bit ids).  Rows with equal ids are encoded each for itself.
     """
-    with open(vocabulary or default_vocabulary(), "rb") as file:
+    vocabulary = vocabulary or default_vocabulary()
+    with open(vocabulary, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(vocabulary)
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(shared.value, added)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
