@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every piece of the mixed documents in sequences of 2,048 tokens."""
+    """Tokens of every piece of the mixed documents, and its place in sequences of 2,048 tokens."""
     return queries.packed_pieces(docs)
 
 

@@ -69,15 +69,15 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, max_tokens: int = 2048) -> DataFrame:
-    """Encode documents, cut those longer than a sequence, and pack the pieces."""
-    pieces = tokens.encode_documents(docs, max_tokens=max_tokens)
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
-    return packing.pack_pieces(checked, max_tokens)
+    """Encode documents, cut those longer than a sequence, and pack the pieces with their tokens."""
+    return packing.pack_pieces(tokens.encode_documents(docs, max_tokens=max_tokens), max_tokens)
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where every piece of every document stands in training sequences of 2,048 tokens."""
-    return packed_pieces(documents(spark, sf_dir))
+def packed_sequences(spark: SparkSession, sf_dir: str, max_tokens: int = 2048) -> DataFrame:
+    """Where every piece of every document stands in training sequences of 2,048 tokens, and a checksum of its tokens."""
+    pieces = tokens.encode_documents(documents(spark, sf_dir), max_tokens=max_tokens)
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack_pieces(checked, max_tokens)
 
 
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,3 +17,4 @@ def test_stages_pass_on_document_columns(spark, odd_dir):
     name, stage = corpus_pipeline.STAGES[-1]
     packed = stage(spark, docs, odd_dir)
     assert packed.where("piece = 0").count() == docs.count()
+    assert packed.where("length(tokens) = 4 * length").count() == packed.count()
