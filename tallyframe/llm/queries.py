@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import (
     exact_dedup,
+    infilling,
     language_model,
     license_scan,
     line_cleaning,
     main_text,
     mixing,
     packing,
+    periodic_runs,
+    repeated_passages,
     simhash_dedup,
     token_counts,
     tokens,
@@ -138,3 +141,37 @@ def fluency(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = scored.join(limits, "lang", "left").join(F.broadcast(highest))
     limit = F.coalesce("limit", "highest", F.lit(float("inf")))
     return judged.select("doc_id", "lang", "perplexity", limit.alias("limit"), (F.col("perplexity") <= limit).alias("kept"))
+
+
+def infilled_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of each document as a fill-in-the-middle example, and of the text restored from it."""
+    examples = infilling.infill(documents(spark, sf_dir).select("doc_id", "text")).select("doc_id", "infill.*")
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return examples.select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """The phrase that each document repeats most often in a row, and checksums of all such runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Compared as length1 * period2 > length2 * period1, which is exact; of equal ones the first stays.
+    more = lambda run, best: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    longest = F.aggregate("runs", none, lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document also stands earlier in the corpus, and a checksum of the rest."""
+    cut = repeated_passages.remove_repeats(documents(spark, sf_dir))
+    return cut.select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda total, part: total + part["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
