@@ -83,11 +83,12 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def text_blocks(data: np.ndarray, span: int) -> Iterator[tuple[Hashes, int, tuple[np.ndarray, ...]]]:
+def text_blocks(data: np.ndarray, span: int, share: int = 1, turn: int = 0) -> Iterator[tuple[Hashes, int, tuple[np.ndarray, ...]]]:
     """Blocks of a text by chunks: hashes and start of the chunk, then per block its first window's
-    start in the chunk, its number of windows, the anchor's distance from that start, and the anchor."""
+    start in the chunk, its number of windows, the anchor's distance from that start, and the anchor.
+    Of the chunks, only one in ``share`` is used."""
     low = np.uint64((1 << 20) - 1)
-    for first in range(0, len(data) - span + 1, CHUNK):
+    for first in range(turn % share * CHUNK, len(data) - span + 1, share * CHUNK):
         hashes = Hashes(data[first : first + CHUNK + span - 1])
         grams = scrambled(hashes.all_of(GRAM))
         # The place in the low bits makes the first of equal grams the smallest.
@@ -101,8 +102,8 @@ def text_blocks(data: np.ndarray, span: int) -> Iterator[tuple[Hashes, int, tupl
 Rows = Callable[[Hashes, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
 
 
-def scan(texts: DataFrame, span: int, columns: str, rows: Rows) -> DataFrame:
-    """Rows that ``rows`` makes of the blocks of each chunk of a text, with the text's ``id``.
+def scan(texts: DataFrame, span: int, columns: str, rows: Rows, share: int = 1) -> DataFrame:
+    """Rows that ``rows`` makes of the blocks of each chunk of a text (or of one chunk in ``share``), with the text's ``id``.
 
     A place in a text is a byte offset, with the text's version in the upper bits.
     """
@@ -114,7 +115,7 @@ def scan(texts: DataFrame, span: int, columns: str, rows: Rows) -> DataFrame:
             found, owners, size = [], [], 0
             for i, version in enumerate(versions.to_pylist()):
                 data = np.frombuffer(bodies[i].as_buffer(), np.uint8)
-                for hashes, first, blocks in text_blocks(data, span):
+                for hashes, first, blocks in text_blocks(data, span, share, i):
                     found.append(rows(hashes, version + first, *blocks))
                     owners.append(np.full(len(found[-1][0]), i))
                     size += len(owners[-1])
@@ -129,10 +130,20 @@ def scan(texts: DataFrame, span: int, columns: str, rows: Rows) -> DataFrame:
 
 def common_extension(hashes: Hashes, one: np.ndarray, two: np.ndarray, span: int) -> np.ndarray:
     """How many bytes, up to ``span``, follow alike from both places: a binary search on prefix hashes."""
-    length = np.zeros(len(one), np.int64)
+    prefix = hashes.prefix
+    # Brings hashes of stretches that start at ``one`` to the power of those that start at ``two``.
+    factor = _POWERS[0][np.maximum(two - one, 0)] * _POWERS[1][np.maximum(one - two, 0)]
+    length = np.full(len(one), span)
+    differ = np.flatnonzero((prefix[one + span] - prefix[one]) * factor != prefix[two + span] - prefix[two])
+    one, two, factor = one[differ], two[differ], factor[differ]
+    shared, before_one, before_two = np.zeros(len(one), np.int64), prefix[one], prefix[two]
     for step in (1 << bit for bit in reversed(range(span.bit_length()))):
-        tried = np.where(length + step <= span, step, 0)
-        length += tried * (hashes.of(one + length, tried) == hashes.of(two + length, tried))
+        reach = np.minimum(shared + step, span)
+        after_one, after_two = prefix[one + reach], prefix[two + reach]
+        same = (after_one - before_one) * factor == after_two - before_two
+        shared[same] = reach[same]
+        before_one[same], before_two[same] = after_one[same], after_two[same]
+    length[differ] = shared
     return length
 
 
@@ -218,55 +229,56 @@ def repeated_windows(texts: DataFrame, span: int) -> DataFrame:
     """
     size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     limit = max(CROWDED_BLOCKS, 2 * size // (span - GRAM + 2) // CROWDED_SHARE)
-    anchors = scan(texts, span, "place long, anchor long", lambda hashes, first, start, windows, before, anchor: [first + start, anchor])
-    sampled = anchors.where(F.pmod(F.xxhash64("id", "place"), F.lit(SAMPLING)) == 0).groupBy("anchor").count()
-    crowded = np.array([row[0] for row in sampled.where(F.col("count") * SAMPLING > limit).select("anchor").collect()], np.int64).view(np.uint64)
+    sampled = scan(texts, span, "anchor long", lambda hashes, first, start, windows, before, anchor: [anchor], SAMPLING)
+    frequent = sampled.groupBy("anchor").count().where(F.col("count") * SAMPLING > limit).select("anchor").collect()
+    crowded = np.array([row[0] for row in frequent], np.int64).view(np.uint64)
 
     def whole_blocks(hashes: Hashes, first: int, start, windows, before, anchor) -> list[np.ndarray]:
         digest = scrambled(hashes.of(start, windows + span - 1))
-        rows = [first + start, windows.astype(np.int16), before.astype(np.int16), anchor, digest]
-        return [column[~np.isin(anchor, crowded)] for column in rows] if len(crowded) else rows
+        # Blocks with a very frequent anchor are not compared here, so each gets a group of its own.
+        alone = np.isin(anchor, crowded)
+        return [first + start, windows.astype(np.int16), before.astype(np.int16), anchor, digest, alone]
 
-    blocks = scan(texts, span, "place long, windows short, before short, anchor long, digest long", whole_blocks)
-    same_anchor, same_block = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
+    blocks = scan(texts, span, "place long, windows short, before short, anchor long, digest long, alone boolean", whole_blocks)
+    blocks = blocks.withColumn("spread", F.when(F.col("alone"), F.xxhash64("id", "place")).otherwise(0))
+    same_anchor, same_block = Window.partitionBy("anchor", "spread"), Window.partitionBy("anchor", "spread", "digest")
     judged = blocks.select(
-        "id", "place", "windows", "before", "anchor",
+        "id", "place", "windows", "before", "anchor", F.when(F.col("alone"), F.col("digest")).alias("crowded"),
         (~F.struct("id", "place").eqNullSafe(F.min(F.struct("id", "place")).over(same_block))).alias("repeats"),
         (F.min("digest").over(same_anchor) != F.max("digest").over(same_anchor)).alias("shared"),
     )
-    judged = stored(judged.where("repeats or shared"), "blocks")
-    found = judged.where("repeats").select("id", "place", F.col("windows").cast("long").alias("windows"), "repeats")
+    judged = stored(judged.where("repeats or shared or crowded is not null"), "blocks")
+    mark = lambda repeats: [F.col("windows").cast("long").alias("windows"), F.lit(repeats).alias("repeats")]
+    # All windows of crowded blocks count as repeated, but for the first ones of their kind.
+    found = judged.where("repeats or crowded is not null").select("id", "place", *mark(True))
 
     # Where an anchor has different blocks, the first of each kind meet with their bytes.
-    unclear = judged.where("not repeats")
-    tasks = math.ceil((unclear.agg(F.sum("windows")).first()[0] or 1) / SORTED_WINDOWS)
-    wanted = unclear.groupBy("id").agg(F.collect_set(F.struct("place", "windows", "before", "anchor")).alias("wanted"))
+    unclear = judged.where("shared and not repeats and crowded is null").select("id", "place", "windows", "before", "anchor", F.lit(False).alias("crowded"))
+    if len(crowded):
+        kinds = judged.where("crowded is not null").groupBy("anchor", "crowded")
+        kinds = kinds.agg(F.min(F.struct("id", "place", "windows", "before")).alias("first"))
+        unclear = unclear.unionByName(kinds.select("first.*", "anchor", F.lit(True).alias("crowded")))
+    tasks = math.ceil((judged.where("shared and not repeats").agg(F.sum("windows")).first()[0] or 1) / SORTED_WINDOWS)
+    wanted = unclear.groupBy("id").agg(F.collect_set(F.struct("place", "windows", "before", "anchor", "crowded")).alias("wanted"))
     offset = lambda block: (block["place"] - F.col("version") + 1).cast("int")
     own = F.filter("wanted", lambda block: block["place"].between(F.col("version"), F.col("version") + OFFSETS - 1))
     cut = F.transform(own, lambda block: F.struct(
-        block["place"].alias("place"), block["before"].alias("before"), block["anchor"].alias("anchor"),
+        *[block[c].alias(c) for c in ("place", "windows", "before", "anchor", "crowded")],
         F.substring(F.col("body"), offset(block), block["windows"] + F.lit(span - 1)).alias("body"),
     ))
     bodies = by_id(texts, wanted, "inner").select("id", F.inline(cut))
-    dealt = bodies.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
+    dealt = bodies.where("not crowded").drop("crowded", "windows").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
     schema = StructType([texts.schema["id"], StructField("place", LongType()), StructField("windows", LongType())])
     found = found.unionAll(dealt.applyInArrow(lambda blocks: later_windows(blocks, span), schema).withColumn("repeats", F.lit(True)))
     if not len(crowded):
         return found
-
-    # Of blocks with very frequent anchors, every window repeats but the first of its kind, which partial sums find.
-    def crowded_blocks(hashes: Hashes, first: int, start, windows, before, anchor) -> list[np.ndarray]:
-        chosen = np.isin(anchor, crowded)
-        return [first + start[chosen], windows[chosen]]
-
-    def crowded_windows(hashes: Hashes, first: int, start, windows, before, anchor) -> list[np.ndarray]:
-        chosen = np.repeat(np.isin(anchor, crowded), windows)
-        return [first + np.flatnonzero(chosen), np.repeat(anchor, windows)[chosen], scrambled(hashes.all_of(span))[chosen]]
-
-    every = scan(texts, span, "place long, windows long", crowded_blocks).withColumn("repeats", F.lit(True))
-    kinds = scan(texts, span, "place long, anchor long, digest long", crowded_windows).groupBy("anchor", "digest")
-    firsts = kinds.agg(F.min(F.struct("id", "place")).alias("first")).select("first.*", F.lit(1).cast("long"), F.lit(False))
-    return found.unionAll(every).unionAll(firsts)
+    # Too many blocks for one task: each window goes its own way, and partial minima find the first of its kind.
+    strings = F.transform(F.sequence(F.lit(0), F.col("windows").cast("int") - 1), lambda i: F.struct(
+        (F.col("place") + i).alias("place"), F.sha2(F.substring(F.col("body"), i + 1, F.lit(span)), 256).alias("string")
+    ))
+    every = bodies.where("crowded").select("id", F.inline(strings))
+    firsts = every.groupBy("string").agg(F.min(F.struct("id", "place")).alias("first"))
+    return found.unionAll(firsts.select("first.*", F.lit(1).cast("long"), F.lit(False)))
 
 
 def by_id(texts: DataFrame, other: DataFrame, how: str) -> DataFrame:
