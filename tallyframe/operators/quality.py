@@ -7,13 +7,16 @@ bounded sample of failure cases ever reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.schema import CLEAN_TABLE_CONTRACT, LOCATION
+from tallyframe.functions.parsing import MISSING_TOKENS, is_missing
+from tallyframe.operators.reshape import day_cells, day_dates
+from tallyframe.schema import CLEAN_TABLE_CONTRACT, LOCATION, UNSPECIFIED
+from tallyframe.sources.feeds import WideFeed
 
 # Share of rows that must satisfy deaths <= confirmed, as a strict lower bound.
 PASS_RATIO_PERCENT = 99
@@ -91,6 +94,79 @@ def rule_report(clean: DataFrame) -> DataFrame:
     return exploded.select("rule", "failures", passed.alias("passed"))
 
 
+def rule_counts() -> dict[str, Column]:
+    """Rows that break each rule, as aggregates to take while a table is written."""
+    return {rule.name: F.count_if(rule.broken) for rule in row_rules()}
+
+
+def enforce_counts(rows: int, counts: dict[str, int], clean: DataFrame) -> None:
+    """Raise ``DataQualityError`` when ``rule_counts`` taken over ``rows`` rows break a rule; ``clean`` gives the examples."""
+    broken = {r.name: counts[r.name] for r in row_rules() if r.name != "deaths_le_confirmed" and counts[r.name]}
+    failures = counts["deaths_le_confirmed"]
+    if not (rows and (rows - failures) * 100 > rows * PASS_RATIO_PERCENT):
+        broken["deaths_le_confirmed"] = failures
+    if broken:
+        refuse(broken, clean)
+
+
+def unreadable(cell: Column, pattern: str, number: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """True for text that is neither missing nor a number: it must match the pattern and fit the type."""
+    digits = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).otherwise(cell) if number == "bigint" else cell
+    return ~is_missing(cell, tokens) & (~cell.rlike(pattern) | digits.try_cast(number).isNull())
+
+
+def _is_unreadable_count(cell: Column) -> Column:
+    return unreadable(cell, r"^-?[0-9]+(\.0)?\z", "bigint")
+
+
+def _is_unreadable_coordinate(cell: Column) -> Column:
+    return unreadable(cell, r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z", "double")
+
+
+def unreadable_cells(feed: WideFeed) -> DataFrame:
+    """One row per cell of a feed that holds neither a number nor a missing value.
+
+    Columns: feed, province_state, country_region, column_name, date (NULL for coordinates) and cell, all text as
+    published.  Cells are tested in the wide rows; only unreadable ones become rows.
+    """
+    province, country, *coordinates = feed.id_columns
+    entry = lambda name, date, cell: F.struct(name.alias("column_name"), date.alias("date"), cell.alias("cell"))
+    names = F.expr("array(" + ", ".join("'" + d.header.replace("'", "\\'") + "'" for d in feed.days) + ")")
+    places = F.transform(day_cells(feed), lambda cell, i: F.struct(i.alias("place"), cell.alias("cell")))
+    days = F.transform(
+        F.filter(places, lambda p: _is_unreadable_count(p["cell"])),
+        lambda p: entry(F.get(names, p["place"]), F.get(day_dates(feed.days), p["place"]), p["cell"]),
+    )
+    others = F.array(*[
+        F.when(_is_unreadable_coordinate(F.col(c)), entry(F.lit(c), F.lit(None).cast("date"), F.col(c))) for c in coordinates
+    ])
+    found = F.concat(F.filter(others, lambda cell: cell.isNotNull()), days) if feed.days else F.filter(others, lambda c: c.isNotNull())
+    return feed.frame.select(
+        F.lit(feed.name).alias("feed"), F.col(province).alias("province_state"), F.col(country).alias("country_region"), F.inline(found)
+    )
+
+
+class Watched:
+    """A feed whose unreadable cells are counted while something else reads it."""
+
+    def __init__(self, feed: WideFeed) -> None:
+        self.source, self.observation = feed, Observation()
+        bad = F.size(F.filter(day_cells(feed), _is_unreadable_count))
+        for column in feed.id_columns[2:]:
+            bad = bad + F.coalesce(_is_unreadable_coordinate(F.col(column)), F.lit(False)).cast("int")
+        self.feed = replace(feed, frame=feed.frame.observe(self.observation, F.sum(bad).alias("cells")))
+
+    def enforce(self) -> None:
+        """Raise ``DataQualityError`` if the finished read met such a cell; the error names up to 20 of them."""
+        count = self.observation.get["cells"] or 0
+        if count:
+            where = [
+                f"{r.feed}: {r.province_state or UNSPECIFIED}, {r.country_region}, {r.date or r.column_name}: {r.cell!r}"
+                for r in unreadable_cells(self.source).limit(SAMPLE_SIZE).collect()
+            ]
+            raise DataQualityError("\n".join([f"feeds not loaded, {count} unreadable cells in {self.source.name}:", *where]))
+
+
 def failure_rows(clean: DataFrame) -> DataFrame:
     """One row per clean-table row and row rule it breaks (repeats kept)."""
     rules = row_rules()
@@ -127,6 +203,11 @@ def checked_report(clean: DataFrame) -> DataFrame:
     broken = {r["rule"]: r["failures"] for r in rows if not r["passed"]}
     if not broken:
         return clean.sparkSession.createDataFrame(rows, report.schema)
+    refuse(broken, clean)
+
+
+def refuse(broken: dict[str, int], clean: DataFrame) -> None:
+    """Raise the gate's error for these rules and their broken rows."""
     ratio_failed = "deaths_le_confirmed" in broken
     cases = sum(n for rule, n in broken.items() if rule != "deaths_le_confirmed") + ratio_failed
     sample = failure_rows(clean)
@@ -180,23 +261,6 @@ def conform_report(df: DataFrame, contract: list[tuple[str, str]] = CLEAN_TABLE_
     return agg.select(F.inline(F.array(*rows)))
 
 
-def not_null_violations(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    """One row per column: rows where it is NULL, in one aggregation."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(model).alias("model"),
-                F.lit(c).alias("column_name"),
-                F.lit("not_null").alias("test"),
-                F.col(c).cast("bigint").alias("violations"),
-            )
-            for c in columns
-        ]
-    )
-    return agg.select(F.inline(entries))
-
-
 def unique_violations(df: DataFrame, model: str, column: str) -> DataFrame:
     """Number of non-NULL values of ``column`` held by more than one row."""
     dupes = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
@@ -208,21 +272,22 @@ def unique_violations(df: DataFrame, model: str, column: str) -> DataFrame:
     )
 
 
-def mart_tests(staging: DataFrame, country: DataFrame, global_: DataFrame) -> DataFrame:
-    """The post-build tests on the staging view and both daily tables."""
-    return (
-        not_null_violations(staging, "staging_daily", ["report_date", "country_region", "cumulative_confirmed", "cumulative_deaths"])
-        .unionByName(not_null_violations(country, "country_daily", ["report_date", "country_region", "cumulative_confirmed"]))
-        .unionByName(not_null_violations(global_, "global_daily", ["report_date"]))
-        .unionByName(unique_violations(global_, "global_daily", "report_date"))
-    )
+# Columns that must not be null in each published table.
+NOT_NULL = {
+    "staging_daily": ["report_date", "country_region", "cumulative_confirmed", "cumulative_deaths"],
+    "country_daily": ["report_date", "country_region", "cumulative_confirmed"],
+    "global_daily": ["report_date"],
+}
+TEST_RESULTS = "model string, column_name string, test string, violations bigint"
+
+
+def null_results(model: str, counts: dict[str, int]) -> list[tuple]:
+    """Results of a table's not-null tests from counts named ``null_<column>``; a count not given is 0."""
+    return [(model, column, "not_null", counts.get(f"null_{column}", 0)) for column in NOT_NULL[model]]
 
 
-def enforce_tests(results: DataFrame) -> list:
-    """Collect test results (a handful of rows) and raise if any has violations."""
-    rows = results.collect()
-    bad = [r for r in rows if r["violations"] > 0]
-    if bad:
-        detail = ", ".join(f"{r['model']}.{r['column_name']} {r['test']}={r['violations']}" for r in bad)
+def enforce_tests(results: list[tuple]) -> None:
+    """Raise ``DataQualityError`` if any test has violations."""
+    detail = ", ".join(f"{model}.{column} {test}={count}" for model, column, test, count in results if count)
+    if detail:
         raise DataQualityError(f"table tests failed: {detail}")
-    return rows

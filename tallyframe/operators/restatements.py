@@ -271,6 +271,14 @@ def _grid_overlay(feed_days: Sequence, own: DataFrame, other: DataFrame, winners
     return updated.unionByName(synthetic), extra
 
 
+def _of_countries(rows: DataFrame, countries: DataFrame | None) -> DataFrame:
+    """Rows of the listed countries, null matching null; all rows without a list."""
+    if countries is None:
+        return rows
+    listed = countries.select(F.col("country_region").alias("_listed"))
+    return rows.join(listed, F.col("country_region").eqNullSafe(F.col("_listed")), "left_semi")
+
+
 def apply_to_feeds(
     confirmed: WideFeed,
     deaths: WideFeed,
@@ -278,9 +286,12 @@ def apply_to_feeds(
     winners: DataFrame,
     flag_on: Sequence[str] = ("confirmed", "deaths"),
     block_days: int = series.BLOCK_DAYS,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Clean table with the winning restatements applied to both feeds.
 
+    With ``only``, a table of countries in ``country_region``, rows of other countries are left out while still wide.
+
     When both feeds list the same days, winners are written into the wide
     rows before the join, so the long table is built once and never shuffled;
     only winners off the day grid (or on locations no feed has) become extra
@@ -291,10 +302,9 @@ def apply_to_feeds(
     if not series.same_days(confirmed, deaths):
         c = overlay(reshape.long_values(confirmed, aliases, "cumulative_confirmed"), feed_winners(winners, "confirmed"), "cumulative_confirmed")
         d = overlay(reshape.long_values(deaths, aliases, "cumulative_deaths"), feed_winners(winners, "deaths"), "cumulative_deaths")
-        return series.split_day_changes(series.merge_long(c, d), flag_on).select(*CLEAN_COLUMNS)
+        return series.split_day_changes(_of_countries(series.merge_long(c, d), only), flag_on).select(*CLEAN_COLUMNS)
 
-    c_clean = reshape.clean_wide(confirmed, aliases)
-    d_clean = reshape.clean_wide(deaths, aliases)
+    c_clean, d_clean = (_of_countries(reshape.clean_wide(feed, aliases), only) for feed in (confirmed, deaths))
     c_wide, c_extra = _grid_overlay(confirmed.days, c_clean, d_clean, feed_winners(winners, "confirmed"))
     d_wide, d_extra = _grid_overlay(deaths.days, d_clean, c_clean, feed_winners(winners, "deaths"))
     extra = series.merge_long(

@@ -21,7 +21,7 @@ and its changes are taken per series and day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -327,13 +327,15 @@ def build_clean_table(
     tokens: tuple[str, ...] = MISSING_TOKENS,
     block_days: int = BLOCK_DAYS,
     reconcile: bool = False,
+    watch: Callable[[WideFeed], WideFeed] = lambda feed: feed,
 ) -> DataFrame:
     """Two wide feeds in, one long table with daily changes and a flag out.
 
     ``reconcile`` first joins locations that the feeds place at different coordinates.
+    ``watch`` may give another view of a feed, such as one that is observed, for the one time its cells are read.
     """
+    c, d = (clean_wide(watch(feed).in_date_order(), aliases, tokens) for feed in (confirmed, deaths))
     confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
-    c, d = clean_wide(confirmed, aliases, tokens), clean_wide(deaths, aliases, tokens)
     if reconcile:
         d = reconciled_coordinates(c, d)
     if same_days(confirmed, deaths):

@@ -190,6 +190,12 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.checked_report(Inputs(spark, data_dir).clean())
 
 
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of both feeds that hold neither a number nor a missing value."""
+    i = Inputs(spark, data_dir)
+    return quality.unreadable_cells(i.confirmed).unionByName(quality.unreadable_cells(i.deaths))
+
+
 def gate_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level failure cases of the quality rules."""
     return quality.failure_rows(Inputs(spark, data_dir).clean())
@@ -203,10 +209,9 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null and unique tests of the staging view and both daily tables; raises on a violation."""
     i = Inputs(spark, data_dir)
-    staged = i.staged()
-    country = build_country_daily(staged)
-    results = quality.mart_tests(staged, country, build_global_daily(country))
-    return spark.createDataFrame(quality.enforce_tests(results), results.schema)
+    *_, results = refresh.stage_tables(spark, i.confirmed, i.deaths, i.aliases)
+    quality.enforce_tests(results)
+    return spark.createDataFrame(results, quality.TEST_RESULTS)
 
 
 # Daily tables -------------------------------------------------------------
@@ -230,9 +235,10 @@ def country_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Rebuilt and stored as the published country table on every run; the
     result is read back from the stored version.
     """
-    layout = refresh.Layout()
-    staged = publish.publish(Inputs(spark, data_dir).country(), layout.marts_db, layout.country_table)
-    return spark.table(staged.version_name).select(*COUNTRY_COLUMNS)
+    i, layout = Inputs(spark, data_dir), refresh.Layout()
+    source = refresh.source_of(i.confirmed, i.deaths, i.aliases)
+    staged = publish.publish(i.country(), layout.marts_db, layout.country_table, source=source)
+    return staged.read(spark).select(*COUNTRY_COLUMNS)
 
 
 def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +250,7 @@ def global_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     country = country_daily(spark, data_dir)
     layout = refresh.Layout()
     staged = publish.publish(build_global_daily(country), layout.marts_db, layout.global_table)
-    return spark.table(staged.version_name).select(*GLOBAL_COLUMNS).orderBy("report_date")
+    return staged.read(spark).select(*GLOBAL_COLUMNS).orderBy("report_date")
 
 
 # Publishing ---------------------------------------------------------------
@@ -285,9 +291,17 @@ def backfill_country_range(
 
 
 def prune_published_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
-    """Refresh three times, keeping only the current and the previous version of each table."""
+    """Refresh three times into storage of its own, keeping only the last versions of each table."""
+    i, layout = Inputs(spark, data_dir), refresh.Layout.of_run()
+    stored = refresh.repeated_refresh(spark, i.confirmed, i.deaths, i.aliases, 3, layout, keep)
+    current = F.max(F.when(F.col("is_current"), F.col("row_count"))).alias("row_count")
+    return stored.groupBy("table_name").agg(F.count("*").cast("int").alias("versions"), current)
+
+
+def list_published_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh twice into storage of its own, and list all stored versions with size and age."""
     i = Inputs(spark, data_dir)
-    return refresh.repeated_refresh(spark, i.confirmed, i.deaths, i.aliases, keep=keep)
+    return refresh.repeated_refresh(spark, i.confirmed, i.deaths, i.aliases, 2, refresh.Layout.of_run())
 
 
 def feed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +310,7 @@ def feed_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name in ("confirmed", "deaths"):
         staged = publish.publish(i.landed(name).frame, "landed", f"{name}_feed")
-        feed = wide_feed(name, spark.table(staged.version_name))
+        feed = wide_feed(name, staged.read(spark))
         rows.append(feed.frame.select(F.lit(name).alias("feed"), *feed.id_columns, day_cells(feed).alias("cells")))
     return rows[0].unionByName(rows[1])
 
@@ -493,12 +507,13 @@ def apply_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     publish.publish(restatements.quarantined_messages(i.updates), "restatements", "update_quarantine")
     staged = publish.publish(i.updated_clean(), "raw", "raw_daily")
-    return spark.table(staged.version_name).select(*CLEAN_COLUMNS)
+    return staged.read(spark).select(*CLEAN_COLUMNS)
 
 
 def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country and global tables after restatements; the restated rows are built once for both."""
-    return refresh.publish_marts(spark, stage_daily(Inputs(spark, data_dir).updated_clean()))
+    """Country and global tables after restatements; countries without any keep their stored rows."""
+    i = Inputs(spark, data_dir)
+    return refresh.refresh_marts(spark, i.confirmed, i.deaths, i.aliases, i.updates)
 
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,19 +532,16 @@ def reconcile_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_country_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-days whose values change when restatements are applied."""
     i = Inputs(spark, data_dir)
-    before = i.country().select(
-        "country_region",
-        "report_date",
-        F.col("cumulative_confirmed").alias("confirmed_before"),
-        F.col("cumulative_deaths").alias("deaths_before"),
-        F.struct("cumulative_confirmed", "cumulative_deaths", "new_confirmed", "new_deaths", "had_data_correction").alias("_b"),
-    )
-    after = build_country_daily(stage_daily(i.updated_clean())).select(
-        "country_region",
-        "report_date",
-        F.col("cumulative_confirmed").alias("confirmed_after"),
-        F.col("cumulative_deaths").alias("deaths_after"),
-        F.struct("cumulative_confirmed", "cumulative_deaths", "new_confirmed", "new_deaths", "had_data_correction").alias("_a"),
+    touched = refresh.stored_countries(refresh.restated_countries(i.updates, i.aliases))
+    stored = refresh.base_country_table(spark, i.confirmed, i.deaths, i.aliases).join(touched, "country_region", "left_semi")
+    restated = refresh.restated_country_rows(i.confirmed, i.deaths, i.aliases, i.updates, touched)
+    compared = F.struct("cumulative_confirmed", "cumulative_deaths", "new_confirmed", "new_deaths", "had_data_correction")
+    before, after = (
+        rows.select(
+            "country_region", "report_date", F.col("cumulative_confirmed").alias(f"confirmed_{when}"),
+            F.col("cumulative_deaths").alias(f"deaths_{when}"), compared.alias(f"_{when[0]}"),
+        )
+        for rows, when in ((stored, "before"), (restated, "after"))
     )
     joined = before.join(after, ["country_region", "report_date"], "full")
     change = (

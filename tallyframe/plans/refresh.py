@@ -7,12 +7,11 @@ The refresh runs as one Spark application:
 2. Build the clean table and write it once, as an unpublished version of the
    raw table.  Everything after reads those files, so the feeds are unpivoted,
    joined and windowed exactly once and the lineage is cut.
-3. Run the quality gate on the written rows (one aggregation).  A failure
-   raises before anything is published.
+3. Check what was counted during that write: cells that hold neither a number nor a missing
+   value, and rows that break a quality rule.  A failure raises before anything is published.
 4. Build the country and global tables from the new rows as unpublished
-   versions and run the table tests on them.
-5. Only then repoint the raw table, the staging view and both daily tables; if one
-   of them fails, all return to the versions before.
+   versions, again counting what the table tests need while they are written.
+5. Only then publish the raw table, the staging view over it and both daily tables, all in one statement.
 
 Readers therefore see either the previous complete tables or the new ones.
 Every run replaces all history, so a retry or a second run on the same input
@@ -24,15 +23,17 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import quality
+from tallyframe.operators import quality, restatements
 from tallyframe.operators.rollup import country_daily, global_daily, stage_daily
 from tallyframe.operators.series import build_clean_table, same_days
 from tallyframe.plans import publish
-from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS, STAGING_COLUMNS
+from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS
+from tallyframe.session import checkpoint_dir, run_id
 from tallyframe.sources.feeds import WideFeed
 
 
@@ -48,6 +49,12 @@ class Layout:
     country_table: str = "country_daily"
     global_table: str = "global_daily"
 
+    @classmethod
+    def of_run(cls) -> Layout:
+        """Databases of their own for one run."""
+        run = run_id()
+        return cls(raw_db=f"raw_{run}", staging_db=f"staging_{run}", marts_db=f"marts_{run}")
+
 
 def staging_view_sql(layout: Layout) -> str:
     """The staging view over the published raw table."""
@@ -73,27 +80,62 @@ def refresh_tables(
     flag_on: Sequence[str] = ("confirmed", "deaths"),
 ) -> tuple[publish.StagedTable, publish.StagedTable, publish.StagedTable]:
     """Run the full refresh; return the published raw, country and global versions."""
-    clean = build_clean_table(confirmed, deaths, aliases, flag_on)
-    raw = publish.stage(clean, layout.raw_db, layout.raw_table, sort_within=("country_region", "province_state", "date"))
-    written = spark.table(raw.version_name).select(*CLEAN_COLUMNS)
-    quality.enforce(written)
-
-    staged_rows = stage_daily(written)
-    country = publish.stage(country_daily(staged_rows), layout.marts_db, layout.country_table)
-    country_df = spark.table(country.version_name).select(*COUNTRY_COLUMNS)
-    global_ = publish.stage(global_daily(country_df), layout.marts_db, layout.global_table)
-    global_df = spark.table(global_.version_name).select(*GLOBAL_COLUMNS)
-    quality.enforce_tests(quality.mart_tests(staged_rows.select(*STAGING_COLUMNS), country_df, global_df))
-
-    views = [(t.database, t.table) for t in (raw, country, global_)] + [(layout.staging_db, layout.staging_view)]
-    with publish.all_or_nothing(spark, views):
-        publish.promote(spark, raw)
-        publish.publish_view(spark, layout.staging_db, layout.staging_view, staging_view_sql(layout))
-        publish.promote(spark, country)
-        publish.promote(spark, global_)
+    raw, country, global_, tests = stage_tables(spark, confirmed, deaths, aliases, layout, flag_on)
+    quality.enforce_tests(tests)
+    publish.promote(spark, raw, country, global_)
+    publish.publish_view(spark, layout.staging_db, layout.staging_view, staging_view_sql(layout))
     return raw, country, global_
 
 
+def stage_tables(
+    spark: SparkSession,
+    confirmed: WideFeed,
+    deaths: WideFeed,
+    aliases: DataFrame,
+    layout: Layout = Layout(),
+    flag_on: Sequence[str] = ("confirmed", "deaths"),
+) -> tuple[publish.StagedTable, publish.StagedTable, publish.StagedTable, list[tuple]]:
+    """Build, check and write all tables without publishing them; also return the table tests' results.
+
+    The feeds are read once.
+    """
+    watched = [quality.Watched(feed) for feed in (confirmed, deaths)]
+    clean = build_clean_table(confirmed, deaths, aliases, flag_on, watch=lambda feed: watched[feed is deaths].feed)
+    raw = publish.stage(
+        clean, layout.raw_db, layout.raw_table, sort_within=("country_region", "province_state", "date"), counts=quality.rule_counts()
+    )
+    for feed in watched:
+        feed.enforce()
+    written = raw.read(spark).select(*CLEAN_COLUMNS)
+    quality.enforce_counts(raw.rows, raw.counts, written)
+
+    nulls = lambda columns: {f"null_{c}": F.count_if(F.col(c).isNull()) for c in columns}
+    source = source_of(confirmed, deaths, aliases)
+    country = country_daily(stage_daily(written))
+    country = publish.stage(country, layout.marts_db, layout.country_table, counts=nulls(quality.NOT_NULL["country_daily"]), source=source)
+    global_ = global_daily(country.read(spark).select(*COUNTRY_COLUMNS))
+    global_ = publish.stage(global_, layout.marts_db, layout.global_table, counts=nulls(quality.NOT_NULL["global_daily"]))
+    # The staging view turns missing counts into zeros, so only its day and country can be null.
+    staging = {"null_report_date": raw.counts["not_null:date"], "null_country_region": raw.counts["not_null:country_region"]}
+    repeated_days = quality.unique_violations(global_.read(spark), "global_daily", "report_date").collect()
+    return raw, country, global_, [
+        *quality.null_results("staging_daily", staging), *quality.null_results("country_daily", country.counts),
+        *quality.null_results("global_daily", global_.counts), *[tuple(r) for r in repeated_days],
+    ]
+
+
+def source_of(confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame) -> str:
+    """A name for the state of the feeds' files and the aliases; empty when the feeds are not read from files."""
+    parts = []
+    for feed in (confirmed, deaths):
+        if not feed.frame.inputFiles():
+            return ""
+        files = feed.frame.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+    parts.append(aliases.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+    return sha256(str(parts).encode()).hexdigest()[:12]
+
+
 def daily_refresh(
     spark: SparkSession,
     confirmed: WideFeed,
@@ -114,27 +156,18 @@ def daily_refresh(
 
 
 def repeated_refresh(
-    spark: SparkSession,
-    confirmed: WideFeed,
-    deaths: WideFeed,
-    aliases: DataFrame,
-    runs: int = 3,
-    keep: int = 2,
-    layout: Layout = Layout(),
+    spark: SparkSession, confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, runs: int, layout: Layout, keep: int | None = None
 ) -> DataFrame:
-    """Refresh ``runs`` times, each time dropping all but the last ``keep`` versions.
+    """Refresh ``runs`` times and list the stored versions of each table.
 
-    Returns the stored versions and the visible rows of each table.
+    With ``keep``, all but the last so many versions are removed after every run.
     """
     for _ in range(runs):
         tables = refresh_tables(spark, confirmed, deaths, aliases, layout)
-        for table in tables:
+        for table in tables if keep else ():
             publish.prune(spark, table.name, keep)
-    counts = [
-        (t.table, publish.stored_versions(spark, t.database, t.table), publish.read(spark, t.database, t.table).count())
-        for t in tables
-    ]
-    return spark.createDataFrame(counts, "table_name string, versions int, row_count bigint")
+    lists = [publish.stored_releases(spark, table) for table in tables]
+    return lists[0].unionByName(lists[1]).unionByName(lists[2])
 
 
 def full_refresh_table(clean: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -151,18 +184,14 @@ def write_by_month(clean: DataFrame, database: str = "raw", table: str = "raw_da
     date, so Parquet statistics let readers skip row groups by day as well.
     """
     with_month = clean.withColumn("month_start", F.trunc(F.col("date"), "month"))
+    parts = f"{table}_partitions"
     staged = publish.publish(
-        with_month.hint("rebalance", "month_start"),
-        database,
-        table,
-        partition_by=("month_start",),
-        columns=CLEAN_COLUMNS,
-        sort_within=("date",),
+        with_month.hint("rebalance", "month_start"), database, parts, partition_by=("month_start",), sort_within=("date",)
     )
     spark = clean.sparkSession
-    publish.publish_view(spark, database, f"{table}_partitions", f"SELECT * FROM `{database}`.`{staged.version}`")
+    publish.publish_view(spark, database, table, f"SELECT {', '.join(CLEAN_COLUMNS)} FROM `{database}`.`{parts}`")
     return (
-        spark.table(staged.version_name)
+        staged.read(spark)
         .groupBy("month_start")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
@@ -221,12 +250,57 @@ def backfill_country_range(
     else:
         patched = country_daily(stage_daily(build_clean_table(confirmed, deaths, aliases)))
     staged = publish.publish(patched, layout.marts_db, layout.country_table)
-    return spark.table(staged.version_name).where(in_range).select(*COUNTRY_COLUMNS)
+    return staged.read(spark).where(in_range).select(*COUNTRY_COLUMNS)
+
 
+def restated_countries(updates: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Countries that a valid message names."""
+    return restatements.keyed(restatements.valid_messages(updates), aliases).select("country_region").distinct()
 
-def publish_marts(spark: SparkSession, staged_rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """Publish both daily tables from staging rows that are built once; return the country table."""
-    country = publish.publish(country_daily(staged_rows), layout.marts_db, layout.country_table)
-    stored = spark.table(country.version_name).select(*COUNTRY_COLUMNS)
-    publish.publish(global_daily(stored), layout.marts_db, layout.global_table)
-    return stored
+
+def restated_country_rows(
+    confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, updates: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """Country rows with the winning restatements applied, for the touched countries alone.
+
+    Other countries' wide rows are left out before their days are exploded.
+    """
+    winners = restatements.latest_update_values(updates, aliases)
+    rows = restatements.apply_to_feeds(confirmed, deaths, aliases, winners, only=touched)
+    return country_daily(stage_daily(rows))
+
+
+def base_country_table(
+    spark: SparkSession, confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, layout: Layout = Layout()
+) -> DataFrame:
+    """The country table of these feeds without restatements: a stored version if there is one, else a new one."""
+    source = source_of(confirmed, deaths, aliases)
+    stored = publish.find(spark, layout.marts_db, layout.country_table, source) if source else None
+    if stored is None:
+        rows = country_daily(stage_daily(build_clean_table(confirmed, deaths, aliases)))
+        stored = publish.stage(rows, layout.marts_db, layout.country_table, source=source)
+    return stored.read(spark).select(*COUNTRY_COLUMNS)
+
+
+def refresh_marts(
+    spark: SparkSession, confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, updates: DataFrame, layout: Layout = Layout()
+) -> DataFrame:
+    """Bring both daily tables up to date with the landed restatements; return the country table.
+
+    Only countries that a valid message touches are built again; all others keep their stored
+    rows.  Both tables are published in one statement.
+    """
+    touched = stored_countries(restated_countries(updates, aliases))
+    same = F.col("country_region").eqNullSafe(F.col("touched"))
+    kept = base_country_table(spark, confirmed, deaths, aliases, layout).join(touched.toDF("touched"), same, "left_anti")
+    fresh = restated_country_rows(confirmed, deaths, aliases, updates, touched)
+    country = publish.stage(kept.unionByName(fresh), layout.marts_db, layout.country_table)
+    rows = country.read(spark).select(*COUNTRY_COLUMNS)
+    publish.promote(spark, country, publish.stage(global_daily(rows), layout.marts_db, layout.global_table))
+    return rows
+
+
+def stored_countries(countries: DataFrame) -> DataFrame:
+    """The list of countries, computed once and kept as a checkpoint."""
+    checkpoint_dir(countries.sparkSession)
+    return countries.checkpoint()

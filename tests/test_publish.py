@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators import quality, restatements
 from tallyframe.operators.quality import DataQualityError
+from tallyframe.operators.rollup import country_daily, global_daily, stage_daily
 from tallyframe.plans import publish, refresh
 from tallyframe.plans.jobs import Inputs
 from tests.helpers import aliases, feed
@@ -99,26 +101,80 @@ def _tiny_feeds(spark, confirmed: int):
     )
 
 
-def test_failure_between_view_swaps_restores_every_view(spark, monkeypatch):
-    layout = refresh.Layout(raw_db="swap_raw", staging_db="swap_staging", marts_db="swap_marts")
+@pytest.mark.parametrize("statement", range(12))
+def test_a_stop_between_any_two_statements_leaves_one_release(spark, monkeypatch, statement):
+    layout = refresh.Layout.of_run()
     refresh.daily_refresh(spark, *_tiny_feeds(spark, 6), layout)
-    promote = publish.promote
+    run, calls = type(spark).sql, []
 
-    def failing(session, staged):
-        if staged.table == layout.country_table:
-            raise RuntimeError("made-up failure between two view swaps")
-        promote(session, staged)
+    def stopping(session, query, *args, **kwargs):
+        if len(calls) == statement:
+            raise KeyboardInterrupt("made-up stop of the process")
+        if query.startswith(("CREATE OR REPLACE", "ALTER")):
+            calls.append(query)
+        return run(session, query, *args, **kwargs)
 
-    monkeypatch.setattr(publish, "promote", failing)
-    with pytest.raises(RuntimeError):
+    monkeypatch.setattr(type(spark), "sql", stopping)
+    try:
         refresh.daily_refresh(spark, *_tiny_feeds(spark, 9), layout)
-    assert spark.table("swap_raw.raw_daily").agg(F.max("cumulative_confirmed")).first()[0] == 6
-    assert spark.table("swap_staging.staging_daily").agg(F.max("cumulative_confirmed")).first()[0] == 6
-    assert spark.table("swap_marts.country_daily").agg(F.max("cumulative_confirmed")).first()[0] == 6
-
-
-def test_repeated_refresh_keeps_two_versions(spark):
-    layout = refresh.Layout(raw_db="keep_raw", staging_db="keep_staging", marts_db="keep_marts")
-    refresh.daily_refresh(spark, *_tiny_feeds(spark, 6), layout)
-    counts = refresh.repeated_refresh(spark, *_tiny_feeds(spark, 7), layout=layout).collect()
-    assert {tuple(r) for r in counts} == {("raw_daily", 2, 2), ("country_daily", 2, 2), ("global_daily", 2, 2)}
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.setattr(type(spark), "sql", run)
+    largest = {
+        spark.table(f"{database}.{table}").agg(F.max(column)).first()[0]
+        for database, table, column in (
+            (layout.raw_db, "raw_daily", "cumulative_confirmed"), (layout.staging_db, "staging_daily", "cumulative_confirmed"),
+            (layout.marts_db, "country_daily", "cumulative_confirmed"), (layout.marts_db, "global_daily", "global_cumulative_confirmed"),
+        )
+    }
+    assert largest in ({6}, {9})
+
+
+def test_readers_scan_one_release(spark):
+    for last in (1, 2, 3):
+        staged = publish.publish(spark.range(last), "pub_scan", "numbers")
+    plan = publish.read(spark, "pub_scan", "numbers")._jdf.queryExecution().executedPlan().toString()
+    assert f"release#" in plan and f"= {staged.release})" in plan.split("PartitionFilters: [")[1]
+    publish.publish(spark.range(4).withColumn("more", F.lit(1)), "pub_scan", "numbers")
+    assert publish.read(spark, "pub_scan", "numbers").columns == ["id", "more"]
+
+
+def test_versions_are_listed_and_pruned(spark):
+    layout = refresh.Layout.of_run()
+    listed = refresh.repeated_refresh(spark, *_tiny_feeds(spark, 6), 2, layout).collect()
+    assert {(r.table_name, r.version_rank, r.is_current, r.row_count) for r in listed} == {
+        (table, rank, rank == 1, 2) for table in ("raw_daily", "country_daily", "global_daily") for rank in (1, 2)
+    }
+    assert all(r.size_bytes > 0 for r in listed)
+    kept = refresh.repeated_refresh(spark, *_tiny_feeds(spark, 7), 3, layout, keep=2).collect()
+    assert sorted((r.table_name, r.version_rank) for r in kept) == [
+        (table, rank) for table in ("country_daily", "global_daily", "raw_daily") for rank in (1, 2)
+    ]
+
+
+def test_unreadable_cells_stop_the_refresh(spark):
+    layout, headers = refresh.Layout.of_run(), ["d_1_1_20", "d_1_2_20"]
+    # Made-up cells that hold no number.
+    cells = [("p", "A", "1.0", "x1", "5", "abc"), ("q", "B", "1e1", " 2", "1.5", "7.0"), ("r", "C", "NaN", "", "NA", "99999999999999999999")]
+    confirmed = feed(spark, "confirmed", headers, cells)
+    deaths = feed(spark, "deaths", headers, [("p", "A", 1.0, 1.0, -1, None)])
+    found = {(r.country_region, r.column_name, r.date, r.cell) for r in quality.unreadable_cells(confirmed).collect()}
+    one, two = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    assert found == {
+        ("A", "lon", None, "x1"), ("A", "d_1_2_20", two, "abc"), ("B", "lon", None, " 2"), ("B", "d_1_1_20", one, "1.5"),
+        ("C", "d_1_2_20", two, "99999999999999999999"),
+    }
+    assert quality.unreadable_cells(deaths).count() == 0
+    with pytest.raises(DataQualityError, match="(?s)5 unreadable cells in confirmed.*confirmed: p, A, 2020-01-02: 'abc'"):
+        refresh.daily_refresh(spark, confirmed, deaths, aliases(spark), layout)
+    assert not publish.table_exists(spark, layout.raw_db, layout.raw_table)
+
+
+def test_partial_refresh_equals_a_full_one(spark, small_dir):
+    i, layout = Inputs(spark, small_dir), refresh.Layout.of_run()
+    some = i.updates.where(F.col("country_region").isin("US", "France", "Atlantis") | F.col("country_region").isNull())
+    partial = refresh.refresh_marts(spark, i.confirmed, i.deaths, i.aliases, some, layout)
+    winners = restatements.latest_update_values(some, i.aliases)
+    full = country_daily(stage_daily(restatements.apply_to_feeds(i.confirmed, i.deaths, i.aliases, winners)))
+    assert partial.exceptAll(full).isEmpty() and full.exceptAll(partial).isEmpty()
+    assert spark.table(f"{layout.marts_db}.global_daily").exceptAll(global_daily(full)).isEmpty()
