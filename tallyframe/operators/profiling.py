@@ -137,14 +137,14 @@ def location_coverage(confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame)
 def duplicate_locations(feed: WideFeed, aliases: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Cleaned locations held by more than one row of a feed.
 
-    ``identical`` compares the rows' full text: the smallest and largest row
-    of a group are equal exactly when all its rows are.
+    ``identical`` compares SHA-256 digests of the rows' full text, so the many day
+    columns stay where they are read.
     """
     p, c, lat, lon = feed.id_columns
     raw = F.expr("struct(" + ", ".join(quote(name) for name in feed.frame.columns) + ")")
     cleaned = with_canonical_country(
         feed.frame.select(
-            raw.alias("_raw"),
+            F.sha2(F.to_json(raw), 256).alias("_raw"),
             fill_province(F.col(p)).alias("province_state"),
             F.col(c).alias("country_region"),
             parse_coordinate(F.col(lat), tokens).alias("latitude"),

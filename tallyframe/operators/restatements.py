@@ -21,6 +21,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.parsing import parse_count
 from tallyframe.functions.rates import utc_date
 from tallyframe.operators import reshape, series
 from tallyframe.operators.reshape import CELLS, day_dates, fill_province, with_canonical_country
@@ -185,33 +186,28 @@ def feed_winners(winners: DataFrame, feed: str) -> DataFrame:
     return winners.where(F.col("feed") == feed)
 
 
-def restatement_effects(long_values: DataFrame, winners: DataFrame, value: str) -> DataFrame:
+def restatement_effects(feed: WideFeed, aliases: DataFrame, winners: DataFrame) -> DataFrame:
     """Per winning key of one feed: whether it adds a row, changes one, or neither.
 
-    The feed's rows are first reduced to one row per key (count, NULLs, smallest
-    and largest value), so copies of a location cost nothing in the join.
+    Winners are gathered by location, at most one per day, and compared with the cells at their days'
+    places in the feed's wide rows.  So what is exploded grows with the messages, not with the feed's days.
     """
-    keys = [*LOCATION, "date"]
-    per_key = long_values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col(value).isNull()).alias("_nulls"),
-        F.min(value).alias("_lo"),
-        F.max(value).alias("_hi"),
-    )
-    pk = per_key.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_n", "_nulls", "_lo", "_hi")
-    fk = [f"_f_{k}" for k in keys]
-    w = winners.withColumnRenamed("report_date", "date")
-    joined = w.join(pk, _null_safe(keys, fk), "left")
-    cum = F.col("cumulative")
-    differs = F.when(
-        cum.isNull(), F.col("_nulls") < F.col("_n")
-    ).otherwise((F.col("_nulls") > 0) | (F.col("_lo") != cum) | (F.col("_hi") != cum))
-    return joined.select(
-        "feed",
-        "country_region",
-        F.col("_n").isNull().alias("is_new"),
-        (F.col("_n").isNotNull() & differs).alias("is_changed"),
-    )
+    days = day_dates(feed.days)
+    wanted = winners.groupBy("feed", *LOCATION).agg(F.collect_list(F.struct("report_date", "cumulative")).alias("_wanted"))
+    rows = reshape.clean_wide(feed, aliases).select(*[F.col(k).alias(f"_f_{k}") for k in LOCATION], CELLS)
+    joined = wanted.join(rows, _null_safe(LOCATION, [f"_f_{k}" for k in LOCATION]), "left")
+
+    def compared(winner: Column) -> Column:
+        place = F.array_position(days, winner["report_date"]).cast("int")
+        value = parse_count(F.get(CELLS, place - 1))
+        known = F.col(CELLS).isNotNull() & (place > 0)
+        changed = known & ~value.eqNullSafe(winner["cumulative"])
+        return F.struct(winner["report_date"].alias("report_date"), known.alias("known"), changed.alias("changed"))
+
+    effects = joined.select("feed", *LOCATION, F.inline(F.transform("_wanted", compared)))
+    # A location on several rows of the feed changes when any of them does.
+    per_key = effects.groupBy("feed", *LOCATION, "report_date").agg(F.bool_or("known").alias("known"), F.bool_or("changed").alias("is_changed"))
+    return per_key.select("feed", "country_region", (~F.col("known")).alias("is_new"), "is_changed")
 
 
 def restatement_summary(effects: DataFrame) -> DataFrame:

@@ -215,17 +215,18 @@ def explode_blocks(
     partitions: int,
     tokens: tuple[str, ...] = MISSING_TOKENS,
     block_days: int = BLOCK_DAYS,
+    carry: int = 1,
 ) -> DataFrame:
     """Long rows of wide rows, partitioned by series and block of days.
 
     ``days`` ascend.  Every wide row is cut into blocks of ``block_days`` cells before it is
-    shuffled, and each block also carries the day before its first.  So a window
+    shuffled, and each block also carries the ``carry`` days before its first (the day before, by default).  So a window
     over a series and block (``_block``, the index of its first day) sees all it needs, however
     many rows the series has.  Carried rows are marked ``_carried``.
     """
     starts = F.array(*[F.lit(i) for i in range(0, len(days), block_days)]).cast("array<int>")
     blocks = wide.select(*LOCATION, *[c for c, _ in cells], F.explode(starts).alias("_block"))
-    first = F.greatest(F.col("_block"), F.lit(1))
+    first = F.greatest(F.col("_block") + 1 - carry, F.lit(1))
     length = F.col("_block") + block_days + 1 - first
     cut = blocks.select(*LOCATION, "_block", *[F.slice(c, first, length).alias(c) for c, _ in cells])
     rows = cut.repartition(partitions, *SERIES_KEYS, "_block").select(
@@ -236,7 +237,7 @@ def explode_blocks(
         "date",
         *[parse_count(F.col(c)[F.col("_pos")], tokens).alias(name) for c, name in cells],
         "_block",
-        ((F.col("_block") > 0) & (F.col("_pos") == 0)).alias("_carried"),
+        (F.col("_pos") < F.col("_block") + 1 - first).alias("_carried"),
     )
 
 
@@ -319,6 +320,26 @@ def changes_from_wide(
     return with_daily_changes(rows, flag_on, (*SERIES_KEYS, "_block")).where(~F.col("_carried")).drop("_block", "_carried")
 
 
+def changes_with_history(
+    confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, history: int, block_days: int = 4 * BLOCK_DAYS
+) -> DataFrame:
+    """Clean-table rows in blocks of days that each also hold the ``history`` days before them.
+
+    Columns besides the clean table's: ``_block`` and ``_carried``, true on rows that belong to an earlier block.
+    The rows are partitioned by series and block, so a window over a location and block that reaches
+    back ``history`` days needs no further shuffle.  Both feeds must list the same days.
+    """
+    confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
+    wide = join_wide(clean_wide(confirmed, aliases), clean_wide(deaths, aliases))
+    partitions = exploded_partitions(confirmed.frame, deaths.frame, days=len(confirmed.days))
+    cells = [("_c_cells", "cumulative_confirmed"), ("_d_cells", "cumulative_deaths")]
+    rows = explode_blocks(wide, confirmed.days, cells, partitions, block_days=block_days, carry=history + 1)
+    changed = with_daily_changes(rows, keys=(*SERIES_KEYS, "_block"))
+    # The first carried day only serves the changes of the next.
+    first = F.get(day_dates(confirmed.days), F.col("_block") - history - 1)
+    return changed.where(first.isNull() | (F.col("date") > first))
+
+
 def build_clean_table(
     confirmed: WideFeed,
     deaths: WideFeed,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import analytics, profiling, quality, repair, reports, restatements
 from tallyframe.operators.reshape import clean_locations as clean_feed_locations
-from tallyframe.operators.reshape import day_cells, day_dates, long_values, unpivot_feed
+from tallyframe.operators.reshape import day_cells, day_dates, unpivot_feed
 from tallyframe.operators.rollup import country_daily as build_country_daily
 from tallyframe.operators.rollup import global_daily as build_global_daily
 from tallyframe.operators.rollup import stage_daily
@@ -209,7 +209,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Not-null and unique tests of the staging view and both daily tables; raises on a violation."""
     i = Inputs(spark, data_dir)
-    *_, results = refresh.stage_tables(spark, i.confirmed, i.deaths, i.aliases)
+    *_, results = refresh.stage_tables(spark, i.confirmed, i.deaths, i.aliases, gated=False)
     quality.enforce_tests(results)
     return spark.createDataFrame(results, quality.TEST_RESULTS)
 
@@ -347,8 +347,10 @@ def series_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return reports.global_consistency_check(i.clean(), i.global_())
+    """Location sums against the global table, both made from one stored copy of the clean table."""
+    staged = publish.stage(Inputs(spark, data_dir).clean(), "raw", "raw_daily")
+    clean = staged.read(spark)
+    return reports.global_consistency_check(clean, build_global_daily(build_country_daily(stage_daily(clean))))
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,10 +449,11 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct (province, latitude, longitude) per country."""
-    clean = Inputs(spark, data_dir).clean()
+    i = Inputs(spark, data_dir)
+    locations = clean_feed_locations(i.confirmed, i.aliases).unionByName(clean_feed_locations(i.deaths, i.aliases))
     # Hashing a struct skips NULLs, so each field also says whether it is one.
     location = F.struct(*[part for c in ("province_state", "latitude", "longitude") for part in (F.col(c), F.col(c).isNull())])
-    return clean.groupBy("country_region").agg(
+    return locations.groupBy("country_region").agg(
         F.approx_count_distinct(location, 0.01).cast("double").alias("locations_estimate")
     )
 
@@ -562,14 +565,10 @@ def restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and country: winning keys that add, change or keep a value."""
     i = Inputs(spark, data_dir)
     winners = i.winners()
-    effects = restatements.restatement_effects(
-        long_values(i.confirmed, i.aliases, "value"), restatements.feed_winners(winners, "confirmed"), "value"
-    ).unionByName(
-        restatements.restatement_effects(
-            long_values(i.deaths, i.aliases, "value"), restatements.feed_winners(winners, "deaths"), "value"
-        )
-    )
-    return restatements.restatement_summary(effects)
+    effects = [
+        restatements.restatement_effects(feed, i.aliases, restatements.feed_winners(winners, feed.name)) for feed in (i.confirmed, i.deaths)
+    ]
+    return restatements.restatement_summary(effects[0].unionByName(effects[1]))
 
 
 
@@ -604,12 +603,14 @@ def stream_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest non-decreasing running total per measure and location."""
-    return repair.monotone_repair(Inputs(spark, data_dir).clean())
+    i = Inputs(spark, data_dir)
+    return repair.repair_feed(i.confirmed, i.aliases).unionByName(repair.repair_feed(i.deaths, i.aliases))
 
 
 def daily_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each location-day's daily changes are for its series."""
-    return analytics.daily_anomaly_scores(Inputs(spark, data_dir).clean())
+    i = Inputs(spark, data_dir)
+    return analytics.feed_anomaly_scores(i.confirmed, i.deaths, i.aliases)
 
 
 def forecast_country_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:

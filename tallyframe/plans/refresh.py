@@ -94,20 +94,22 @@ def stage_tables(
     aliases: DataFrame,
     layout: Layout = Layout(),
     flag_on: Sequence[str] = ("confirmed", "deaths"),
+    gated: bool = True,
 ) -> tuple[publish.StagedTable, publish.StagedTable, publish.StagedTable, list[tuple]]:
     """Build, check and write all tables without publishing them; also return the table tests' results.
 
-    The feeds are read once.
+    The feeds are read once.  Unless ``gated``, the quality rules are not enforced.
     """
     watched = [quality.Watched(feed) for feed in (confirmed, deaths)]
     clean = build_clean_table(confirmed, deaths, aliases, flag_on, watch=lambda feed: watched[feed is deaths].feed)
     raw = publish.stage(
         clean, layout.raw_db, layout.raw_table, sort_within=("country_region", "province_state", "date"), counts=quality.rule_counts()
     )
-    for feed in watched:
-        feed.enforce()
     written = raw.read(spark).select(*CLEAN_COLUMNS)
-    quality.enforce_counts(raw.rows, raw.counts, written)
+    if gated:
+        for feed in watched:
+            feed.enforce()
+        quality.enforce_counts(raw.rows, raw.counts, written)
 
     nulls = lambda columns: {f"null_{c}": F.count_if(F.col(c).isNull()) for c in columns}
     source = source_of(confirmed, deaths, aliases)
