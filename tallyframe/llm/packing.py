@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -54,13 +56,14 @@ def best_fit(lengths: np.ndarray, max_tokens: int, max_documents: int, max_atten
 
 def pack_pieces(
     pieces: DataFrame, max_tokens: int = 2048, max_documents: int | None = None, max_attention: float | None = None,
-    weights: tuple = (1.0, 0.01, 0.01), length_col: str = "length",
+    weights: tuple = (1.0, 0.01, 0.01), length_col: str = "length", order_col: str | None = None,
 ) -> DataFrame:
     """Assign pieces of at most ``max_tokens`` tokens to as few sequences as can be.
 
     Adds ``sequence_id`` and ``offset``; a sequence's pieces follow each other without gaps from 0.
     Without further limits, a sequence holds any number of documents and any attention cost that its
     tokens allow.  Pieces are dealt to groups at random, and each group is packed by ``best_fit``.
+    With ``order_col``, groups are ranges of that column instead, and sequence numbers follow them.
     Repeated rows are packed as often as they occur.  A piece longer than any
     capacity raises an error; null lengths count as 0.  Columns named ``sequence_id``, ``offset`` or
     ``group`` are replaced.
@@ -72,13 +75,22 @@ def pack_pieces(
         raise ValueError(f"a piece has {longest} tokens; cut pieces to the sequence's capacity first")
     groups = max(1, math.ceil((tokens or 0) / GROUP_TOKENS), math.ceil(count / GROUP_PIECES))
 
-    def pack(group: pa.Table) -> pa.Table:
+    def placed(group: pa.Table, number: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
         sequence, offset = best_fit(group[length_col].to_numpy().astype(np.int64), *limits, weights)
-        ids = sequence * groups + group["group"][0].as_py()
-        packed = group.drop_columns("group")
-        return packed.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset))
+        return group.append_column("sequence_id", pa.array(number(sequence))).append_column("offset", pa.array(offset))
+
+    def pack(group: pa.Table) -> pa.Table:
+        return placed(group.drop_columns("group"), lambda sequence: sequence * groups + group["group"][0].as_py())
+
+    def pack_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            before = TaskContext.get().partitionId() << 32
+            yield from placed(pa.Table.from_batches(rows), lambda sequence: before + sequence).to_batches()
 
     kept = pieces.drop("sequence_id", "offset", "group")
     schema = StructType([*kept.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    if order_col:
+        return kept.repartitionByRange(groups, order_col).mapInArrow(pack_range, schema)
     dealt = kept.withColumn("group", F.floor(F.rand(17) * groups).cast("long"))
     return dealt.groupBy("group").applyInArrow(pack, schema)

@@ -65,15 +65,37 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, and its source's target."""
-    scheduled = mixing.schedule(documents(spark, sf_dir).select("doc_id", "source", "text"))
+    sizes = documents(spark, sf_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    scheduled = mixing.schedule(sizes, size=F.col("words"))
     return scheduled.select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "times"
     )
 
 
+def stored_order(docs: DataFrame) -> DataFrame:
+    """Add ``position``: where each row stands in the Parquet files that the table is read from.
+
+    Files of one table are numbered in the order of the partitions that were written.
+    """
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).try_cast("long")
+    return docs.select("*", (F.coalesce(part, F.lit(0)) * (1 << 40) + F.col("_metadata.row_index")).alias("position"))
+
+
 def packed_pieces(docs: DataFrame, max_tokens: int = 2048) -> DataFrame:
-    """Encode documents, cut those longer than a sequence, and pack the pieces with their tokens."""
-    return packing.pack_pieces(tokens.encode_documents(docs, max_tokens=max_tokens), max_tokens)
+    """Encode stored documents, cut those longer than a sequence, and pack the pieces with their tokens.
+
+    Sequence numbers rise with the place of the documents in their files, but for the order within
+    each group of pieces that is packed together.
+    """
+    # A document that is read several times has a key for each time.
+    keyed = stored_order(docs).select(F.concat_ws("|", "position", "doc_id").alias("key"), "text")
+    pieces = tokens.encode_documents(keyed, id_col="key", max_tokens=max_tokens)
+    doc_id = F.regexp_extract("key", r"^\d+\|(.*)$", 1)
+    pieces = pieces.select(
+        F.when(F.col("key").contains("|"), doc_id).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+        "piece", "start", "length", "tokens", F.substring_index("key", "|", 1).cast("long").alias("position"),
+    )
+    return packing.pack_pieces(pieces, max_tokens, order_col="position")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, max_tokens: int = 2048) -> DataFrame:
