@@ -1,8 +1,7 @@
 """The clean table, daily tables and reports on small hand-made feeds.
 
-The first cases restate the reference pipeline's own tests (two countries,
-three days); the rest pin the semantics that a naive version gets wrong.
-All names and counts are made up for the tests.
+The first cases follow two countries over three days through all tables; the rest
+pin the semantics that a naive version gets wrong.  All counts are made up for the tests.
 """
 
 from __future__ import annotations
@@ -19,50 +18,46 @@ from tallyframe.operators.series import build_clean_table, merge_long, merge_mea
 from tallyframe.operators.reshape import long_values
 from tests.helpers import aliases, feed
 
-H3 = ["d_1_22_20", "d_1_23_20", "d_1_24_20"]
-D = [dt.date(2020, 1, 22), dt.date(2020, 1, 23), dt.date(2020, 1, 24)]
+H3 = ["d_5_30_21", "d_5_31_21", "d_6_1_21"]
+D = [dt.date(2021, 5, 30), dt.date(2021, 5, 31), dt.date(2021, 6, 1)]
+RENAMED = [("Burma", "Myanmar")]
 
 
 @pytest.fixture()
 def feeds(spark):
-    confirmed = feed(spark, "confirmed", H3, [(None, "US", 37.0, -95.0, 1, 3, 5), (None, "Korea, South", 36.0, 128.0, 0, 1, 2)])
-    deaths = feed(spark, "deaths", H3, [(None, "US", 37.0, -95.0, 0, 0, 1), (None, "Korea, South", 36.0, 128.0, 0, 0, 0)])
+    confirmed = feed(spark, "confirmed", H3, [("North", "Arcadia", 12.5, 44.25, 40, 52, 90), (None, "Burma", 21.0, 96.0, 7, 7, 16)])
+    deaths = feed(spark, "deaths", H3, [("North", "Arcadia", 12.5, 44.25, 2, 2, 9), (None, "Burma", 21.0, 96.0, 0, 1, 1)])
     return confirmed, deaths
 
 
-def test_reshape_gives_three_dates_and_six_rows(spark, feeds):
-    confirmed, deaths = feeds
-    long = unpivot_feed(confirmed).collect()
-    assert len(long) == 6
-    assert sorted({r.date for r in long}) == D
+def test_every_day_becomes_a_row(feeds):
+    rows = unpivot_feed(feeds[0]).collect()
+    assert sorted((r.country_region, r.date) for r in rows) == [(country, day) for country in ("Arcadia", "Burma") for day in D]
 
 
 def test_clean_names(spark, feeds):
-    rows = clean_locations(feeds[0], aliases(spark)).collect()
-    assert {r.country_region for r in rows} == {"United States", "South Korea"}
-    assert {r.province_state for r in rows} == {"Unspecified"}
+    rows = clean_locations(feeds[0], aliases(spark, RENAMED)).collect()
+    assert {(r.country_region, r.province_state) for r in rows} == {("Arcadia", "North"), ("Myanmar", "Unspecified")}
 
 
 def test_end_to_end_country_and_global(spark, feeds):
-    clean = build_clean_table(*feeds, aliases(spark))
-    rows = clean.collect()
-    assert len(rows) == 6
-    assert all(r.cumulative_deaths <= r.cumulative_confirmed for r in rows)
-    assert not any(r.is_data_correction for r in rows)
-    country = {(r.country_region, r.report_date): r for r in country_daily(stage_daily(clean)).collect()}
-    kr = [country[("South Korea", d)] for d in D]
-    us = [country[("United States", d)] for d in D]
-    assert [r.new_confirmed for r in kr] == [0, 1, 1]
-    assert [r.case_fatality_rate_pct for r in kr] == [None, 0.0, 0.0]
-    assert [r.new_confirmed_7day_avg for r in kr] == pytest.approx([0, 0.5, 2 / 3])
-    assert [r.new_deaths for r in us] == [0, 0, 1]
-    assert [r.case_fatality_rate_pct for r in us] == [0.0, 0.0, 20.0]
-    assert [r.new_confirmed_7day_avg for r in us] == pytest.approx([1, 1.5, 5 / 3])
-    g = global_daily(country_daily(stage_daily(clean))).collect()
-    assert [r.global_cumulative_confirmed for r in g] == [1, 4, 7]
-    assert [r.global_new_confirmed for r in g] == [1, 3, 3]
-    assert [r.global_new_deaths for r in g] == [0, 0, 1]
-    assert [r.countries_reporting for r in g] == [2, 2, 2]
+    clean = build_clean_table(*feeds, aliases(spark, RENAMED))
+    assert clean.where("is_data_correction or cumulative_deaths > cumulative_confirmed").count() == 0
+    table = country_daily(stage_daily(clean))
+    country = {(r.country_region, r.report_date): r for r in table.collect()}
+    expected = {
+        "Arcadia": ([40, 12, 38], [2, 0, 7], [5.0, 3.846, 10.0], [40, 26, 30]),
+        "Myanmar": ([7, 0, 9], [0, 1, 0], [0.0, 14.286, 6.25], [7, 3.5, 16 / 3]),
+    }
+    assert len(country) == 6
+    for name, (cases, deaths, rates, averages) in expected.items():
+        rows = [country[(name, day)] for day in D]
+        assert [r.new_confirmed for r in rows] == cases
+        assert [r.new_deaths for r in rows] == deaths
+        assert [r.case_fatality_rate_pct for r in rows] == rates
+        assert [r.new_confirmed_7day_avg for r in rows] == pytest.approx(averages)
+    totals = [tuple(r) for r in global_daily(table).collect()]
+    assert totals == [(D[0], 47, 2, 47, 2, 2), (D[1], 59, 3, 12, 1, 2), (D[2], 106, 10, 47, 7, 2)]
 
 
 def _series(spark, cumulative, deaths=None):
@@ -73,14 +68,14 @@ def _series(spark, cumulative, deaths=None):
 
 
 def test_first_day_uses_the_total(spark):
-    rows, _, _ = _series(spark, [5, 8])
-    assert [r.new_confirmed for r in rows] == [5, 3]
+    rows, _, _ = _series(spark, [31, 44, 44])
+    assert [r.new_confirmed for r in rows] == [31, 13, 0]
 
 
 def test_negative_change_is_flagged(spark):
-    rows, _, _ = _series(spark, [10, 7])
-    assert [r.new_confirmed for r in rows] == [10, -3]
-    assert [r.is_data_correction for r in rows] == [False, True]
+    rows, _, _ = _series(spark, [62, 81, 77, 77])
+    assert [r.new_confirmed for r in rows] == [62, 19, -4, 0]
+    assert [r.is_data_correction for r in rows] == [False, False, True, False]
 
 
 def test_flag_on_either_measure_or_deaths_alone(spark):

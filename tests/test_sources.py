@@ -48,32 +48,32 @@ def test_csv_feed_keeps_text_and_quoted_commas(spark):
     folder = tempfile.mkdtemp(prefix="csv-feed-")
     confirmed = _write(
         os.path.join(folder, "confirmed.csv"),
-        "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20,1/24/20\n"
-        ",US,37.0,-95.0,1,3,5\n"
-        ',"Korea, South",36.0,128.0,0,1,2\n'
+        "Province/State,Country/Region,Lat,Long,5/30/21,5/31/21,6/1/21\n"
+        "North,Arcadia,12.5,44.25,40,52,90\n"
+        ',"Isles, Outer",-8.25,150.5,6,6,11\n'
         "NA,Freedonia,NA,,3.0,NA,NaN\n",
     )
     deaths = _write(
         os.path.join(folder, "deaths.csv"),
-        "Province/State,Country/Region,Lat,Long,1/22/20,1/23/20,1/24/20\n"
-        ",US,37.0,-95.0,0,0,1\n"
-        ',"Korea, South",36.0,128.0,0,0,0\n',
+        "Province/State,Country/Region,Lat,Long,5/30/21,5/31/21,6/1/21\n"
+        "North,Arcadia,12.5,44.25,2,2,9\n"
+        ',"Isles, Outer",-8.25,150.5,0,1,1\n',
     )
     c = read_feed_csv(spark, confirmed, "confirmed")
     d = read_feed_csv(spark, deaths, "deaths")
     assert c.frame.columns[:4] == ["province_state", "country_region", "lat", "lon"]
-    assert [h.date for h in c.days] == [dt.date(2020, 1, 22), dt.date(2020, 1, 23), dt.date(2020, 1, 24)]
+    assert [h.date for h in c.days] == [dt.date(2021, 5, 30), dt.date(2021, 5, 31), dt.date(2021, 6, 1)]
     long = unpivot_feed(c).collect()
     assert len(long) == 9
-    korea = [r for r in long if r.country_region == "Korea, South"]
-    assert [r.cumulative for r in korea] == [0, 1, 2]
-    assert {r.province_state for r in long} == {None}
+    isles = [r for r in long if r.country_region == "Isles, Outer"]
+    assert [r.cumulative for r in isles] == [6, 6, 11]
+    assert {r.province_state for r in long} == {None, "North"}
     odd = sorted((r for r in long if r.country_region == "Freedonia"), key=lambda r: r.date)
     assert [r.cumulative for r in odd] == [3, None, None]
     assert odd[0].latitude is None and odd[0].longitude is None
-    aliases = spark.createDataFrame([("US", "United States"), ("Korea, South", "South Korea")], "alias string, canonical string")
+    aliases = spark.createDataFrame([("Isles, Outer", "Outer Isles")], "alias string, canonical string")
     clean = build_clean_table(c, d, aliases).collect()
-    assert {r.country_region for r in clean} == {"United States", "South Korea", "Freedonia"}
+    assert {r.country_region for r in clean} == {"Arcadia", "Outer Isles", "Freedonia"}
 
 
 def test_csv_columns_are_found_by_name_and_text_stays_exact(spark):
