@@ -8,12 +8,14 @@ shuffle, rather than a window over all rows of a country; top-k reports use
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.schema import COUNTRY_COLUMNS
+from tallyframe.schema import COUNTRY_COLUMNS, LOCATION
 
 # Countries preselected for comparison when the first of them is present.
 DEFAULT_SELECTION = ("United States", "United Kingdom", "France")
@@ -281,3 +283,73 @@ def case_death_lag(country: DataFrame, max_lag: int = 28) -> DataFrame:
         F.count("deaths").alias("pairs"),
         F.when(varies, F.covar_pop(cases, "deaths") / F.stddev_pop(cases) / F.stddev_pop("deaths")).alias("correlation"),
     )
+
+
+def reproduction_number(country: DataFrame) -> DataFrame:
+    """New cases of seven days against those of the seven days that end four days before, a generation of infections earlier.
+
+    Days are calendar days: a country without a row on one of the eleven days involved has no figures.
+    """
+    day = F.date_diff(F.col("report_date"), F.lit("1970-01-01").cast("date"))
+    days = lambda first, last: Window.partitionBy("country_region").orderBy(day).rangeBetween(first, last)
+    complete = F.count("*").over(days(-10, 0)) == 11
+    sums = country.select(
+        "country_region", "report_date",
+        F.when(complete, F.sum("new_confirmed").over(days(-6, 0))).alias("recent_cases"),
+        F.when(complete, F.sum("new_confirmed").over(days(-10, -4))).alias("earlier_cases"),
+    )
+    ratio = F.when(F.col("earlier_cases") > 0, F.col("recent_cases") / F.col("earlier_cases"))
+    return sums.withColumn("reproduction_number", ratio)
+
+
+def total_changes(before: DataFrame, then: DataFrame, after: DataFrame) -> DataFrame:
+    """What moved each country's total between two publications.
+
+    Each table has the location columns and ``total``: the old publication on its last day, the new one on that same
+    day, and the new one on its own last day.
+    """
+    sides = {"before": before, "then": then, "after": after}
+    rows = None
+    for name, side in sides.items():
+        placed = side.select(*LOCATION, *[(F.col("total") if n == name else F.lit(None).cast("bigint")).alias(n) for n in sides])
+        rows = placed if rows is None else rows.unionByName(placed)
+    locations = rows.groupBy(*LOCATION).agg(*[F.max(n).alias(n) for n in sides])
+    total = lambda value, when=F.lit(True): F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint")
+    old, new = F.col("before").isNotNull(), F.col("then").isNotNull()
+    return locations.groupBy("country_region").agg(
+        total(F.col("before")).alias("total_before"),
+        total(-F.col("before"), ~new).alias("dropped"),
+        total(F.col("then"), ~old).alias("added"),
+        total(F.col("then") - F.col("before"), old & new).alias("restated"),
+        total(F.col("after") - F.col("then")).alias("reported"),
+        total(F.col("after")).alias("total_after"),
+    )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def nearby_cases(recent: DataFrame, radius_km: float = 250.0) -> DataFrame:
+    """Other locations within a radius of each location, and their recent cases.
+
+    ``recent`` has the location columns and ``recent_cases``.  Places are points in space, sorted into cubes as wide as the
+    radius, so only neighbouring cubes are compared, also across the poles and the 180th meridian.  Locations
+    with equal coordinates are added up first.
+    """
+    valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+    located = recent.where(valid)
+    points = located.groupBy("latitude", "longitude").agg(F.count("*").alias("locations"), F.sum("recent_cases").alias("cases"))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    points = points.select("*", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+    # Straight-line distance through a sphere of radius 1, slightly widened for rounding.
+    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + 1e-12
+    cube = [F.floor(F.col(axis) / chord) for axis in "xyz"]
+    around = F.explode(F.array(*[F.struct(*[(c + step).alias(n) for c, step, n in zip(cube, steps, "ijk")]) for steps in itertools.product((-1, 0, 1), repeat=3)]))
+    one = points.select("latitude", "longitude", "x", "y", "z", around.alias("cube"))
+    two = points.select(F.struct(*[c.alias(n) for c, n in zip(cube, "ijk")]).alias("cube"), "locations", "cases", *[F.col(a).alias(f"{a}2") for a in "xyz"])
+    squares = [F.pow(F.col(axis) - F.col(f"{axis}2"), 2) for axis in "xyz"]
+    near = one.join(two, "cube").where(squares[0] + squares[1] + squares[2] <= chord**2)
+    sums = near.groupBy("latitude", "longitude").agg(F.sum("locations").alias("locations"), F.sum("cases").alias("cases"))
+    return located.join(sums, ["latitude", "longitude"]).select(
+        *LOCATION, "recent_cases", (F.col("locations") - 1).alias("nearby_locations"), (F.col("cases") - F.col("recent_cases")).alias("nearby_cases")
+    )

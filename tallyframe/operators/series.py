@@ -21,7 +21,9 @@ and its changes are taken per series and day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,6 +118,34 @@ def reconciled_coordinates(confirmed: DataFrame, deaths: DataFrame) -> DataFrame
     return joined.withColumns(moved).select(*deaths.columns)
 
 
+def known_counts(cells: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """Day index, text and count of the cells that hold a count, in order."""
+    numbered = F.transform(cells, lambda cell, i: F.struct(i.alias("day"), cell.alias("cell"), parse_count(cell, tokens).alias("count")))
+    return F.filter(numbered, lambda known: known["count"].isNotNull())
+
+
+def bridged_cells(cells: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """Day cells with each missing count replaced by the latest earlier one; those before the first stay missing."""
+
+    def repeated(known: Column) -> Column:
+        until = lambda i: F.coalesce(F.get(known, i + 1)["day"], F.size(cells))
+        runs = F.transform(known, lambda one, i: F.array_repeat(one["cell"], until(i) - one["day"]))
+        before = F.array_repeat(F.lit(None).cast("string"), F.coalesce(F.get(known, F.lit(0))["day"], F.size(cells)))
+        return F.concat(before, F.flatten(runs))
+
+    return F.element_at(F.transform(F.array(known_counts(cells, tokens)), repeated), 1)
+
+
+def totals_until(feed: WideFeed, aliases: DataFrame, last: dt.date) -> DataFrame:
+    """Running total of every location on a day: its largest count then or on the latest earlier day with one, else 0."""
+    ordered = feed.in_date_order()
+    days = replace(ordered, days=tuple(d for d in ordered.days if d.date <= last))
+    latest = F.element_at(F.concat(F.array(F.struct(F.lit(-1).alias("day"), F.lit(0).cast("bigint").alias("count"))),
+        F.transform(known_counts(F.col(CELLS)), lambda known: F.struct(known["day"].alias("day"), known["count"].alias("count")))), -1)
+    rows = clean_wide(days, aliases).select(*LOCATION, latest.alias("latest"))
+    return rows.groupBy(*LOCATION).agg(F.max("latest")["count"].alias("total"))
+
+
 def merge_measures(
     confirmed: WideFeed, deaths: WideFeed, aliases: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS
 ) -> DataFrame:
@@ -348,15 +378,19 @@ def build_clean_table(
     tokens: tuple[str, ...] = MISSING_TOKENS,
     block_days: int = BLOCK_DAYS,
     reconcile: bool = False,
+    bridge: bool = False,
     watch: Callable[[WideFeed], WideFeed] = lambda feed: feed,
 ) -> DataFrame:
     """Two wide feeds in, one long table with daily changes and a flag out.
 
     ``reconcile`` first joins locations that the feeds place at different coordinates.
+    ``bridge`` first gives missing counts the row's last known count.
     ``watch`` may give another view of a feed, such as one that is observed, for the one time its cells are read.
     """
     c, d = (clean_wide(watch(feed).in_date_order(), aliases, tokens) for feed in (confirmed, deaths))
     confirmed, deaths = confirmed.in_date_order(), deaths.in_date_order()
+    if bridge:
+        c, d = (rows.withColumn(CELLS, bridged_cells(F.col(CELLS), tokens)) for rows in (c, d))
     if reconcile:
         d = reconciled_coordinates(c, d)
     if same_days(confirmed, deaths):

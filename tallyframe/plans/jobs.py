@@ -28,6 +28,7 @@ from tallyframe.operators.series import (
     merge_long,
     merge_measures as merge_feed_measures,
     single_feed_changes,
+    totals_until,
     with_daily_changes,
 )
 from tallyframe.plans import publish, refresh
@@ -159,6 +160,12 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).clean()
 
 
+def bridge_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean table in which a missing count keeps the last known one, so that gaps don't count as new cases."""
+    i = Inputs(spark, data_dir)
+    return build_clean_table(i.confirmed, i.deaths, i.aliases, bridge=True)
+
+
 def correction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean-table row and measure whose daily change is negative."""
     clean = Inputs(spark, data_dir).clean()
@@ -418,6 +425,31 @@ def case_death_lag(spark: SparkSession, data_dir: str, max_lag: int = 28) -> Dat
     return reports.case_death_lag(Inputs(spark, data_dir).country(), max_lag)
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each country's cases grow or shrink from one generation of infections to the next, with gaps bridged."""
+    return reports.reproduction_number(build_country_daily(stage_daily(bridge_missing_counts(spark, data_dir))))
+
+
+def explain_total_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country's totals moved from the stored feeds to the files that landed last."""
+    i, changes = Inputs(spark, data_dir), []
+    for old in (i.confirmed, i.deaths):
+        new = i.landed(old.name)
+        last, newest = (max(d.date for d in feed.days) for feed in (old, new))
+        totals = [totals_until(feed, i.aliases, day) for feed, day in ((old, last), (new, last), (new, newest))]
+        changes.append(reports.total_changes(*totals).select(F.lit(old.name).alias("feed"), "*"))
+    return changes[0].unionByName(changes[1])
+
+
+def nearby_cases(spark: SparkSession, data_dir: str, radius_km: float = 250.0, days: int = 14) -> DataFrame:
+    """New cases of the last days around each location, across borders."""
+    i = Inputs(spark, data_dir)
+    last = max(d.date for d in i.confirmed.days)
+    now, before = (totals_until(i.confirmed, i.aliases, day) for day in (last, last - _dt.timedelta(days=days)))
+    both = now.unionByName(before.withColumn("total", -F.col("total")))
+    return reports.nearby_cases(both.groupBy(*LOCATION).agg(F.sum("total").alias("recent_cases")), radius_km)
+
+
 # Feed profiles ------------------------------------------------------------
 
 
