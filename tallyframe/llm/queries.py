@@ -65,7 +65,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, and its source's target."""
-    sizes = documents(spark, sf_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    # Stored, so that texts are read and split once.
+    sizes = stored(documents(spark, sf_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("words")), "document-sizes")
     scheduled = mixing.schedule(sizes, size=F.col("words"))
     return scheduled.select(
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "times"
