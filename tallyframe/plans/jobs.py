@@ -33,7 +33,7 @@ from tallyframe.operators.series import (
 )
 from tallyframe.plans import publish, refresh
 from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS, LOCATION
-from tallyframe.session import checkpoint_dir, run_id
+from tallyframe.session import checkpoint_dir
 from tallyframe.sources.feeds import WideFeed, feed_from_csv, read_feed, wide_feed
 from tallyframe.sources.tables import read_aliases, read_report_updates
 from tallyframe.streaming import updates as streams
@@ -275,10 +275,9 @@ def full_refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the clean table over through a new Parquet folder and read it back."""
-    folder = f"{checkpoint_dir(spark)}/handoff/clean_table/{run_id()}"
-    Inputs(spark, data_dir).clean().write.parquet(folder)
-    return spark.read.parquet(folder).select(*CLEAN_COLUMNS)
+    """Hand the clean table over as Parquet: a new folder each time, which replaces the earlier one for all readers."""
+    staged = publish.publish(Inputs(spark, data_dir).clean(), "handoff", "clean_table")
+    return staged.read(spark).select(*CLEAN_COLUMNS)
 
 
 def write_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
