@@ -1,16 +1,37 @@
-"""Document perplexity under an interpolated modified Kneser-Ney model of trusted text."""
+"""Document perplexity under an interpolated modified Kneser-Ney model of trusted text.
+
+Documents are stored in blocks of some million words.  A block asks once for the count of each
+word pair that it holds, however often its documents repeat the pair, so that what is shuffled
+grows with the different pairs of a block and not with its words.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyframe.llm.common import let, split_words, stored
+from tallyframe.llm.common import split_words, stored
 
 # Stand for the start and the end of a text; no word contains a space.
 START, END = " <", " >"
+# Words of one block, and of the blocks whose pairs one task counts.  Only a longer text makes a larger block.
+BLOCK_WORDS = 4_000_000
+
+BLOCK = "block long, size long, vocabulary array<long>, words binary, lengths binary, trusted binary"
+REQUEST = "shard long, block long, before binary, word binary, uses binary"
+KINDS = ["ones", "twos", "threes", "fours", "more"]
+ANSWER = f"block long, shard long, counts binary, word long, total long, kinds long, {', '.join(f'{k} long' for k in KINDS)}"
+
+
+def names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 def text_hashes(text: Column) -> Column:
@@ -19,78 +40,188 @@ def text_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def word_pairs(hashes: Column) -> Column:
-    """Each word with the one before it."""
-    count = F.size(hashes) - 1
-    return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, 2, count), lambda a, b: F.struct(a.alias("before"), b.alias("word")))
-
-
-def discounts(table: DataFrame, count: str) -> tuple[float, float, float]:
-    """What modified Kneser-Ney smoothing takes off counts of one, two, and three or more."""
-    n1, n2, n3, n4 = table.agg(*[F.count_if(F.col(count) == i) for i in (1, 2, 3, 4)]).first()
+def pack(values: np.ndarray) -> bytes:
+    """Compressed unsigned numbers, in as few bytes each as the largest needs."""
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    return bytes([values.itemsize]) + zstandard.compress(values.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data[1:]), f"u{data[0]}").astype(np.int64)
+
+
+def row_slices(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Table]:
+    """The rows of all batches in order, cut where about ``words`` words are together."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        ends = np.cumsum(batch["hashes"].value_lengths().to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(int(np.searchsorted(ends, before + words - size, "right")), at + (not held))
+            if to > at:
+                held.append(batch.slice(at, to - at))
+                size += ends[to - 1] - before
+                at = to
+            if at < batch.num_rows:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def word_blocks(docs: DataFrame, trusted: str, text_col: str) -> DataFrame:
+    """Documents in blocks: each word as its rank in the block's vocabulary, and all columns but the text."""
+    kept = F.struct(*[c for c in docs.columns if c != text_col], F.lit(0).alias("_"))
+    rows = docs.select(kept.alias("row"), F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"), text_hashes(F.col(text_col)).alias("hashes"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in row_slices(batches, BLOCK_WORDS):
+            part = part.combine_chunks()
+            hashes = part["hashes"].combine_chunks()
+            vocabulary, place, uses = np.unique(hashes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+            by_use = np.argsort(-uses, kind="stable")
+            rank = np.empty_like(by_use)
+            rank[by_use] = np.arange(len(by_use))
+            columns = [
+                pa.array([int.from_bytes(np.random.default_rng().bytes(7))]), pa.array([len(place)]),
+                pa.array([vocabulary[by_use]], pa.list_(pa.int64())), pa.array([pack(rank[place])], pa.binary()),
+                pa.array([pack(hashes.value_lengths().to_numpy())], pa.binary()),
+                pa.array([pack(part["trusted"].to_numpy().astype(np.uint8))], pa.binary()),
+                pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["row"].combine_chunks()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, [*names(BLOCK), "rows"])
+
+    schema = T.StructType.fromDDL(BLOCK).add("rows", T.ArrayType(rows.schema["row"].dataType))
+    return stored(rows.mapInArrow(encode, schema), "word-blocks")
+
+
+class Pairs:
+    """The different word pairs of a block in the order of their shards, and which of them each prediction is."""
+
+    def __init__(self, block: dict, side: int):
+        self.vocabulary = np.asarray(block["vocabulary"], np.int64)
+        words, lengths = unpack(block["words"]), unpack(block["lengths"])
+        first = np.ones(len(words), bool)
+        first[np.cumsum(lengths) - 1] = False
+        first = np.flatnonzero(first)
+        self.document = np.repeat(np.arange(len(lengths)), lengths - 1)
+        pair, place = np.unique(words[first] * len(self.vocabulary) + words[first + 1], return_inverse=True)
+        before, word = np.divmod(pair, len(self.vocabulary))
+        # Shards form a square, so that the pairs of one very frequent word spread over a row or column of it.
+        cell = self.vocabulary % side
+        shard = cell[before] * side + cell[word]
+        order = np.argsort(shard, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        self.before, self.word, self.shard, self.place = before[order], word[order], shard[order], rank[place]
+
+
+def requests(blocks: DataFrame, side: int) -> DataFrame:
+    """What each block asks each shard: its different pairs, and how often trusted documents of the block use them."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = batch.slice(i, 1).to_pylist()[0]
+                pairs = Pairs(block, side)
+                uses = np.bincount(pairs.place, unpack(block["trusted"])[pairs.document], len(pairs.word)).astype(np.int64)
+                starts = np.flatnonzero(np.diff(pairs.shard, prepend=-1))
+                rows = []
+                for a, b in zip(starts, [*starts[1:], len(uses)]):
+                    before, word = (pack(pairs.vocabulary[ids[a:b]].view(np.uint64)) for ids in (pairs.before, pairs.word))
+                    rows.append((int(pairs.shard[a]), block["block"], before, word, pack(uses[a:b])))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names(REQUEST))
+
+    return blocks.select("block", "vocabulary", "words", "lengths", "trusted").mapInArrow(ask, REQUEST)
+
+
+def count_pairs(asked: pa.Table) -> pa.Table:
+    """Add the uses of each pair over all blocks: one row of counts for each block, and one of statistics for each word."""
+    asked = asked.to_pydict()
+    before, word, uses = (np.concatenate([unpack(v) for v in asked[c]]) for c in ("before", "word", "uses"))
+    _, first, place = np.unique(before * 0x9E3779B97F4A7C1 + word, return_index=True, return_inverse=True)
+    n = np.bincount(place, uses).astype(np.int64)
+    ends = np.cumsum([0, *[len(unpack(v)) for v in asked["uses"]]])
+    counts = [pack(n[place[a:b]]) for a, b in zip(ends, ends[1:])]
+    answers = pa.table({"block": asked["block"], "shard": asked["shard"], "counts": counts})
+
+    seen = n > 0
+    before, word, n = before[first][seen], word[first][seen], n[seen]
+    words, own = np.unique(np.concatenate([before, word]), return_inverse=True)
+    as_context, as_word = own[: len(n)], own[len(n) :]
+    total = lambda at, weights=None: np.bincount(at, weights, len(words)).astype(np.int64)
+    columns = {"word": words, "total": total(as_context, n), "kinds": total(as_word)}
+    columns |= {name: total(as_context[n == i]) for i, name in enumerate(KINDS[:4], 1)} | {"more": total(as_context[n > 4])}
+    schema = pa.schema([(name, pa.binary() if name == "counts" else pa.int64()) for name in names(ANSWER)])
+    return pa.concat_tables([answers, pa.table(columns)], promote_options="default").select(schema.names).cast(schema)
+
+
+def discounts(n1: int | None, n2: int | None, n3: int | None, n4: int | None) -> list[float]:
+    """What modified Kneser-Ney smoothing takes off counts of none, one, two, and three or more."""
+    n1, n2, n3, n4 = (n or 0 for n in (n1, n2, n3, n4))
     y = n1 / max(n1 + 2 * n2, 1)
     found = [i - (i + 1) * y * after / max(own, 1) for i, (own, after) in enumerate(((n1, n2), (n2, n3), (n3, n4)), 1)]
-    return tuple(min(max(d, 0.1), i - 0.1) for i, d in enumerate(found, 1))
-
-
-def discount(count: str, values: tuple[float, float, float]) -> Column:
-    return F.when(F.col(count) == 1, values[0]).when(F.col(count) == 2, values[1]).otherwise(values[2])
-
+    return [0.0, *[min(max(d, 0.1), i - 0.1) for i, d in enumerate(found, 1)]]
 
-def train(trusted: DataFrame, text_col: str = "text") -> tuple[DataFrame, float, float]:
-    """Count word pairs of all trusted text and turn them into one table of score parts.
 
-    The log-probability of a text is a sum over its words and word pairs: every word
-    adds its continuation probability and its weight as a context, and a pair seen in trusted
-    text adds what it gains over that.  So the table has one ``key`` (hash) and ``part`` for each
-    word and pair, relative to an unknown word.
+def word_chances(answers: DataFrame) -> tuple[DataFrame, list[float], float]:
+    """Each word's ``total`` uses and ``spare`` probability as a context, and its continuation ``chance``.
 
-    Returns the table, the part of every prediction and the part of every text.
+    Also returns the discounts of pair counts and the chance of an unknown word.
     """
-    pairs = trusted.select(F.inline_outer(word_pairs(text_hashes(F.col(text_col))))).groupBy("before", "word").agg(F.count("*").alias("n"))
-    pairs = stored(pairs, "pair-counts")
-    taken = discounts(pairs, "n")
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(discount("n", taken)) / F.sum("n")).alias("spare"))
-    words = pairs.groupBy("word").agg(F.count("*").alias("kinds"))
-    words_taken = discounts(words, "kinds")
-    total, spare, size = words.agg(F.sum("kinds"), F.sum(discount("kinds", words_taken)), F.count("*") + 1).first()
-    total = total or 1
-    unknown = (spare or 1.0) / total / size
-    words = words.withColumn("chance", (F.col("kinds") - discount("kinds", words_taken)) / total + unknown)
-
-    seen = (F.col("n") - discount("n", taken)) / F.col("total")
-    backed = F.col("spare") * F.col("chance")
-    pair_parts = pairs.join(contexts, "before").join(words, "word").select(
-        F.xxhash64("before", "word").alias("key"), F.log((seen + backed) / backed).cast("float").alias("part")
-    )
-    edge = [F.xxhash64(F.lit(mark)) for mark in (START, END)]
-    own = words.select(F.col("word").alias("key"), F.log(F.col("chance") / unknown).alias("part"))
-    own = own.unionAll(contexts.select(F.col("before").alias("key"), F.log("spare").alias("part")))
-    own = own.groupBy("key").agg(F.sum("part").alias("part"))
-    per_text = own.where(F.col("key").isin(*edge)).agg(F.sum("part")).first()[0] or 0.0
-    own = own.where(~F.col("key").isin(*edge)).select("key", F.col("part").cast("float"))
-    return stored(pair_parts.unionAll(own), "score-parts"), math.log(unknown), per_text
-
-
-def perplexity(docs: DataFrame, model: tuple[DataFrame, float, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add the word ``perplexity`` of every whole text.
-
-    The texts' words and word pairs meet the model's parts in a shuffled join, since the
-    model grows with the trusted text; equal keys of one text are counted first.
-    Null text counts as empty, whose only prediction is its end.  Rows that
-    share an id should be one row; their words are pooled.
+    words = answers.where("word IS NOT NULL").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("total", "kinds", *KINDS)])
+    words = stored(words, "word-counts")
+    taken = discounts(*words.agg(*[F.sum(c) for c in KINDS[:4]]).first())
+    kinds_taken = discounts(*words.agg(*[F.count_if(F.col("kinds") == i) for i in (1, 2, 3, 4)]).first())
+    off = F.get(F.array(*map(F.lit, kinds_taken)), F.least("kinds", F.lit(3)).cast("int"))
+    total, spare, size = words.agg(F.sum("kinds"), F.sum(off), F.count_if(F.col("kinds") > 0) + 1).first()
+    unknown = (spare or 1.0) / (total or 1) / size
+    left = F.col("ones") * taken[1] + F.col("twos") * taken[2] + (F.col("threes") + F.col("fours") + F.col("more")) * taken[3]
+    return words.select(
+        "word", "total", F.when(F.col("total") > 0, left / F.col("total")).otherwise(1.0).alias("spare"),
+        ((F.col("kinds") - off) / (total or 1) + unknown).alias("chance"),
+    ), taken, unknown
+
+
+def perplexity(docs: DataFrame, trusted: str = "trusted", text_col: str = "text") -> DataFrame:
+    """Word ``perplexity`` of every whole text under a model of the texts whose ``trusted`` column is true.
+
+    Returns all columns but the text.  Null text counts as empty, whose only prediction is its
+    end.  Every row is scored by itself, also where rows share an id.  Without trusted
+    text all words are equally unlikely.  A column named ``perplexity`` is replaced.
     """
-    parts, each, per_text = model
-    pair_keys = lambda hashes: F.transform(word_pairs(hashes), lambda p: F.xxhash64(p["before"], p["word"]))
-    own_keys = lambda hashes: F.slice(hashes, 2, F.size(hashes) - 2)
-    keys = let(text_hashes(F.col(text_col)), lambda hashes: F.concat(own_keys(hashes), pair_keys(hashes)))
-    hits = docs.select(F.col(id_col).alias("id"), F.explode(keys).alias("key")).join(parts, "key")
-    sums = hits.groupBy("id").agg(F.sum("part").alias("known"))
-    predictions = F.size(split_words(F.col(text_col))) + 1
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), predictions.alias("n"))
-    mean = (F.coalesce("known", F.lit(0.0)) + per_text) / F.col("n") + each
-    scored = rows.join(sums, "id", "left").select("row", F.exp(-mean).alias("perplexity"))
-    return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "perplexity"], "perplexity")
+    docs = docs.select(*[c for c in docs.columns if c != "perplexity"])
+    blocks = word_blocks(docs, trusted, text_col)
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    side = math.ceil(math.sqrt(max(size, 1) / BLOCK_WORDS))
+    answers = stored(requests(blocks, side).groupBy("shard").applyInArrow(count_pairs, ANSWER), "pair-counts")
+    words, taken, unknown = word_chances(answers)
+
+    known = blocks.select("block", F.explode("vocabulary").alias("word")).join(words, "word")
+    counts = answers.where("counts IS NOT NULL").select("block", "shard", "counts")
+    found = counts.unionByName(known, allowMissingColumns=True)
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        rows = block["rows"].combine_chunks().flatten()
+        pairs = Pairs(block.drop_columns(["rows"]).to_pylist()[0], side)
+        asked = found.filter(found["counts"].is_valid()).select(["shard", "counts"]).sort_by("shard")
+        n = np.concatenate([unpack(v) for v in asked["counts"].to_pylist()])
+        own = found.filter(found["word"].is_valid())
+        by_hash = np.argsort(pairs.vocabulary)
+        at = by_hash[np.searchsorted(pairs.vocabulary, own["word"].to_numpy(), sorter=by_hash)]
+        total, spare, chance = (np.full(len(by_hash), default) for default in (1.0, 1.0, unknown))
+        for values, name in ((total, "total"), (spare, "spare"), (chance, "chance")):
+            values[at] = own[name].to_numpy()
+        seen = (n - np.array(taken)[np.minimum(n, 3)]) / np.maximum(total[pairs.before], 1)
+        logs = np.log(seen + spare[pairs.before] * chance[pairs.word])[pairs.place]
+        mean = np.bincount(pairs.document, logs, len(rows)) / np.bincount(pairs.document, minlength=len(rows))
+        return pa.table({"row": rows, "perplexity": np.exp(-mean)})
+
+    schema = T.StructType().add("row", blocks.schema["rows"].dataType.elementType).add("perplexity", "double")
+    scored = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
+    return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != text_col], "perplexity")
 
 
 def language_limits(scored: DataFrame, quantile: float = 0.99, lang_col: str = "lang") -> DataFrame:

@@ -75,14 +75,20 @@ def test_license_phrases_and_edited_notices(spark):
         license_scan.license_spans(docs, [license_scan.Template("x", "word")])
 
 
-def test_perplexity_matches_formula_and_ranks_noise_last(spark):
+@pytest.mark.parametrize("block_words", [100, 1_000_000])
+def test_perplexity_matches_formula_and_ranks_noise_last(spark, monkeypatch, block_words):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(30)]
     trusted = [" ".join(rng.choices(words, weights=range(30, 0, -1), k=40)) for _ in range(40)]
-    model = language_model.train(spark.createDataFrame([(t,) for t in trusted], "text string"))
     texts = [trusted[0], "w0 w1 w2", "w3 unseen w4", "@@ !! ##", "", None]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    got = {r.doc_id: r.perplexity for r in language_model.perplexity(docs, model).collect()}
+    # Columns named like the model's own, and ids that several rows share.
+    rows = [(i, t, None, i, "x") for i, t in enumerate(texts)] + [(0, t, True, -1, "x") for t in trusted]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, trusted boolean, block int, perplexity string")
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", block_words)
+    scored = language_model.perplexity(docs)
+    assert scored.count() == len(rows) and language_model.perplexity(docs.limit(0)).count() == 0
+    assert language_model.perplexity(docs.where("trusted is null")).where("perplexity > 0").count() == len(texts)
+    got = {r.block: r.perplexity for r in scored.where("block >= 0").collect()}
 
     pairs = Counter()
     for t in trusted:
