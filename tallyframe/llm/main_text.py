@@ -4,26 +4,23 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+|[^>]*)>|<[!?][^>]*>""",
-    re.DOTALL,
-)
+COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.DOTALL)
+# A tag whose quoted values may hold '>', and one that ends at the first '>'.
+QUOTED_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)([^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+)>""")
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+DECLARATION = re.compile(r"<[!?][^>]*>")
+RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style")}
 # Elements whose inside is never shown as text of the page.  Those that a head may hold are among them, so a
 # head needs no end of its own: the first thing that can't stand in it belongs to the page.
 UNSEEN = "script style noscript template svg math iframe object select textarea button title".split()
-# Comments, scripts and styles, in which tags mean nothing, and the tags of the other unseen elements.
-UNSEEN_TAG = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)|"""
-    rf"""<(?P<end>/?)(?P<tag>{"|".join(UNSEEN[2:])})(?=[\s/>])(?P<rest>[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+|[^>]*)>""",
-    re.DOTALL | re.IGNORECASE,
-)
 VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
@@ -51,10 +48,16 @@ ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>
 
 @dataclass
 class Element:
-    """An element's own evidence, its penalty as furniture, and how much unlinked text it holds."""
+    """An element's own evidence, its penalty as furniture, and how much unlinked text it holds.
+
+    Elements are numbered in page order, so that each comes after its ``parent``.  ``box`` is the
+    innermost element around its text that is neither inline nor a paragraph, ``depth`` the number of those.
+    """
 
     tag: str
-    inside: tuple[int, ...]
+    parent: int
+    box: int = 0
+    depth: int = 1
     furniture: bool = False
     penalty: float = 0.0
     plain: int = 0
@@ -68,32 +71,70 @@ class Element:
 class Block:
     """A stretch of text without block-level markup inside."""
 
-    inside: tuple[int, ...]
-    path: tuple[int, ...]
+    element: int
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+@dataclass
+class Markup:
+    """A tag, or a comment or declaration, which has no name."""
+
+    start: int
+    end: int
+    tag: str = ""
+    closing: bool = False
+    rest: str = ""
+
+
 def self_closed(tag: str, rest: str) -> bool:
     """Whether a tag ends its own element, which only those of drawings and formulas can."""
     return tag in ("svg", "math") and rest.endswith("/")
 
 
-def unseen_ends(page: str) -> dict[int, int]:
+def page_markup(page: str) -> Iterator[Markup]:
+    """Every tag, comment and declaration in page order; scripts and styles count as part of their tag.
+
+    Quoted values may hold '>' until a quote leaves no end for its tag; from there on every '>' ends one.
+    So no part of the page is read more than a few times.
+    """
+    last = page.rfind(">")
+    pattern = QUOTED_TAG
+    at = page.find("<")
+    while at >= 0:
+        found = None
+        if page.startswith("<!--", at):
+            found = Markup(at, COMMENT.match(page, at).end())
+        elif at < last and page[at + 1] in "!?":
+            found = Markup(at, DECLARATION.match(page, at).end())
+        elif at < last and PLAIN_TAG.match(page, at):
+            tag = pattern.match(page, at)
+            if not tag:
+                pattern = PLAIN_TAG
+                tag = pattern.match(page, at)
+            found = Markup(at, tag.end(), tag[2].lower(), bool(tag[1]), tag[3])
+            if found.tag in RAW_END and not found.closing:
+                close = RAW_END[found.tag].search(page, found.end)
+                found.end = close.end() if close else len(page)
+        if found:
+            yield found
+        at = page.find("<", found.end if found else at + 1)
+
+
+def unseen_ends(markup: list[Markup]) -> dict[int, int]:
     """Where each unseen element with an end tag ends, by the place after its start tag.
 
     An end tag closes the last open element of its name, so one left open takes no other's end.
     """
     ends: dict[int, int] = {}
-    opened: dict[str, list[int]] = {tag: [] for tag in UNSEEN}
-    for found in UNSEEN_TAG.finditer(page):
-        tag = (found["tag"] or "").lower()
-        if not tag or self_closed(tag, found["rest"]):
+    opened: dict[str, list[int]] = {tag: [] for tag in UNSEEN if tag not in RAW_END}
+    for found in markup:
+        if found.tag not in opened or self_closed(found.tag, found.rest):
             continue
-        if not found["end"]:
-            opened[tag].append(found.end())
-        elif opened[tag]:
-            ends[opened[tag].pop()] = found.end()
+        if not found.closing:
+            opened[found.tag].append(found.end)
+        elif opened[found.tag]:
+            ends[opened[found.tag].pop()] = found.end
     return ends
 
 
@@ -110,88 +151,124 @@ def spare_wrappers(elements: list[Element], free: int) -> None:
         article = None
     core = article or main
     if core and core.plain >= free:
-        for number in core.inside:
-            elements[number].penalty = 0.0
+        while core is not elements[0]:
+            core.penalty = 0.0
+            core = elements[core.parent]
     if not article:
         for element in elements:
             if not element.furniture and 2 * element.plain > elements[0].plain:
                 element.penalty = 0.0
 
 
-def text_blocks(page: str) -> list[tuple[str, float, tuple[int, ...]]]:
-    """Text, evidence and path of enclosing elements of every block, in page order."""
+class OpenElements:
+    """The elements that are open at a place of the page, outermost first."""
+
+    def __init__(self) -> None:
+        self.elements = [Element("", 0)]
+        self.stack = [0]
+        self.outer = [0]  # for each open element, the place of the innermost one that is not inline
+        self.count: Counter[str] = Counter()
+
+    def close_from(self, place: int) -> None:
+        for number in self.stack[place:]:
+            self.count[self.elements[number].tag] -= 1
+        del self.stack[place:], self.outer[place:]
+
+    def close(self, tag: str) -> None:
+        """Close the innermost element of that name with all it holds, if one is open."""
+        if self.count[tag]:
+            place = len(self.stack) - 1
+            while self.elements[self.stack[place]].tag != tag:
+                place -= 1
+            self.close_from(place)
+
+    def open(self, tag: str, rest: str) -> None:
+        if tag not in INLINE:  # a paragraph ends at the next block, a list item or cell at the next of its kind
+            place = self.outer[-1]
+            if place and self.elements[self.stack[place]].tag in ({"p", tag} if tag in ENDS_PARAGRAPH else {"p"}):
+                self.close_from(place)
+        parent, number = self.stack[-1], len(self.elements)
+        element = Element(tag, parent, self.elements[parent].box, self.elements[parent].depth, penalty=PENALTY * (tag == "form"))
+        if tag not in INLINE and tag != "p":
+            element.box, element.depth = number, element.depth + 1
+        if tag != "body":
+            names = ["".join(v).lower() for v in ATTRIBUTE.findall(rest)]
+            element.furniture = any(map(FURNITURE.search, names))
+            element.penalty += PENALTY * (element.furniture or any(map(LAYOUT.search, names)))
+        self.outer.append(self.outer[-1] if tag in INLINE else len(self.stack))
+        self.elements.append(element)
+        self.stack.append(number)
+        self.count[tag] += 1
+
+
+def page_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Every stretch of seen text, and all elements, in page order."""
     blocks: list[Block] = []
-    elements = [Element("", (0,))]
-    stack: list[tuple[str, int]] = [("", 0)]
+    opened = OpenElements()
     current: Block | None = None
     at = 0
-    ends: dict[int, int] | None = None
-    while at <= len(page):
-        found = MARKUP.search(page, at)
-        text = page[at : found.start() if found else len(page)]
-        if text:
+    markup = list(page_markup(page))
+    ends = unseen_ends(markup)
+    for found in [*markup, Markup(len(page), len(page))]:
+        if found.start < at:  # inside an unseen element
+            continue
+        if text := page[at : found.start]:
             if current is None:
-                inner = [number for tag, number in stack if tag not in INLINE and tag != "p"]
-                current = Block(elements[stack[-1][1]].inside, tuple(inner))
+                current = Block(opened.stack[-1])
                 blocks.append(current)
             current.text.append(text)
-            if any(tag == "a" for tag, _ in stack):
+            if opened.count["a"]:
                 current.linked += len(text)
-        if not found:
-            break
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+        at = found.end
+        tag = found.tag
         if not tag:
             continue
         if tag not in INLINE:
             current = None
         elif tag == "br" and current is not None:
             current.text.append(" ")
-        if found["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
-        elif tag in ("script", "style"):
-            close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            at = close.end() if close else len(page)
+        if found.closing:
+            opened.close(tag)
         elif tag in UNSEEN:
-            if not self_closed(tag, found["rest"]):
-                ends = unseen_ends(page) if ends is None else ends
-                at = ends.get(at, at)  # without an end tag, only the tag itself is skipped
+            at = ends.get(at, at)  # without an end tag, only the tag itself is skipped
         elif tag not in VOID:
-            closes = {"p"} if tag not in ENDS_PARAGRAPH else {"p", tag}
-            if tag not in INLINE:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] in closes:
-                        del stack[depth:]
-                        break
-                    if stack[depth][0] not in INLINE and stack[depth][0] not in closes:
-                        break
-            number = len(elements)
-            element = Element(tag, (*elements[stack[-1][1]].inside, number), penalty=PENALTY * (tag == "form"))
-            if tag != "body":
-                names = ["".join(v).lower() for v in ATTRIBUTE.findall(found["rest"])]
-                element.furniture = any(map(FURNITURE.search, names))
-                element.penalty += PENALTY * (element.furniture or any(map(LAYOUT.search, names)))
-            elements.append(element)
-            stack.append((tag, number))
+            opened.open(tag, found.rest)
+    return blocks, opened.elements
+
+
+def text_blocks(page: str) -> tuple[list[tuple[str, float, int]], list[Element]]:
+    """Text, evidence and innermost box of every block with text, and all elements, in page order."""
+    blocks, elements = page_blocks(page)
     shown = [(block, text) for block in blocks if (text := " ".join(html.unescape("".join(block.text)).split()))]
-    free = 0
     for block, text in shown:
-        plain = max(0, len(text) - block.linked)
-        for number in block.inside:
-            elements[number].plain += plain
-        if all(elements[n].evidence - elements[n].penalty > -PENALTY for n in block.inside):
-            free += plain
-    spare_wrappers(elements, free)
+        elements[block.element].plain += max(0, len(text) - block.linked)
+    own = [element.plain for element in elements]
+    for element in reversed(elements[1:]):
+        elements[element.parent].plain += element.plain
+    unpunished = [True]
+    for element in elements[1:]:
+        unpunished.append(unpunished[element.parent] and element.evidence - element.penalty > -PENALTY)
+    spare_wrappers(elements, sum(plain for plain, free in zip(own, unpunished) if free))
+    around = [0.0]
+    for element in elements[1:]:
+        around.append(around[element.parent] + element.evidence - element.penalty)
     rows = []
     for block, text in shown:
-        around = sum(elements[n].evidence - elements[n].penalty for n in block.inside)
         share = min(1.0, block.linked / len(text))
         prose = min(len(text) / 60, 3.0) + (0.5 if text[-1] in ".!?…:;\"'”»)" else -0.5)
-        rows.append((text, around + prose - 1.0 - 3.0 * share, block.path))
-    return rows
+        rows.append((text, around[block.element] + prose - 1.0 - 3.0 * share, elements[block.element].box))
+    return rows, elements
+
+
+def boxes_between(elements: list[Element], a: int, b: int) -> int:
+    """Steps in the element tree from one box to another."""
+    steps = 0
+    while a != b:
+        if elements[a].depth < elements[b].depth:
+            a, b = b, a
+        a = elements[elements[a].parent].box
+        steps += 1
+    return steps
 
 
 def content_side(evidence: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -206,48 +283,57 @@ def content_side(evidence: list[float], edges: dict[tuple[int, int], float]) ->
         room[a][b] = room[a].get(b, 0.0) + capacity
         room[b][a] = room[b].get(a, 0.0) + capacity
 
-    def reach(starts: list[int], to_sink: bool) -> tuple[dict[int, int], int]:
-        came = {node: node for node in starts}
-        queue = deque(starts)
+    def distances() -> list[int]:
+        """Steps from the nearest node with evidence for content left, along edges with room; -1 where none leads."""
+        far = [0 if e > 1e-9 else -1 for e in excess]
+        queue = deque(i for i, d in enumerate(far) if d == 0)
         while queue:
             node = queue.popleft()
-            if to_sink and excess[node] < -1e-9:
-                return came, node
             for other, capacity in room[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
+                if capacity > 1e-9 and far[other] < 0:
+                    far[other] = far[node] + 1
                     queue.append(other)
-        return came, -1
+        return far
 
     while True:
-        came, end = reach([i for i, e in enumerate(excess) if e > 1e-9], True)
-        if end < 0:
-            return [i in came for i in range(len(evidence))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(excess[path[-1]], -excess[end], *[room[a][b] for a, b in steps])
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
-        excess[path[-1]] -= flow
-        excess[end] += flow
+        far = distances()
+        if not any(d > 0 and e < -1e-9 for d, e in zip(far, excess)):
+            return [d >= 0 for d in far]
+        # Each round fills all shortest paths; an edge that leads no further is not tried again in it.
+        untried = [iter(list(edges)) for edges in room]
+        for start in [i for i, d in enumerate(far) if d == 0]:
+            path = [start]
+            while path and excess[start] > 1e-9:
+                node = path[-1]
+                if excess[node] < -1e-9:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(excess[start], -excess[node], *[room[a][b] for a, b in steps])
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    excess[start] -= flow
+                    excess[node] += flow
+                    full = next((i for i, (a, b) in enumerate(steps) if room[a][b] <= 1e-9), len(steps))
+                    del path[full + 1 :]
+                    continue
+                step = next((o for o in untried[node] if far[o] == far[node] + 1 and room[node][o] > 1e-9), None)
+                if step is None:
+                    path.pop()
+                else:
+                    path.append(step)
 
 
 def main_text(page: str, smoothness: float = 1.5) -> str:
     """The page's content blocks in page order, with an empty line between them."""
-    blocks = text_blocks(page)
+    blocks, elements = text_blocks(page)
     edges: dict[tuple[int, int], float] = {}
-    last_in: dict[tuple[int, ...], int] = {}
-    for i, (_, _, path) in enumerate(blocks):
+    last_in: dict[int, int] = {}
+    for i, (_, _, box) in enumerate(blocks):
         if i:  # neighbours on the page, the weaker the more elements lie between them
-            before = blocks[i - 1][2]
-            shared = sum(a == b for a, b in zip(before, path))
-            edges[i - 1, i] = smoothness / (1 + len(before) + len(path) - 2 * shared)
-        if path in last_in:  # and neighbours within one element
-            edges[last_in[path], i] = edges.get((last_in[path], i), 0.0) + smoothness
-        last_in[path] = i
+            edges[i - 1, i] = smoothness / (1 + boxes_between(elements, blocks[i - 1][2], box))
+        if box in last_in:  # and neighbours within one element
+            edges[last_in[box], i] = edges.get((last_in[box], i), 0.0) + smoothness
+        last_in[box] = i
     keep = content_side([evidence for _, evidence, _ in blocks], edges)
     return "\n\n".join(text for (text, _, _), kept in zip(blocks, keep) if kept)
 

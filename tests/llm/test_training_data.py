@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -191,3 +192,19 @@ def test_minimum_cut_matches_every_labelling():
 
         best = min(cost([bool(m >> i & 1) for i in range(n)]) for m in range(1 << n))
         assert cost(main_text.content_side(evidence, edges)) == pytest.approx(best)
+
+
+@pytest.mark.parametrize("junk", [
+    "<span>x" * 50_000, "<div>x" * 50_000, "<a " * 100_000, "<a \">\"" * 50_000, "<button>" * 50_000, "< " * 100_000,
+    "<span>" * 30_000 + "<p>x</p>" * 30_000, "<div>" * 30_000 + "</b>" * 30_000,
+])
+def test_long_malformed_pages_take_seconds(junk):
+    start = time.monotonic()
+    main_text.main_text(junk)
+    assert TALE in main_text.main_text(f"{STORY}<footer>{junk}</footer>")
+    assert time.monotonic() - start < 20  # minutes, if time grew with the square of the page
+
+
+def test_long_article_is_kept_whole():
+    page = "<article>" + f"<p>{TALE}</p>" * 30_000 + "</article><nav>" + "<li><a href='/'>Another page</a>" * 5_000 + "</nav>"
+    assert main_text.main_text(page) == "\n\n".join([TALE] * 30_000)
