@@ -37,6 +37,9 @@ def test_large_group_is_sliced_and_merged(spark, monkeypatch):
     assert {r.group_size for r in got} == {1, 60}
     assert {r.keep_id for r in got if r.group_size == 60} == {1}
     assert sum(r.kept for r in got) == 31
+    twice = [*texts, (1, "same"), (None, "same"), (None, "none"), (None, "none")]
+    left = [r.doc_id for r in exact_dedup.drop_exact_copies(table(spark, twice), keep="largest").collect()]
+    assert sorted(left, key=str) == sorted([*range(0, 90, 3), 89, None], key=str)
 
 
 @pytest.mark.parametrize("drop", [exact_dedup.drop_exact_copies, simhash_dedup.drop_near_copies])
