@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.session import checkpoint_dir, run_id
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 

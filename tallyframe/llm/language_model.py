@@ -35,19 +35,23 @@ def names(schema: str) -> list[str]:
 
 
 def text_hashes(text: Column) -> Column:
-    """Hashes of the lower-cased words of a text, between its start and end marks."""
+    """Hashes of the lower-cased words of a text, between its start and end marks.
+
+    Of a billion words, 48 bits confuse a few in a million, which no perplexity shows.
+    """
     words = F.concat(F.array(F.lit(START)), split_words(F.lower(text)), F.array(F.lit(END)))
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 16))
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compressed unsigned numbers, in as few bytes each as the largest needs."""
-    values = values.astype(np.min_scalar_type(values.max(initial=0)))
-    return bytes([values.itemsize]) + zstandard.compress(values.tobytes())
+    """Compressed numbers from 0: first the lowest byte of each, then the next, as equal bytes compress well together."""
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    return bytes([values.itemsize]) + zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data[1:]), f"u{data[0]}").astype(np.int64)
+    columns = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(columns.T).view(f"u{data[0]}").ravel().astype(np.int64)
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Table]:
@@ -130,7 +134,7 @@ def requests(blocks: DataFrame, side: int) -> DataFrame:
                 starts = np.flatnonzero(np.diff(pairs.shard, prepend=-1))
                 rows = []
                 for a, b in zip(starts, [*starts[1:], len(uses)]):
-                    before, word = (pack(pairs.vocabulary[ids[a:b]].view(np.uint64)) for ids in (pairs.before, pairs.word))
+                    before, word = (pack(pairs.vocabulary[ids[a:b]]) for ids in (pairs.before, pairs.word))
                     rows.append((int(pairs.shard[a]), block["block"], before, word, pack(uses[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names(REQUEST))
 
@@ -180,8 +184,8 @@ def word_chances(answers: DataFrame) -> tuple[DataFrame, list[float], float]:
     unknown = (spare or 1.0) / (total or 1) / size
     left = F.col("ones") * taken[1] + F.col("twos") * taken[2] + (F.col("threes") + F.col("fours") + F.col("more")) * taken[3]
     return words.select(
-        "word", "total", F.when(F.col("total") > 0, left / F.col("total")).otherwise(1.0).alias("spare"),
-        ((F.col("kinds") - off) / (total or 1) + unknown).alias("chance"),
+        "word", "total", F.when(F.col("total") > 0, left / F.col("total")).otherwise(1.0).cast("float").alias("spare"),
+        ((F.col("kinds") - off) / (total or 1) + unknown).cast("float").alias("chance"),
     ), taken, unknown
 
 
@@ -199,7 +203,7 @@ def perplexity(docs: DataFrame, trusted: str = "trusted", text_col: str = "text"
     answers = stored(requests(blocks, side).groupBy("shard").applyInArrow(count_pairs, ANSWER), "pair-counts")
     words, taken, unknown = word_chances(answers)
 
-    known = blocks.select("block", F.explode("vocabulary").alias("word")).join(words, "word")
+    known = blocks.select("block", F.posexplode("vocabulary").alias("rank", "word")).join(words, "word").drop("word")
     counts = answers.where("counts IS NOT NULL").select("block", "shard", "counts")
     found = counts.unionByName(known, allowMissingColumns=True)
 
@@ -208,10 +212,9 @@ def perplexity(docs: DataFrame, trusted: str = "trusted", text_col: str = "text"
         pairs = Pairs(block.drop_columns(["rows"]).to_pylist()[0], side)
         asked = found.filter(found["counts"].is_valid()).select(["shard", "counts"]).sort_by("shard")
         n = np.concatenate([unpack(v) for v in asked["counts"].to_pylist()])
-        own = found.filter(found["word"].is_valid())
-        by_hash = np.argsort(pairs.vocabulary)
-        at = by_hash[np.searchsorted(pairs.vocabulary, own["word"].to_numpy(), sorter=by_hash)]
-        total, spare, chance = (np.full(len(by_hash), default) for default in (1.0, 1.0, unknown))
+        own = found.filter(found["rank"].is_valid())
+        at = own["rank"].to_numpy()
+        total, spare, chance = (np.full(len(pairs.vocabulary), default) for default in (1.0, 1.0, unknown))
         for values, name in ((total, "total"), (spare, "spare"), (chance, "chance")):
             values[at] = own[name].to_numpy()
         seen = (n - np.array(taken)[np.minimum(n, 3)]) / np.maximum(total[pairs.before], 1)
