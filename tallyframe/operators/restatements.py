@@ -18,7 +18,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.parsing import parse_count
@@ -116,6 +116,33 @@ def revision_history(updates: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def count_history(feeds: Sequence[WideFeed], updates: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every value that a location-day has had, with the period in which it applied.
+
+    The feed's own count comes first, without a start; each later message that
+    changes the value ends one period and starts the next.  Of messages with equal
+    publication times the greatest ``update_id`` counts, and of repeated feed rows the largest count.
+    All steps share one shuffle on the location-day.
+    """
+    own = [
+        reshape.long_values(feed, aliases, "cumulative").select(F.lit(feed.name).alias("feed"), *LOCATION, F.col("date").alias("report_date"), "cumulative")
+        for feed in feeds
+    ]
+    events = keyed(valid_messages(updates), aliases).select(*UPDATE_KEY, "cumulative", F.col("published_at").alias("valid_from"), "update_id")
+    for values in own:
+        events = events.unionByName(values, allowMissingColumns=True)
+    last = F.max_by(F.struct("cumulative"), "update_id")["cumulative"]
+    values = events.repartition(*UPDATE_KEY).groupBy(*UPDATE_KEY, "valid_from").agg(
+        F.when(F.col("valid_from").isNull(), F.max("cumulative")).otherwise(last).alias("cumulative")
+    )
+    in_time = Window.partitionBy(*UPDATE_KEY).orderBy(F.col("valid_from").asc_nulls_first())
+    changed = ~F.struct("cumulative").eqNullSafe(F.lag(F.struct("cumulative")).over(in_time))
+    return (
+        values.withColumn("_changed", changed).where("_changed")
+        .select(*UPDATE_KEY, "cumulative", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+    )
+
+
 def update_lateness(updates: DataFrame) -> DataFrame:
     """Messages per feed and days between the reported day and publication."""
     lateness = F.date_diff(utc_date(F.col("published_at")), F.col("report_date")).cast("int")

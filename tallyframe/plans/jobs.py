@@ -523,6 +523,13 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.revision_history(i.updates, i.aliases)
 
 
+def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of each location-day and when it applied, published as ``restatements.count_history``."""
+    i = Inputs(spark, data_dir)
+    history = restatements.count_history([i.confirmed, i.deaths], i.updates, i.aliases)
+    return publish.publish(history, "restatements", "count_history").read(spark)
+
+
 def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.update_lateness(Inputs(spark, data_dir).updates)
 
