@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyframe.operators import analytics, series
+from tallyframe.operators import analytics, restatements, series
 from tests.helpers import aliases, feed
 
 DAYS = ["d_1_1_20", "d_1_2_20", "d_1_3_20"]
+UPDATES = (
+    "update_id string, feed string, province_state string, country_region string, latitude double, longitude double, "
+    "report_date date, cumulative long, published_at timestamp"
+)
 
 
 def above_days(df) -> str:
@@ -52,3 +56,9 @@ def test_scores_match_single_windows():
             past = past[~np.isnan(past)]
             usable = len(past) > 1 and past.std(ddof=1) > 0 and not np.isnan(row[i])
             assert np.isclose(score, (row[i] - past.mean()) / past.std(ddof=1)) if usable else np.isnan(score)
+
+
+def test_history_orders_only_restated_days(spark):
+    history = restatements.count_history(two_feeds(spark), spark.createDataFrame([], UPDATES), aliases(spark))
+    assert "Window" not in above_days(history)
+    assert history.count() == 18
