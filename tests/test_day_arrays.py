@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tallyframe.operators import analytics, restatements, series
+from tallyframe.plans import jobs
 from tests.helpers import aliases, feed
 
 DAYS = ["d_1_1_20", "d_1_2_20", "d_1_3_20"]
@@ -62,3 +63,8 @@ def test_history_orders_only_restated_days(spark):
     history = restatements.count_history(two_feeds(spark), spark.createDataFrame([], UPDATES), aliases(spark))
     assert "Window" not in above_days(history)
     assert history.count() == 18
+
+
+def test_latest_shares_read_one_day(spark, small_dir):
+    leaves = jobs.province_share_latest(spark, small_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert max(leaves.apply(i).output().size() for i in range(leaves.size())) <= 5
