@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from tallyframe.operators import analytics, restatements, series
+from tallyframe.operators import analytics, repair, restatements, series
 from tallyframe.plans import jobs
 from tests.helpers import aliases, feed
 
@@ -65,6 +66,15 @@ def test_history_orders_only_restated_days(spark):
     assert history.count() == 18
 
 
+def test_repair_unpacks_few_rows_at_once():
+    n = 3 * repair.BATCH_ROWS
+    text, number = pa.array([str(i) for i in range(n)]), pa.array([0.0] * n)
+    days = pa.array([[1, 2]] * n, pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([text, text, text, number, number, days, days], names=[*repair.SERIES, "total", "counts"])
+    sizes = [out.num_rows for out in repair.combine_copies([batch])]
+    assert sum(sizes) == n and max(sizes) <= repair.BATCH_ROWS
+
+
 def test_latest_shares_read_one_day(spark, small_dir):
     leaves = jobs.province_share_latest(spark, small_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
     assert max(leaves.apply(i).output().size() for i in range(leaves.size())) <= 5
