@@ -102,9 +102,8 @@ def stage_tables(
     """
     watched = [quality.Watched(feed) for feed in (confirmed, deaths)]
     clean = build_clean_table(confirmed, deaths, aliases, flag_on, watch=lambda feed: watched[feed is deaths].feed)
-    raw = publish.stage(
-        clean, layout.raw_db, layout.raw_table, sort_within=("country_region", "province_state", "date"), counts=quality.rule_counts()
-    )
+    # The clean rows already stand together by series and block of days.
+    raw = publish.stage(clean, layout.raw_db, layout.raw_table, counts=quality.rule_counts())
     written = raw.read(spark).select(*CLEAN_COLUMNS)
     if gated:
         for feed in watched:
