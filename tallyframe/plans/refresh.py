@@ -33,7 +33,7 @@ from tallyframe.operators.rollup import country_daily, global_daily, stage_daily
 from tallyframe.operators.series import build_clean_table, same_days
 from tallyframe.plans import publish
 from tallyframe.schema import CLEAN_COLUMNS, COUNTRY_COLUMNS, GLOBAL_COLUMNS
-from tallyframe.session import checkpoint_dir, run_id
+from tallyframe.session import run_id
 from tallyframe.sources.feeds import WideFeed
 
 
@@ -291,7 +291,7 @@ def refresh_marts(
     Only countries that a valid message touches are built again; all others keep their stored
     rows.  Both tables are published in one statement.
     """
-    touched = stored_countries(restated_countries(updates, aliases))
+    touched = restatements.stored(restated_countries(updates, aliases))
     same = F.col("country_region").eqNullSafe(F.col("touched"))
     kept = base_country_table(spark, confirmed, deaths, aliases, layout).join(touched.toDF("touched"), same, "left_anti")
     fresh = restated_country_rows(confirmed, deaths, aliases, updates, touched)
@@ -299,9 +299,3 @@ def refresh_marts(
     rows = country.read(spark).select(*COUNTRY_COLUMNS)
     publish.promote(spark, country, publish.stage(global_daily(rows), layout.marts_db, layout.global_table))
     return rows
-
-
-def stored_countries(countries: DataFrame) -> DataFrame:
-    """The list of countries, computed once and kept as a checkpoint."""
-    checkpoint_dir(countries.sparkSession)
-    return countries.checkpoint()

@@ -168,3 +168,32 @@ def test_restatements_written_into_wide_rows(spark):
     )
     expected = _brute_from_long(_overlay(_long(c_rows, days), c_win), _overlay(_long(d_rows, days), d_win))
     assert got == expected
+
+
+def test_restated_days_are_shuffled_once(spark, tmp_path):
+    """Series with and without extra rows take their days from one shuffle of the feeds."""
+    from tallyframe.operators.restatements import apply_to_feeds, latest_update_values
+    from tallyframe.sources.feeds import read_feed
+
+    days = ["d_1_1_21", "d_1_2_21"]
+    c = feed(spark, "confirmed", days, [("A", "X", "1", "2", "5", "7"), ("B", "X", "1", "3", "1", "2")])
+    d = feed(spark, "deaths", days, [("A", "X", "1", "2", "0", "1")])
+    for one in (c, d):
+        one.frame.write.parquet(str(tmp_path / one.name))
+    c, d = (read_feed(spark, str(tmp_path / one.name), one.name) for one in (c, d))
+    messages = spark.createDataFrame(
+        [
+            (1, "2021-02-01 00:00:00", "confirmed", "A", "X", 1.0, 2.0, "2021-01-02", 9),
+            (2, "2021-02-01 00:00:00", "deaths", "A", "X", 1.0, 2.0, "2021-01-05", 3),
+            (3, "2021-02-01 00:00:00", "deaths", "B", "X", 1.0, 3.0, "2021-01-01", 1),
+        ],
+        "update_id bigint, published_at string, feed string, province_state string, country_region string, "
+        "latitude double, longitude double, report_date string, cumulative bigint",
+    ).selectExpr("* except (published_at, report_date)", "timestamp(published_at) AS published_at", "date(report_date) AS report_date")
+    rows = apply_to_feeds(c, d, aliases(spark), latest_update_values(messages, aliases(spark)))
+    collected = rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and "ReusedExchange" not in line]
+    assert len(shuffles) == 1
+    found = {(r.province_state, r.date.day, r.cumulative_confirmed, r.cumulative_deaths, r.new_confirmed) for r in collected}
+    assert found == {("A", 1, 5, 0, 5), ("A", 2, 9, 1, 4), ("A", 5, None, 3, None), ("B", 1, 1, 1, 1), ("B", 2, 2, None, 1)}
