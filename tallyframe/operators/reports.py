@@ -302,18 +302,14 @@ def reproduction_number(country: DataFrame) -> DataFrame:
     return sums.withColumn("reproduction_number", ratio)
 
 
-def total_changes(before: DataFrame, then: DataFrame, after: DataFrame) -> DataFrame:
+def total_changes(old_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
     """What moved each country's total between two publications.
 
-    Each table has the location columns and ``total``: the old publication on its last day, the new one on that same
-    day, and the new one on its own last day.
+    Both tables have the location columns.  ``before`` holds the old publication's totals on its last day, ``then`` the new
+    one's on that same day, and ``after`` the new one's on its own last day.
     """
-    sides = {"before": before, "then": then, "after": after}
-    rows = None
-    for name, side in sides.items():
-        placed = side.select(*LOCATION, *[(F.col("total") if n == name else F.lit(None).cast("bigint")).alias(n) for n in sides])
-        rows = placed if rows is None else rows.unionByName(placed)
-    locations = rows.groupBy(*LOCATION).agg(*[F.max(n).alias(n) for n in sides])
+    rows = old_totals.unionByName(new_totals, allowMissingColumns=True)
+    locations = rows.groupBy(*LOCATION).agg(*[F.max(n).alias(n) for n in ("before", "then", "after")])
     total = lambda value, when=F.lit(True): F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint")
     old, new = F.col("before").isNotNull(), F.col("then").isNotNull()
     return locations.groupBy("country_region").agg(

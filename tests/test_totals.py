@@ -100,3 +100,14 @@ def test_nearby_cases_against_all_pairs(spark):
     expected = {a[0]: [b[4] for b in valid if b is not a and distance(a, b) <= 250] for a in valid}
     found = {r.province_state: (r.nearby_locations, r.nearby_cases) for r in nearby_cases(table).collect()}
     assert found == {name: (len(cases), sum(cases)) for name, cases in expected.items()}
+
+
+def test_totals_of_several_days_come_from_one_read(spark):
+    from datetime import date
+
+    from tallyframe.operators.series import totals_until
+
+    rows = [("A", "X", "1", "2", "5", "NA", "9.0"), ("A", "X", "1", "2", "7", "6", None), ("B", "X", "1", "3", None, "NA", "junk")]
+    one = feed(spark, "confirmed", ["d_1_1_21", "d_1_2_21", "d_1_3_21"], rows)
+    totals = totals_until(one, aliases(spark), early=date(2020, 12, 31), middle=date(2021, 1, 2), last=date(2021, 1, 9))
+    assert {(r.province_state, r.early, r.middle, r.last) for r in totals.collect()} == {("A", 0, 6, 9), ("B", 0, 0, 0)}
