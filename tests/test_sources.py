@@ -99,3 +99,14 @@ def test_csv_columns_are_found_by_name_and_text_stays_exact(spark):
 def test_csv_with_wrong_header_fails(spark, header):
     with pytest.raises(ValueError):
         feed_from_csv(spark.createDataFrame([(header,)], "record string"), "confirmed")
+
+
+def test_csv_records_without_quotes_are_cut_at_commas(spark):
+    """Quoted and plain records give the same fields; only the quoted ones go through the CSV parser."""
+    records = ["Province/State,Country/Region,Lat,Long,1/1/21,1/2/21", "P,X,1,2,NA, 5.0", "\"P\",X,1,2,NA, 5.0", ",\"a, \"\"b\"\"\",,2,7,nan", "Q,Y,1"]
+    read = feed_from_csv(spark.createDataFrame([(r,) for r in records], "record string"), "confirmed")
+    plan = read.frame._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(record" in plan and "from_csv(" in plan
+    assert sorted(map(tuple, read.frame.collect()), key=repr) == sorted([
+        ("P", "X", "1", "2", None, " 5.0"), ("P", "X", "1", "2", None, " 5.0"), (None, 'a, "b"', None, "2", "7", None), ("Q", "Y", "1", None, None, None),
+    ], key=repr)
