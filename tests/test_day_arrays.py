@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tallyframe.operators import analytics, repair, restatements, series
+from tallyframe.operators import analytics, repair, reshape, restatements, series
 from tallyframe.plans import jobs
 from tests.helpers import aliases, feed
 
@@ -78,3 +79,12 @@ def test_repair_unpacks_few_rows_at_once():
 def test_latest_shares_read_one_day(spark, small_dir):
     leaves = jobs.province_share_latest(spark, small_dir)._jdf.queryExecution().sparkPlan().collectLeaves()
     assert max(leaves.apply(i).output().size() for i in range(leaves.size())) <= 5
+
+
+def test_series_of_a_country_share_few_tasks(spark):
+    rows = [(f"p{i}", "A", i % 90, i % 90, i, i + 1, i + 2) for i in range(200)]
+    c, d = feed(spark, "confirmed", DAYS, rows), feed(spark, "deaths", DAYS, rows)
+    wide = [reshape.clean_wide(f, aliases(spark)) for f in (c, d)]
+    days = series.changes_from_wide(*wide, c.days, 64).select("date", F.spark_partition_id().alias("task")).distinct().groupBy("date").count()
+    # Each task has one partial sum of the country's day to shuffle.
+    assert all(1 < day["count"] <= 16 for day in days.collect())
