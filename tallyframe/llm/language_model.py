@@ -2,13 +2,15 @@
 
 Documents are stored in blocks of some million words.  A block asks once for the count of each
 word pair that it holds, however often its documents repeat the pair, so that what is shuffled
-grows with the different pairs of a block and not with its words.
+grows with the different pairs of a block and not with its words.  Pairs are counted in rounds, and
+documents scored in rounds, each of which frees its shuffled data before the next begins.  Texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ from tallyframe.llm.common import split_words, stored
 # Stand for the start and the end of a text; no word contains a space.
 START, END = " <", " >"
 # Words of one block, and of the blocks whose pairs one task counts.  Only a longer text makes a larger block.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 3_000_000
+# Parts in which pairs are counted and blocks scored.  More rounds need less disk at once.
+ROUNDS = 4
 
-BLOCK = "block long, size long, vocabulary array<long>, words binary, lengths binary, trusted binary"
+BLOCK = "block long, size long, vocabulary array<long>, words binary, lengths binary"
 REQUEST = "shard long, block long, before binary, word binary, uses binary"
 KINDS = ["ones", "twos", "threes", "fours", "more"]
 ANSWER = f"block long, shard long, counts binary, word long, total long, kinds long, {', '.join(f'{k} long' for k in KINDS)}"
@@ -75,10 +79,10 @@ def row_slices(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
-def word_blocks(docs: DataFrame, trusted: str, text_col: str) -> DataFrame:
+def word_blocks(docs: DataFrame, text_col: str) -> DataFrame:
     """Documents in blocks: each word as its rank in the block's vocabulary, and all columns but the text."""
     kept = F.struct(*[c for c in docs.columns if c != text_col], F.lit(0).alias("_"))
-    rows = docs.select(kept.alias("row"), F.coalesce(F.col(trusted), F.lit(False)).alias("trusted"), text_hashes(F.col(text_col)).alias("hashes"))
+    rows = docs.select(kept.alias("row"), text_hashes(F.col(text_col)).alias("hashes"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_slices(batches, BLOCK_WORDS):
@@ -92,7 +96,6 @@ def word_blocks(docs: DataFrame, trusted: str, text_col: str) -> DataFrame:
                 pa.array([int.from_bytes(np.random.default_rng().bytes(7))]), pa.array([len(place)]),
                 pa.array([vocabulary[by_use]], pa.list_(pa.int64())), pa.array([pack(rank[place])], pa.binary()),
                 pa.array([pack(hashes.value_lengths().to_numpy())], pa.binary()),
-                pa.array([pack(part["trusted"].to_numpy().astype(np.uint8))], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["row"].combine_chunks()),
             ]
             yield pa.RecordBatch.from_arrays(columns, [*names(BLOCK), "rows"])
@@ -101,36 +104,58 @@ def word_blocks(docs: DataFrame, trusted: str, text_col: str) -> DataFrame:
     return stored(rows.mapInArrow(encode, schema), "word-blocks")
 
 
+def trusted_places(blocks: DataFrame, trusted: str | DataFrame) -> DataFrame:
+    """Where the trusted documents of each block stand in it, as often as they match a table of trusted keys."""
+    rows = blocks.select("block", F.posexplode("rows").alias("place", "row"))
+    if isinstance(trusted, str):
+        rows = rows.where(F.col("row")[trusted])
+    else:
+        keys = trusted.select(F.struct("*").alias("key"))
+        rows = rows.join(keys, [F.col("row")[c] == F.col("key")[c] for c in trusted.columns])
+    return stored(rows.groupBy("block").agg(F.collect_list("place").alias("trusted")), "trusted-rows", free_shuffles=True)
+
+
 class Pairs:
-    """The different word pairs of a block in the order of their shards, and which of them each prediction is."""
+    """The different word pairs of a block in the order of their shards, and which of them each prediction is.
+
+    With ``part``, only those of the shards that this round counts.
+    """
 
-    def __init__(self, block: dict, side: int):
+    def __init__(self, block: dict, side: int, part: int | None = None):
         self.vocabulary = np.asarray(block["vocabulary"], np.int64)
-        words, lengths = unpack(block["words"]), unpack(block["lengths"])
-        first = np.ones(len(words), bool)
-        first[np.cumsum(lengths) - 1] = False
-        first = np.flatnonzero(first)
-        self.document = np.repeat(np.arange(len(lengths)), lengths - 1)
-        pair, place = np.unique(words[first] * len(self.vocabulary) + words[first + 1], return_inverse=True)
-        before, word = np.divmod(pair, len(self.vocabulary))
+        # Ranks and places fit 32 bits; several such arrays of a block are in memory at once.
+        words, lengths = unpack(block["words"]).astype(np.int32), unpack(block["lengths"])
+        last = np.cumsum(lengths) - 1
+        before, word = np.delete(words, last), np.delete(words, last - lengths + 1)
+        self.document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths - 1)
         # Shards form a square, so that the pairs of one very frequent word spread over a row or column of it.
-        cell = self.vocabulary % side
+        cell = (self.vocabulary % side).astype(np.int32)
+        if part is not None:
+            own = (cell[before] * side + cell[word]) % ROUNDS == part
+            before, word, self.document = before[own], word[own], self.document[own]
+        pair = before * np.int64(len(self.vocabulary)) + word
+        del words, before, word
+        pair, place = np.unique(pair, return_inverse=True)
+        before, word = (ids.astype(np.int32) for ids in np.divmod(pair, len(self.vocabulary)))
         shard = cell[before] * side + cell[word]
         order = np.argsort(shard, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
         self.before, self.word, self.shard, self.place = before[order], word[order], shard[order], rank[place]
 
 
-def requests(blocks: DataFrame, side: int) -> DataFrame:
-    """What each block asks each shard: its different pairs, and how often trusted documents of the block use them."""
+def requests(blocks: DataFrame, side: int, part: int) -> DataFrame:
+    """What each block asks each shard of a round: its different pairs, and how often trusted documents of the block use them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = batch.slice(i, 1).to_pylist()[0]
-                pairs = Pairs(block, side)
-                uses = np.bincount(pairs.place, unpack(block["trusted"])[pairs.document], len(pairs.word)).astype(np.int64)
+                pairs = Pairs(block, side, part)
+                if not len(pairs.word):
+                    continue
+                trusted = np.bincount(np.array(block["trusted"] or [], np.int64), minlength=len(unpack(block["lengths"])))
+                uses = np.bincount(pairs.place, trusted[pairs.document], len(pairs.word)).astype(np.int64)
                 starts = np.flatnonzero(np.diff(pairs.shard, prepend=-1))
                 rows = []
                 for a, b in zip(starts, [*starts[1:], len(uses)]):
@@ -176,7 +201,7 @@ def word_chances(answers: DataFrame) -> tuple[DataFrame, list[float], float]:
     Also returns the discounts of pair counts and the chance of an unknown word.
     """
     words = answers.where("word IS NOT NULL").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("total", "kinds", *KINDS)])
-    words = stored(words, "word-counts")
+    words = stored(words, "word-counts", free_shuffles=True)
     taken = discounts(*words.agg(*[F.sum(c) for c in KINDS[:4]]).first())
     kinds_taken = discounts(*words.agg(*[F.count_if(F.col("kinds") == i) for i in (1, 2, 3, 4)]).first())
     off = F.get(F.array(*map(F.lit, kinds_taken)), F.least("kinds", F.lit(3)).cast("int"))
@@ -189,24 +214,24 @@ def word_chances(answers: DataFrame) -> tuple[DataFrame, list[float], float]:
     ), taken, unknown
 
 
-def perplexity(docs: DataFrame, trusted: str = "trusted", text_col: str = "text") -> DataFrame:
-    """Word ``perplexity`` of every whole text under a model of the texts whose ``trusted`` column is true.
+def perplexity(docs: DataFrame, trusted: str | DataFrame = "trusted", text_col: str = "text") -> DataFrame:
+    """Word ``perplexity`` of every whole text under a model of the trusted texts.
 
-    Returns all columns but the text.  Null text counts as empty, whose only prediction is its
-    end.  Every row is scored by itself, also where rows share an id.  Without trusted
-    text all words are equally unlikely.  A column named ``perplexity`` is replaced.
+    ``trusted`` names a boolean column, or is a table of keys, such as ids, whose columns ``docs`` also has; a
+    text then counts as often as its keys stand there.  Returns all columns but the text, stored.  Null text
+    counts as empty, whose only prediction is its end.  Every row is scored by itself, also where rows share an
+    id.  Without trusted text all words are equally unlikely.  A column named ``perplexity`` is replaced.
     """
     docs = docs.select(*[c for c in docs.columns if c != "perplexity"])
-    blocks = word_blocks(docs, trusted, text_col)
+    blocks = word_blocks(docs, text_col)
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    side = math.ceil(math.sqrt(max(size, 1) / BLOCK_WORDS))
-    answers = stored(requests(blocks, side).groupBy("shard").applyInArrow(count_pairs, ANSWER), "pair-counts")
+    side = math.ceil(math.sqrt(ROUNDS * max(size, 1) / BLOCK_WORDS))
+    rounds = range(min(ROUNDS, side * side))
+    asking = blocks.join(trusted_places(blocks, trusted), "block", "left")
+    count = lambda part: requests(asking, side, part).groupBy("shard").applyInArrow(count_pairs, ANSWER)
+    answers = reduce(DataFrame.union, [stored(count(part), "pair-counts", free_shuffles=True) for part in rounds])
     words, taken, unknown = word_chances(answers)
 
-    known = blocks.select("block", F.posexplode("vocabulary").alias("rank", "word")).join(words, "word").drop("word")
-    counts = answers.where("counts IS NOT NULL").select("block", "shard", "counts")
-    found = counts.unionByName(known, allowMissingColumns=True)
-
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         rows = block["rows"].combine_chunks().flatten()
         pairs = Pairs(block.drop_columns(["rows"]).to_pylist()[0], side)
@@ -223,7 +248,15 @@ def perplexity(docs: DataFrame, trusted: str = "trusted", text_col: str = "text"
         return pa.table({"row": rows, "perplexity": np.exp(-mean)})
 
     schema = T.StructType().add("row", blocks.schema["rows"].dataType.elementType).add("perplexity", "double")
-    scored = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(score, schema)
+
+    def score_part(part: int) -> DataFrame:
+        own = F.pmod("block", F.lit(len(rounds))) == part
+        known = blocks.where(own).select("block", F.posexplode("vocabulary").alias("rank", "word")).join(words, "word").drop("word")
+        counts = answers.where("counts IS NOT NULL").where(own).select("block", "shard", "counts")
+        found = counts.unionByName(known, allowMissingColumns=True).groupBy("block")
+        return blocks.where(own).groupBy("block").cogroup(found).applyInArrow(score, schema)
+
+    scored = reduce(DataFrame.union, [stored(score_part(part), "perplexity", free_shuffles=True) for part in rounds])
     return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != text_col], "perplexity")
 
 

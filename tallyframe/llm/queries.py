@@ -154,12 +154,11 @@ def fluency(spark: SparkSession, sf_dir: str) -> DataFrame:
     Three quarters of the documents labelled good train the model; the rest, which it
     has not seen, set the limit of each language.  Languages without such documents use the highest limit.
     """
-    docs = documents(spark, sf_dir)
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    trains = F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
-    marked = docs.select("doc_id", "lang", "text").join(good, "doc_id", "left").withColumn("trains", trains)
-    scored = stored(language_model.perplexity(marked, "trains"), "perplexity")
-    limits = language_model.language_limits(scored.where("good and not trains"))
+    trains = F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0
+    scored = language_model.perplexity(documents(spark, sf_dir).select("doc_id", "lang", "text"), good.where(trains).select("doc_id"))
+    scored = scored.join(good, "doc_id", "left")
+    limits = language_model.language_limits(scored.where(F.col("good") & ~trains))
     highest = limits.agg(F.max("limit").alias("highest"))
     judged = scored.join(limits, "lang", "left").join(F.broadcast(highest))
     limit = F.coalesce("limit", "highest", F.lit(float("inf")))

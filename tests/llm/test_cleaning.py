@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from tallyframe.llm import language_model, license_scan, line_cleaning
+from tallyframe.llm.common import stored
 
 ODD = [None, "", " \n\t ", "one", "a b c", "a b c a b c", "a b a b a b a b", "x\nx\n\nx\ny #$ |", "é è\x0bü   z", "to be or not to be or not", "w " * 30_000]
 
@@ -122,3 +123,25 @@ def test_perplexity_matches_formula_and_ranks_noise_last(spark, monkeypatch, blo
         logs = [math.log(chance(v, w)) for v, w in zip(marked, marked[1:])]
         assert got[i] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-3)
     assert got[3] > got[2] > got[0]
+
+
+def test_trusted_texts_by_id_without_shuffling_texts(spark, monkeypatch):
+    texts = ["a b a c", "a b", "b c a", None, "d", "a b"]
+    # The trusted ids name one document twice, one that several rows share, and one that is missing.
+    rows = [(i, t) for i, t in zip([1, 2, 3, 4, None, 2], texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    ids = spark.createDataFrame([(1,), (1,), (2,), (9,), (None,)], "doc_id int")
+    monkeypatch.setattr(language_model, "BLOCK_WORDS", 8)
+    got = language_model.perplexity(docs, ids)
+    marked = [(i, t, i in (1, 2)) for i, t in rows] + [(-1, texts[0], True)]
+    want = language_model.perplexity(spark.createDataFrame(marked, "doc_id int, text string, trusted boolean"))
+    values = lambda df: sorted((r.doc_id or 0, round(r.perplexity, 5)) for r in df.collect() if r.doc_id != -1)
+    assert got.columns == ["doc_id", "perplexity"] and values(got) == values(want)
+
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for f in files.getAllFiles().mkString("|").split("|") if (name := f.rsplit("/", 1)[-1]).startswith("shuffle_")}
+    before = shuffled()
+    stored(docs.repartition(3, "doc_id"), "test-freed", free_shuffles=True)
+    assert shuffled() <= before
+    stored(docs.repartition(3, "doc_id"), "test-kept")
+    assert shuffled() - before
